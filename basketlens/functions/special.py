@@ -1,0 +1,46 @@
+"""Special functions missing from Spark SQL."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Chebyshev fit of the complementary error function (Numerical Recipes,
+# "erfcc"), fractional error below 1.2e-7 everywhere. Coefficients of the
+# polynomial in t = 1 / (1 + z / 2), lowest order first.
+ERFC_COEFFICIENTS = [
+    -1.26551223,
+    1.00002368,
+    0.37409196,
+    0.09678418,
+    -0.18628806,
+    0.27886807,
+    -1.13520398,
+    1.48851587,
+    -0.82215223,
+    0.17087277,
+]
+
+
+def erfc(x: Column) -> Column:
+    """Complementary error function, valid for every real ``x``."""
+    z = F.abs(x)
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * z)
+    poly = F.lit(ERFC_COEFFICIENTS[-1])
+    for c in reversed(ERFC_COEFFICIENTS[:-1]):
+        poly = F.lit(c) + t * poly
+    ans = t * F.exp(-z * z + poly)
+    return F.when(x >= 0, ans).otherwise(F.lit(2.0) - ans)
+
+
+def erfc_python(x: float) -> float:
+    """The same approximation in plain Python, for checks against ``math.erfc``."""
+    import math
+
+    z = abs(x)
+    t = 1.0 / (1.0 + 0.5 * z)
+    poly = ERFC_COEFFICIENTS[-1]
+    for c in reversed(ERFC_COEFFICIENTS[:-1]):
+        poly = c + t * poly
+    ans = t * math.exp(-z * z + poly)
+    return ans if x >= 0 else 2.0 - ans
