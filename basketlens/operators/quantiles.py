@@ -6,7 +6,9 @@ task holding the column. The exact path here counts each distinct value
 (map-side combined, so a value repeated across a third of the rows is one
 row), gives the distinct values their cumulative counts with the bucketed
 running sum, and picks the order statistics at (n - 1) * p by a join with a
-small table of target ranks. Interpolation is linear, as NumPy, pandas and
+small table of target ranks. When the distinct values are few enough to
+buffer, a weighted ``percentile`` over the value counts is used instead.
+Interpolation is linear, as NumPy, pandas and
 DuckDB's ``quantile_cont`` do it.
 """
 
@@ -36,13 +38,26 @@ def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
     ).select(*keep, "_m.measure", "_m.value")
 
 
+# Above this many distinct values in a group, quantiles use the bucketed
+# running sum instead of one aggregation buffer per group.
+MAX_BUFFERED_VALUES = 1_000_000
+
+
 def exact_quantiles_long(
-    long_df: DataFrame, probs: Sequence[float], group_cols: Sequence[str] = ("measure",)
+    long_df: DataFrame,
+    probs: Sequence[float],
+    group_cols: Sequence[str] = ("measure",),
+    max_buffered_values: int = MAX_BUFFERED_VALUES,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``group_cols``.
 
     Input rows are (``*group_cols``, value); NULL values are ignored. Returns
     (``*group_cols``, p, quantile), one row per group and probability.
+    Distinct values are counted first. When no group has more than
+    ``max_buffered_values`` of them, a weighted ``percentile`` over the
+    value counts answers in one aggregate (its buffer holds one entry per
+    distinct value); otherwise order statistics are located with the
+    bucketed running sum, which spreads any number of values over tasks.
     """
     group_cols = list(group_cols)
     counts = (
@@ -50,6 +65,17 @@ def exact_quantiles_long(
         .groupBy(*group_cols, "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+    widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
+    if widest is None or widest <= max_buffered_values:
+        # Few distinct values: weighted percentile over the value counts.
+        qs = counts.groupBy(*group_cols).agg(
+            F.percentile(F.col("value"), [float(p) for p in probs], F.col("cnt")).alias("qs")
+        )
+        return qs.select(*group_cols, F.posexplode("qs").alias("i", "quantile")).select(
+            *group_cols,
+            F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("p"),
+            "quantile",
+        )
     ranked = with_running_totals(
         counts, [("value", True)], {"n": F.col("cnt")}, partition_by=group_cols
     )

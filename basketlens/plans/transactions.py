@@ -37,21 +37,23 @@ def read_raw(spark: SparkSession, data_dir: str, name: str = "invoice_lines") ->
     return require_columns(raw)
 
 
-def load_transactions(spark: SparkSession, data_dir: str, name: str = "invoice_lines") -> DataFrame:
-    """Typed, uncleaned transactions of one delivery."""
-    return to_transactions(read_raw(spark, data_dir, name))
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster's cores.
 
+    A delivery written as one large row group is read by one task; parsing
+    its text is the heaviest row-wise work of every job, so such a scan is
+    redistributed before parsing. Inputs of many files or row groups are
+    already parallel and are left alone (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
-def load_clean(spark: SparkSession, data_dir: str, with_outliers: bool = False) -> DataFrame:
-    """Clean lines; outlier flags and calendar parts only when asked for.
 
-    Flags need the quartile fences (an extra job), so customer-level jobs,
-    which never read them, skip them.
-    """
-    clean = cleaning.clean_lines(load_transactions(spark, data_dir))
-    if with_outliers:
-        clean = cleaning.flag_outliers(clean).transform(cleaning.with_calendar_parts)
-    return clean
+def load_transactions(spark: SparkSession, data_dir: str, name: str = "invoice_lines") -> DataFrame:
+    """Typed, uncleaned transactions of one delivery."""
+    return to_transactions(spread_input(read_raw(spark, data_dir, name)))
 
 
 CLEAN_COLUMNS = [
@@ -72,12 +74,55 @@ CLEAN_COLUMNS = [
 ]
 
 
+# Clean tables written in this application, by input: later jobs read the
+# written table instead of parsing the text export again.
+_WRITTEN_CLEAN: dict[tuple[str, str, tuple[str, ...]], str] = {}
+
+
+def _clean_key(spark: SparkSession, data_dir: str) -> tuple[str, str, tuple[str, ...]]:
+    files = tuple(sorted(read_table(spark, table_path(data_dir, "invoice_lines")).inputFiles()))
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), files)
+
+
+def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines with outlier flags and calendar parts, as a lazy plan over the export."""
+    return cleaning.clean_transactions(load_transactions(spark, data_dir)).select(*CLEAN_COLUMNS)
+
+
+def clean_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the clean table for ``data_dir``, written once per application."""
+    key = _clean_key(spark, data_dir)
+    path = _WRITTEN_CLEAN.get(key)
+    if path is None:
+        path = write_table(build_clean_table(spark, data_dir), new_output_dir(spark, "clean_transactions"))
+        _WRITTEN_CLEAN[key] = path
+    return path
+
+
+def load_clean(spark: SparkSession, data_dir: str, with_outliers: bool = False) -> DataFrame:
+    """The clean lines every later job reads.
+
+    The first call in an application cleans the export and writes the clean
+    table to the shared folder; later calls read that table, so scans are
+    columnar, pruned and parallel, and a lost executor never forces the
+    text to be parsed again. ``with_outliers`` keeps ``is_outlier`` and the
+    calendar parts.
+    """
+    clean = spark.read.parquet(clean_table_path(spark, data_dir))
+    if not with_outliers:
+        clean = clean.drop("is_outlier", "year", "month", "day_of_week", "hour")
+    return clean
+
+
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type and clean the text export, flag outliers, write the clean table, return it."""
-    raw = read_raw(spark, data_dir)
-    clean = cleaning.clean_transactions(to_transactions(raw)).select(*CLEAN_COLUMNS)
-    out = write_table(clean, new_output_dir(spark, "clean_transactions"))
-    return spark.read.parquet(out)
+    """Type and clean the text export, flag outliers, write the clean table, return it.
+
+    Required columns are checked before any other work; unparseable
+    InvoiceDate text fails the job.
+    """
+    return spark.read.parquet(clean_table_path(spark, data_dir))
 
 
 def ingest_invoice_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
