@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 BUCKET_COL = "_order_bucket"
 _KEY_COL = "_order_key"
-# A broadcast side here has one row per (partition group, bucket).
-MAX_BROADCAST_GROUPS = 1_000_000
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -64,7 +62,8 @@ def with_bucket(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int |
     bucketizer = Bucketizer(
         splits=splits, inputCol=_KEY_COL, outputCol=BUCKET_COL, handleInvalid="keep"
     )
-    return bucketizer.transform(keyed.fillna({_KEY_COL: float("-inf")})).drop(_KEY_COL)
+    # NULL keys sort last, as in the window below.
+    return bucketizer.transform(keyed.fillna({_KEY_COL: float("inf")})).drop(_KEY_COL)
 
 
 def with_running_totals(
@@ -76,18 +75,20 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<name>_before``: the sum of ``sums[name]`` over rows strictly earlier in ``order``.
 
-    ``order`` is a list of (column, ascending); the first column must be
-    numeric, a date or a timestamp and is used for bucketing. Rows that tie
+    ``order`` is a list of (column, ascending), NULLs last; the first column
+    must be numeric, a date or a timestamp and is used for bucketing. Rows that tie
     on the whole order are ranked arbitrarily, so callers collapse ties first
     (for instance by counting distinct values). Sums restart in each group of
-    ``partition_by``, whose values must not be null. With ``sums={'n':
+    ``partition_by``, whose values must not be null; the offsets table that
+    is broadcast has one row per (group, bucket), so ``partition_by`` must
+    have few values (classes, folds, replicates), never a customer key. With ``sums={'n':
     F.lit(1)}``, ``n_before`` is the 0-based position.
     """
     bucketed = with_bucket(df, order, buckets)
     for name, expr in sums.items():
         bucketed = bucketed.withColumn(f"_w_{name}", expr)
     group = [*partition_by, BUCKET_COL]
-    sort_cols = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    sort_cols = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
     w = Window.partitionBy(*group).orderBy(*sort_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators import customers as cust
-from basketlens.operators import kmeans, pca
+from basketlens.operators import kmeans, pca, reports
 from basketlens.operators import segmentation as seg
 from basketlens.plans.customers import CUSTOMERS_SQL
+from basketlens.plans.modeling import churn_model, feature_table
 from basketlens.plans.transactions import load_clean
-from basketlens.sources import new_output_dir, write_table
+from basketlens.sources import (
+    new_output_dir,
+    read_csv_export,
+    write_csv_folder,
+    write_single_csv,
+    write_table,
+)
 
 
 def rfm_space(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +50,93 @@ def select_k(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
     return kmeans.select_k(z, range(2, 11), n_init=n_init)
 
 
+SEGMENT_CUSTOMER_COLUMNS = [
+    "customer_id",
+    "cluster",
+    "segment",
+    "churn_prob",
+    "total_spend",
+    "recency",
+    "frequency",
+    "monetary",
+]
+
+_SEGMENTED: dict[tuple, str] = {}
+
+
+def segment_table_path(spark: SparkSession, data_dir: str, k: int = 5, n_init: int = 10) -> str:
+    """Fit the segmentation once per application and input; return the written table's path.
+
+    The feature table is built once and reused by the clustering and the
+    churn model. Clusters are named from their rounded mean R, F, M; the
+    job fails unless all five names occur. The written table carries the
+    customer columns the reports and exports need.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), k, n_init)
+    path = _SEGMENTED.get(key)
+    if path is not None:
+        return path
+    feats = feature_table(spark, data_dir)
+    space = seg.standardize(
+        feats.select(
+            "customer_id",
+            *[F.log1p(c).alias(f"{c}_log") for c in ("recency", "frequency", "monetary")],
+        ),
+        seg.RFM_LOG_COLUMNS,
+        seg.RFM_Z_COLUMNS,
+    ).persist()
+    labels, _ = kmeans.kmeans_segments(space, k=k, n_init=n_init)
+    labeled = feats.join(labels, "customer_id", "inner")
+    names = seg.name_segments(seg.rank_clusters(seg.cluster_profile(labeled)))
+    segmented = seg.assign_segments(labeled, names)
+    scored = churn_model(spark, data_dir).score(segmented, "churn_prob")
+    path = write_table(scored, new_output_dir(spark, "segmented_customers"))
+    space.unpersist()
+    _SEGMENTED[key] = path
+    return path
+
+
+def segmented_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with features, cluster, segment and modelled churn probability."""
+    return spark.read.parquet(segment_table_path(spark, data_dir))
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: features, five K-means clusters, churn model, scores and segment names."""
+    return segmented_customers(spark, data_dir).select(*SEGMENT_CUSTOMER_COLUMNS)
+
+
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-row report of the fitted segmentation."""
+    return reports.segment_report(segmented_customers(spark, data_dir))
+
+
+EXPORT_SCHEMA = (
+    "customer_id bigint, segment string, churn_prob double, future_ltv double, num_transactions bigint, "
+    "total_spend double, days_since_last_purchase bigint, recency bigint, frequency bigint, monetary double"
+)
+
+PROFILE_SCHEMA = (
+    "segment string, customers bigint, total_revenue double, avg_spend double, avg_frequency double, "
+    "avg_recency double, avg_churn_prob double, avg_future_ltv double, revenue_share_pct double, "
+    "customer_share_pct double"
+)
+
+
+def export_customer_segments(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every scored customer as a headered CSV folder (replacing it) and read it back."""
+    rows = reports.customer_export(segmented_customers(spark, data_dir))
+    out = write_csv_folder(rows, path or new_output_dir(spark, "customer_segments_csv"))
+    return read_csv_export(spark, out, EXPORT_SCHEMA)
+
+
+def export_segment_profiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the five-row segment profile as one CSV file sorted by segment and read it back."""
+    report = segment_profiles(spark, data_dir)
+    out = write_single_csv(report, path or new_output_dir(spark, "segment_profiles_csv"), ["segment"])
+    return read_csv_export(spark, out, PROFILE_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
