@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import models, splits
 from basketlens.operators.evaluation import regression_metrics, roc_auc
 from basketlens.plans.customers import CUSTOMERS_SQL, features
-from basketlens.plans.transactions import table_path
+from basketlens.plans.transactions import nan_to_null_sql, table_path
 from basketlens.sources import new_output_dir, read_table, write_table
 
 TEST_FRACTION = 0.2
@@ -262,14 +262,15 @@ pos AS (SELECT customer_id, first_purchase,
 SELECT customer_id, first_purchase, position, position >= floor(0.8 * n) AS is_test FROM pos"""
 )
 
-IMPUTE_REQUEST_FEATURES_SQL = """
-WITH r AS (SELECT DISTINCT * FROM ltv_requests),
+IMPUTE_REQUEST_FEATURES_SQL = f"""
+WITH r0 AS (SELECT DISTINCT * FROM ltv_requests),
+r AS (SELECT request_id, num_transactions, {nan_to_null_sql('total_spend')} AS total_spend, customer_lifetime_days FROM r0),
 m AS (SELECT quantile_cont(num_transactions, 0.5) AS mn, quantile_cont(total_spend, 0.5) AS ms,
              quantile_cont(customer_lifetime_days, 0.5) AS ml FROM r)
 SELECT request_id,
        coalesce(CAST(num_transactions AS DOUBLE), mn) AS num_transactions,
-       coalesce(CASE WHEN isnan(total_spend) THEN NULL ELSE total_spend END, ms) AS total_spend,
+       coalesce(total_spend, ms) AS total_spend,
        coalesce(CAST(customer_lifetime_days AS DOUBLE), ml) AS customer_lifetime_days,
-       CAST((num_transactions IS NULL)::INT + (total_spend IS NULL OR isnan(total_spend))::INT
+       CAST((num_transactions IS NULL)::INT + (total_spend IS NULL)::INT
             + (customer_lifetime_days IS NULL)::INT AS INTEGER) AS imputed
 FROM r, m"""

@@ -241,6 +241,11 @@ def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 _NUMERAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 
+def nan_to_null_sql(col: str) -> str:
+    """DuckDB expression: NULL for NaN (checked on the value and its text, as some NaN bit patterns escape isnan)."""
+    return f"CASE WHEN isnan({col}) OR lower(CAST({col} AS VARCHAR)) = 'nan' THEN NULL ELSE {col} END"
+
+
 def _num(col: str) -> str:
     return (
         f"CASE WHEN regexp_full_match(trim({col}), {_NUMERAL}) "
@@ -308,8 +313,8 @@ FROM invoice_lines
 UNION ALL
 SELECT 'typed', Invoice, StockCode, Description, CAST(Quantity AS DOUBLE),
        CAST(InvoiceDate AS TIMESTAMP),
-       CASE WHEN isnan(Price) THEN NULL ELSE Price END,
-       CAST(trunc(CASE WHEN isnan(Customer_ID) THEN NULL ELSE Customer_ID END) AS BIGINT), Country
+       {nan_to_null_sql('Price')},
+       CAST(trunc({nan_to_null_sql('Customer_ID')}) AS BIGINT), Country
 FROM invoice_typed"""
 
 COLUMN_PROFILE_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketlens.functions import month_start
 from basketlens.operators import cleaning
 from basketlens.plans.customers import CUSTOMER_TABLE_SQL
-from basketlens.plans.transactions import CLEAN_LINES_SQL, load_transactions
+from basketlens.plans.transactions import CLEAN_LINES_SQL, load_transactions, nan_to_null_sql
 from basketlens.schema import RAW_TEXT_SCHEMA
 from basketlens.sources import new_output_dir, to_transactions
 from basketlens.streaming.state import CustomerState
@@ -170,11 +170,11 @@ SELECT customer_id, count(*) AS lines, count(DISTINCT invoice) AS num_transactio
 FROM clean GROUP BY customer_id"""
 )
 
-_TYPED_UNION = """
+_TYPED_UNION = f"""
 typed_lines AS (
   SELECT Invoice AS invoice, CAST(Quantity AS DOUBLE) AS quantity, CAST(InvoiceDate AS TIMESTAMP) AS invoice_ts,
-         CASE WHEN isnan(Price) THEN NULL ELSE Price END AS price,
-         CAST(trunc(CASE WHEN isnan(Customer_ID) THEN NULL ELSE Customer_ID END) AS BIGINT) AS customer_id
+         {nan_to_null_sql('Price')} AS price,
+         CAST(trunc({nan_to_null_sql('Customer_ID')}) AS BIGINT) AS customer_id
   FROM invoice_typed
 ),
 typed_clean AS (
