@@ -138,6 +138,8 @@ FROM customers"""
 
 RFM_TABLE_SQL = CUSTOMERS_SQL + "\nSELECT * FROM rfm"
 
+MOST_VALUABLE_CUSTOMERS_SQL = CUSTOMERS_SQL + "\nSELECT * FROM rfm ORDER BY monetary DESC, customer_id"
+
 CUSTOMER_FEATURES_SQL = CUSTOMERS_SQL + "\nSELECT * FROM features"
 
 LTV_TARGETS_SQL = (
