@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.operators.ordering import with_running_totals
 
@@ -60,22 +61,43 @@ def exact_quantiles_long(
     bucketed running sum, which spreads any number of values over tasks.
     """
     group_cols = list(group_cols)
+    # One row per distinct value; read by the size check and by the answer.
     counts = (
         long_df.where(F.col("value").isNotNull())
         .groupBy(*group_cols, "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .persist()
     )
-    widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
-    if widest is None or widest <= max_buffered_values:
-        # Few distinct values: weighted percentile over the value counts.
-        qs = counts.groupBy(*group_cols).agg(
-            F.percentile(F.col("value"), [float(p) for p in probs], F.col("cnt")).alias("qs")
-        )
-        return qs.select(*group_cols, F.posexplode("qs").alias("i", "quantile")).select(
-            *group_cols,
-            F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("p"),
-            "quantile",
-        )
+    try:
+        widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
+        if widest is None or widest <= max_buffered_values:
+            result = _buffered_quantiles(counts, probs, group_cols)
+        else:
+            result = _bucketed_quantiles(counts, probs, group_cols)
+        # One row per group and probability: small, so it is gathered and
+        # the value counts are released.
+        rows = result.collect()
+    finally:
+        counts.unpersist()
+    fields = [long_df.schema[c] for c in group_cols]
+    schema = T.StructType([*fields, T.StructField("p", T.DoubleType()), T.StructField("quantile", T.DoubleType())])
+    return long_df.sparkSession.createDataFrame(rows, schema)
+
+
+def _buffered_quantiles(counts: DataFrame, probs: Sequence[float], group_cols: list[str]) -> DataFrame:
+    """Weighted percentile over the value counts: one buffer entry per distinct value."""
+    qs = counts.groupBy(*group_cols).agg(
+        F.percentile(F.col("value"), [float(p) for p in probs], F.col("cnt")).alias("qs")
+    )
+    return qs.select(*group_cols, F.posexplode("qs").alias("i", "quantile")).select(
+        *group_cols,
+        F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("p"),
+        "quantile",
+    )
+
+
+def _bucketed_quantiles(counts: DataFrame, probs: Sequence[float], group_cols: list[str]) -> DataFrame:
+    """Order statistics located by bucketed running counts, then interpolated."""
     ranked = with_running_totals(
         counts, [("value", True)], {"n": F.col("cnt")}, partition_by=group_cols
     )

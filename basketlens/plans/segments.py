@@ -31,7 +31,7 @@ def standardized_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    z = standardized_rfm(spark, data_dir).persist()
+    z = standardized_rfm(spark, data_dir)
     return pca.pca_projection(z, "customer_id", seg.RFM_Z_COLUMNS, 2)
 
 
@@ -47,7 +47,11 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5, n_init: int
 def select_k(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
     """Inertia, exact silhouette and Davies-Bouldin for k = 2..10."""
     z = standardized_rfm(spark, data_dir).persist()
-    return kmeans.select_k(z, range(2, 11), n_init=n_init)
+    try:
+        # The table of nine rows is built eagerly, so the points can be released.
+        return kmeans.select_k(z, range(2, 11), n_init=n_init)
+    finally:
+        z.unpersist()
 
 
 SEGMENT_CUSTOMER_COLUMNS = [

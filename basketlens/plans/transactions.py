@@ -89,12 +89,29 @@ def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(load_transactions(spark, data_dir)).select(*CLEAN_COLUMNS)
 
 
+def write_clean_table(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Parse and clean the export once, compute the fences, write the flagged table.
+
+    The fences need a pass over all clean lines before any line can be
+    flagged, so the clean lines are persisted (memory, spilling to disk) for
+    the two passes instead of parsing the text twice; they are released
+    after the write.
+    """
+    lines = cleaning.clean_lines(load_transactions(spark, data_dir)).persist()
+    try:
+        flagged = cleaning.flag_outliers(lines).transform(cleaning.with_calendar_parts)
+        write_table(flagged.select(*CLEAN_COLUMNS), path)
+    finally:
+        lines.unpersist()
+    return path
+
+
 def clean_table_path(spark: SparkSession, data_dir: str) -> str:
     """Path of the clean table for ``data_dir``, written once per application."""
     key = _clean_key(spark, data_dir)
     path = _WRITTEN_CLEAN.get(key)
     if path is None:
-        path = write_table(build_clean_table(spark, data_dir), new_output_dir(spark, "clean_transactions"))
+        path = write_clean_table(spark, data_dir, new_output_dir(spark, "clean_transactions"))
         _WRITTEN_CLEAN[key] = path
     return path
 
@@ -164,7 +181,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     flagged = cleaning.flag_outliers(cleaning.clean_lines(typed))
     first = flagged.orderBy("_file", "_row_in_file").limit(n)
     offsets = profiling.file_offsets(profiling.with_source_position(raw))
-    numbered = first.join(F.broadcast(offsets), "_file", "inner").withColumn(
+    # The preview has at most n rows; the offsets table has one row per file.
+    numbered = offsets.join(F.broadcast(first), "_file", "inner").withColumn(
         "row_number", (F.col("_offset") + F.col("_row_in_file")).cast("long")
     )
     return numbered.select("row_number", *PREVIEW_COLUMNS)
