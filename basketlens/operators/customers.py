@@ -41,7 +41,9 @@ def _spend_since(cutoff: Column) -> Column:
     )
 
 
-def customer_aggregates(clean: DataFrame, ltv_conventions: tuple[str, ...] = ()) -> DataFrame:
+def customer_aggregates(
+    clean: DataFrame, ltv_conventions: tuple[str, ...] = (), max_ts: DataFrame | None = None
+) -> DataFrame:
     """Per customer: invoices, spend, line mean and sample std, items, first and last purchase.
 
     ``avg_order_value`` is the mean **line** total, not the mean invoice total,
@@ -52,7 +54,8 @@ def customer_aggregates(clean: DataFrame, ltv_conventions: tuple[str, ...] = ())
     lines = clean
     extra = []
     if ltv_conventions:
-        lines = clean.crossJoin(F.broadcast(latest_timestamp(clean)))
+        scalar = max_ts if max_ts is not None else latest_timestamp(clean)
+        lines = clean.crossJoin(F.broadcast(scalar))
         extra = [
             _spend_since(ltv_cutoff(F.col("max_ts"), convention=c)).alias(f"_ltv_{c}")
             for c in ltv_conventions
@@ -150,8 +153,9 @@ def customer_features(clean: DataFrame, convention: str = "notebook", churn_days
     ``total_spend``: the label overlaps the features by design of the
     original analysis, so model scores measure fit, not forecasting.
     """
-    aggs = customer_aggregates(clean, ltv_conventions=(convention,))
-    base = with_tenure(aggs, latest_timestamp(clean))
+    max_ts = latest_timestamp(clean)
+    aggs = customer_aggregates(clean, ltv_conventions=(convention,), max_ts=max_ts)
+    base = with_tenure(aggs, max_ts)
     return base.select(
         *CUSTOMER_TABLE_COLUMNS,
         (F.col("days_since_last_purchase") + F.lit(1)).cast("long").alias("recency"),

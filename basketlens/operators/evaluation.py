@@ -185,3 +185,22 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
         .otherwise(F.lit(0.0))
     )
     return agg.select("rows", "mean_actual", "mae", r2.alias("r2"))
+
+
+def calibration_by_quantile(df: DataFrame, key: str, label: str, score: str, bins: int = 10) -> DataFrame:
+    """Customers split into ``bins`` equal-count groups by score; observed rate vs mean score per group.
+
+    Groups come from exact global positions (score, then key), taken with
+    the bucketed running count rather than a single-task ``ntile``.
+    """
+    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    n = rows.count()
+    positioned = with_positions(rows, [(score, True), (key, True)], name="_pos")
+    group = F.floor(F.col("_pos") * F.lit(bins) / F.lit(max(n, 1))).cast("int")
+    return positioned.groupBy(group.alias("bin")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.min(score).alias("score_low"),
+        F.max(score).alias("score_high"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("observed_rate"),
+    )

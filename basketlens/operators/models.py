@@ -202,11 +202,19 @@ def train_churn(features: DataFrame, split: DataFrame, params: TreeParams = CHUR
     return fitted
 
 
-def train_ltv(modelling_rows: DataFrame, split: DataFrame, params: TreeParams = LTV_PARAMS) -> FittedModel:
-    """LTV regressor on the training rows of ``split``; medians and scaler from training rows only."""
+def train_ltv(
+    modelling_rows: DataFrame, split: DataFrame, params: TreeParams = LTV_PARAMS, medians: str = "training"
+) -> FittedModel:
+    """LTV regressor on the training rows of ``split``; the scaler from training rows.
+
+    ``medians="training"`` fills with the training rows' medians (the
+    notebook); ``"all"`` with the medians of all modelling rows, taken before
+    the split (the dashboard).
+    """
     rows = modelling_rows.join(split.select("customer_id", "is_test"), "customer_id", "inner")
     train = rows.where(~F.col("is_test"))
-    fitted = fit_model(train, "future_ltv", "ltv", params, medians_from=train, scaler_from=train)
+    source = train if medians == "training" else modelling_rows
+    fitted = fit_model(train, "future_ltv", "ltv", params, medians_from=source, scaler_from=train)
     test = fitted.score(rows.where(F.col("is_test")), "ltv_pred")
     m = regression_metrics(test, "future_ltv", "ltv_pred").first()
     counts = rows.agg(F.count_if(~F.col("is_test")).alias("tr"), F.count_if(F.col("is_test")).alias("te")).first()

@@ -130,3 +130,22 @@ EXPORT_COLUMNS = [
 def customer_export(scored: DataFrame) -> DataFrame:
     """The customer export's rows: segment, churn probability, value and RFM figures."""
     return scored.select(*EXPORT_COLUMNS)
+
+
+def country_segment_mix(clean: DataFrame, segmented: DataFrame) -> DataFrame:
+    """Customers and revenue per (country, segment), with the segment's revenue share in the country.
+
+    Lines are first reduced to one row per (customer, country), so the join
+    with the per-customer segment table moves one row per pair rather than
+    every line (a customer with a third of all lines is a handful of rows).
+    A customer seen under two countries counts in both.
+    """
+    per_pair = clean.groupBy("customer_id", "country").agg(F.sum("line_total").alias("revenue"))
+    joined = per_pair.join(segmented.select("customer_id", "segment"), "customer_id", "inner")
+    mix = joined.groupBy("country", "segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue")
+    )
+    in_country = Window.partitionBy("country")
+    return mix.withColumn(
+        "revenue_share_pct", F.lit(100.0) * F.col("revenue") / F.sum("revenue").over(in_country)
+    )

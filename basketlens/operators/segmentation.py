@@ -161,8 +161,8 @@ def davies_bouldin(df: DataFrame, columns: Sequence[str], label: str = "cluster"
     )
 
 
-def cluster_profile(rfm_labeled: DataFrame, label: str = "cluster", digits: int = 2) -> DataFrame:
-    """Size, share of customers (1 decimal) and rounded mean R, F, M per cluster."""
+def cluster_profile(rfm_labeled: DataFrame, label: str = "cluster", digits: int | None = 2) -> DataFrame:
+    """Size, share of customers (1 decimal) and mean R, F, M per cluster, rounded to ``digits`` (None: unrounded)."""
     agg = rfm_labeled.groupBy(label).agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("recency").alias("avg_recency"),
@@ -170,12 +170,16 @@ def cluster_profile(rfm_labeled: DataFrame, label: str = "cluster", digits: int
         F.avg("monetary").alias("avg_monetary"),
     )
     total = F.sum("customers").over(Window.partitionBy())
+
+    def shown(c: str):
+        return (round_half_even(F.col(c), digits) if digits is not None else F.col(c)).alias(c)
+
     return agg.select(
         label,
         "customers",
-        round_half_even(F.col("avg_recency"), digits).alias("avg_recency"),
-        round_half_even(F.col("avg_frequency"), digits).alias("avg_frequency"),
-        round_half_even(F.col("avg_monetary"), digits).alias("avg_monetary"),
+        shown("avg_recency"),
+        shown("avg_frequency"),
+        shown("avg_monetary"),
         round_half_even(F.lit(100.0) * F.col("customers") / total, 1).alias("customer_pct"),
     )
 

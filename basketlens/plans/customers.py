@@ -39,9 +39,9 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
+def features(spark: SparkSession, data_dir: str, convention: str = "notebook") -> DataFrame:
     """The model input table as a lazy plan (no write), for jobs that build on it."""
-    return cust.customer_features(load_clean(spark, data_dir))
+    return cust.customer_features(load_clean(spark, data_dir), convention=convention)
 
 
 def ltv_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import models, splits
 from basketlens.operators.evaluation import regression_metrics, roc_auc
 from basketlens.plans.customers import CUSTOMERS_SQL, features
+from basketlens.plans.presets import APP, NOTEBOOK, Preset
 from basketlens.plans.transactions import nan_to_null_sql, table_path
 from basketlens.sources import new_output_dir, read_table, write_table
 
@@ -21,16 +22,16 @@ SEED = 42
 _FEATURES: dict[tuple, DataFrame] = {}
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model input table, built once per application and input and persisted.
+def feature_table(spark: SparkSession, data_dir: str, preset: Preset = NOTEBOOK) -> DataFrame:
+    """The model input table, built once per application, input and value cutoff, and persisted.
 
     Every split, fit and score reads it; it is derived from the written
     clean table, so a lost cached block is recomputed from there.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), preset.ltv_convention)
     found = _FEATURES.get(key)
     if found is None:
-        found = features(spark, data_dir).persist()
+        found = features(spark, data_dir, preset.ltv_convention).persist()
         _FEATURES[key] = found
     return found
 
@@ -45,7 +46,10 @@ def ltv_rows(feats: DataFrame) -> DataFrame:
     return feats.where(F.col("future_ltv") > 0)
 
 
-def ltv_split(rows: DataFrame) -> DataFrame:
+def ltv_split(rows: DataFrame, preset: Preset = NOTEBOOK) -> DataFrame:
+    """By first purchase (notebook) or pseudo-random (dashboard), 80/20."""
+    if preset.ltv_split == "random":
+        return splits.random_split(rows.select("customer_id"), "customer_id", TEST_FRACTION, SEED)
     return splits.temporal_split(rows.select("customer_id", "first_purchase"), "customer_id", "first_purchase", 1 - TEST_FRACTION)
 
 
@@ -79,8 +83,8 @@ _FITTED: dict[tuple, models.FittedModel] = {}
 _FIT_LOCK = threading.Lock()
 
 
-def _cached_fit(spark: SparkSession, data_dir: str, kind: str, params: models.TreeParams, fit) -> models.FittedModel:
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, params)
+def _cached_fit(spark: SparkSession, data_dir: str, kind: str, preset: Preset, fit) -> models.FittedModel:
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, preset)
     with _FIT_LOCK:
         found = _FITTED.get(key)
     if found is None:
@@ -90,23 +94,23 @@ def _cached_fit(spark: SparkSession, data_dir: str, kind: str, params: models.Tr
     return found
 
 
-def fit_churn(feats: DataFrame, params: models.TreeParams = models.CHURN_PARAMS) -> models.FittedModel:
-    return models.train_churn(feats, churn_split(feats), params)
+def fit_churn(feats: DataFrame, preset: Preset = NOTEBOOK) -> models.FittedModel:
+    return models.train_churn(feats, churn_split(feats), preset.churn_params)
 
 
-def fit_ltv(feats: DataFrame, params: models.TreeParams = models.LTV_PARAMS) -> models.FittedModel:
+def fit_ltv(feats: DataFrame, preset: Preset = NOTEBOOK) -> models.FittedModel:
     rows = ltv_rows(feats)
-    return models.train_ltv(rows, ltv_split(rows), params)
+    return models.train_ltv(rows, ltv_split(rows, preset), preset.ltv_params, preset.ltv_medians)
 
 
-def churn_model(spark: SparkSession, data_dir: str, params: models.TreeParams = models.CHURN_PARAMS) -> models.FittedModel:
+def churn_model(spark: SparkSession, data_dir: str, preset: Preset = NOTEBOOK) -> models.FittedModel:
     """The churn model of ``data_dir``, fitted once per application."""
-    return _cached_fit(spark, data_dir, "churn", params, lambda: fit_churn(feature_table(spark, data_dir), params))
+    return _cached_fit(spark, data_dir, "churn", preset, lambda: fit_churn(feature_table(spark, data_dir, preset), preset))
 
 
-def ltv_model(spark: SparkSession, data_dir: str, params: models.TreeParams = models.LTV_PARAMS) -> models.FittedModel:
+def ltv_model(spark: SparkSession, data_dir: str, preset: Preset = NOTEBOOK) -> models.FittedModel:
     """The LTV model of ``data_dir``, fitted once per application."""
-    return _cached_fit(spark, data_dir, "ltv", params, lambda: fit_ltv(feature_table(spark, data_dir), params))
+    return _cached_fit(spark, data_dir, "ltv", preset, lambda: fit_ltv(feature_table(spark, data_dir, preset), preset))
 
 
 def in_parallel(tasks: list, workers: int = 5) -> list:
@@ -124,6 +128,12 @@ def _metrics_row(spark: SparkSession, metrics: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(metrics[n] for n in names)], schema)
 
 
+CHURN_METRICS_SCHEMA = (
+    "train_rows bigint, test_rows bigint, test_auc double, accuracy double, churned_precision double, churned_recall double"
+)
+LTV_METRICS_SCHEMA = "train_rows bigint, test_rows bigint, mean_actual double, r2 double, mae double"
+
+
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the churn classifier and report its hold-out quality (one row)."""
     fitted = churn_model(spark, data_dir)
@@ -151,6 +161,25 @@ def train_ltv_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_churn_model_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's churn classifier (100 trees, rate 0.1, no sampling) and its hold-out quality."""
+    return _metrics_row(spark, churn_model(spark, data_dir, APP).metrics, CHURN_METRICS_SCHEMA)
+
+
+def train_ltv_model_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's LTV regressor: its value cutoff, a random split, medians taken before the split, 100 trees at 0.1."""
+    return _metrics_row(spark, ltv_model(spark, data_dir, APP).metrics, LTV_METRICS_SCHEMA)
+
+
+def ltv_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted six-month value on the LTV model's test rows, for the fit plot."""
+    feats = feature_table(spark, data_dir)
+    rows = ltv_rows(feats)
+    test = ltv_split(rows).where(F.col("is_test")).select("customer_id")
+    scored = ltv_model(spark, data_dir).score(rows.join(test, "customer_id", "inner"), "predicted_ltv")
+    return scored.select("customer_id", F.col("future_ltv").alias("actual_ltv"), "predicted_ltv")
+
+
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """LTV estimate requests, resubmissions collapsed (copies share their request_id)."""
     return read_table(spark, table_path(data_dir, "ltv_requests")).dropDuplicates(["request_id"])

@@ -10,6 +10,7 @@ from basketlens.operators import kmeans, pca, reports
 from basketlens.operators import segmentation as seg
 from basketlens.plans.customers import CUSTOMERS_SQL
 from basketlens.plans.modeling import churn_model, feature_table
+from basketlens.plans.presets import NOTEBOOK, Preset
 from basketlens.plans.transactions import load_clean
 from basketlens.sources import (
     new_output_dir,
@@ -68,7 +69,9 @@ SEGMENT_CUSTOMER_COLUMNS = [
 _SEGMENTED: dict[tuple, str] = {}
 
 
-def segment_table_path(spark: SparkSession, data_dir: str, k: int = 5, n_init: int = 10) -> str:
+def segment_table_path(
+    spark: SparkSession, data_dir: str, k: int = 5, n_init: int = 10, preset: Preset = NOTEBOOK
+) -> str:
     """Fit the segmentation once per application and input; return the written table's path.
 
     The feature table is built once and reused by the clustering and the
@@ -76,11 +79,11 @@ def segment_table_path(spark: SparkSession, data_dir: str, k: int = 5, n_init: i
     job fails unless all five names occur. The written table carries the
     customer columns the reports and exports need.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), k, n_init)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), k, n_init, preset)
     path = _SEGMENTED.get(key)
     if path is not None:
         return path
-    feats = feature_table(spark, data_dir)
+    feats = feature_table(spark, data_dir, preset)
     space = seg.standardize(
         feats.select(
             "customer_id",
@@ -91,9 +94,10 @@ def segment_table_path(spark: SparkSession, data_dir: str, k: int = 5, n_init: i
     ).persist()
     labels, _ = kmeans.kmeans_segments(space, k=k, n_init=n_init)
     labeled = feats.join(labels, "customer_id", "inner")
-    names = seg.name_segments(seg.rank_clusters(seg.cluster_profile(labeled)))
+    digits = 2 if preset.round_cluster_means else None
+    names = seg.name_segments(seg.rank_clusters(seg.cluster_profile(labeled, digits=digits)))
     segmented = seg.assign_segments(labeled, names)
-    scored = churn_model(spark, data_dir).score(segmented, "churn_prob")
+    scored = churn_model(spark, data_dir, preset).score(segmented, "churn_prob")
     path = write_table(scored, new_output_dir(spark, "segmented_customers"))
     space.unpersist()
     _SEGMENTED[key] = path
@@ -115,6 +119,19 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_report(segmented_customers(spark, data_dir))
 
 
+def country_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue of each fitted segment per country."""
+    return reports.country_segment_mix(load_clean(spark, data_dir), segmented_customers(spark, data_dir))
+
+
+def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rate per decile of the modelled churn probability."""
+    from basketlens.operators.evaluation import calibration_by_quantile
+
+    scored = churn_model(spark, data_dir).score(feature_table(spark, data_dir), "churn_prob")
+    return calibration_by_quantile(scored, "customer_id", "is_churned", "churn_prob", 10)
+
+
 EXPORT_SCHEMA = (
     "customer_id bigint, segment string, churn_prob double, future_ltv double, num_transactions bigint, "
     "total_spend double, days_since_last_purchase bigint, recency bigint, frequency bigint, monetary double"

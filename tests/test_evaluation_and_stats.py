@@ -159,3 +159,14 @@ def test_erfc_based_p_value_is_two_sided(spark):
     rows = [(i, "a", float(i)) for i in range(30)] + [(100 + i, "b", float(i) + 0.5) for i in range(30)]
     r = stats.pairwise_mann_whitney(spark.createDataFrame(rows, "id long, g string, v double"), "g", "v").first()
     assert 0.0 < r["p_value"] <= 1.0 and math.isfinite(r["z"])
+
+
+def test_calibration_groups_are_equal_sized_and_ordered(spark):
+    rng = np.random.default_rng(9)
+    p = rng.random(1000).round(3)
+    y = rng.random(1000) < p
+    df = spark.createDataFrame([(i, bool(a), float(b)) for i, (a, b) in enumerate(zip(y, p))], "id long, y boolean, s double")
+    rows = evaluation.calibration_by_quantile(df, "id", "y", "s", 10).orderBy("bin").collect()
+    assert [r["customers"] for r in rows] == [100] * 10
+    assert all(rows[i]["score_high"] <= rows[i + 1]["score_low"] for i in range(9))
+    assert rows[-1]["observed_rate"] > rows[0]["observed_rate"]

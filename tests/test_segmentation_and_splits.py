@@ -117,9 +117,7 @@ def test_stratified_split_quotas_and_stability(labelled):
 
 
 def test_quota_rounding():
-    assert splits.stratum_quotas({False: 3, True: 3}, 0.2) == {False: 1, True: 1} or sum(
-        splits.stratum_quotas({False: 3, True: 3}, 0.2).values()
-    ) == 2
+    assert sum(splits.stratum_quotas({False: 3, True: 3}, 0.2).values()) == 2
     q = splits.stratum_quotas({"a": 7, "b": 11, "c": 5}, 0.2)
     assert sum(q.values()) == math.ceil(0.2 * 23)
     assert all(abs(q[k] - 0.2 * n) < 1 for k, n in {"a": 7, "b": 11, "c": 5}.items())
@@ -145,3 +143,16 @@ def test_folds_are_balanced_within_class(labelled):
 
 def test_segment_names_are_the_five():
     assert sorted(SEGMENT_NAMES) == ["At Risk", "Champions", "Core Customers", "Low Value", "New Customers"]
+
+
+def test_country_segment_mix_keeps_totals(spark):
+    # Made-up lines: customer 1 buys in two countries and holds most lines.
+    lines = [(1, "UK", 10.0)] * 50 + [(1, "France", 5.0), (2, "UK", 7.0), (3, "France", 1.0)]
+    clean = spark.createDataFrame(lines, "customer_id long, country string, line_total double")
+    segs = spark.createDataFrame([(1, "Champions"), (2, "At Risk"), (3, "At Risk")], "customer_id long, segment string")
+    mix = {(r["country"], r["segment"]): r for r in reports.country_segment_mix(clean, segs).collect()}
+    assert mix[("UK", "Champions")]["revenue"] == 500.0 and mix[("France", "Champions")]["customers"] == 1
+    assert mix[("France", "At Risk")]["revenue"] == 1.0
+    assert sum(r["revenue"] for r in mix.values()) == pytest.approx(513.0)
+    uk = [r["revenue_share_pct"] for (c, _), r in mix.items() if c == "UK"]
+    assert sum(uk) == pytest.approx(100.0)
