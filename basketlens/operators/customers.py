@@ -150,8 +150,8 @@ def customer_features(clean: DataFrame, convention: str = "notebook", churn_days
     """The model input table: customer columns, RFM, churn label and six-month value.
 
     ``future_ltv`` is the spend in the trailing window, which is also inside
-    ``total_spend``: the label overlaps the features by design of the
-    original analysis, so model scores measure fit, not forecasting.
+    ``total_spend``: the label overlaps the features by definition, so
+    model scores measure fit, not forecasting.
     """
     max_ts = latest_timestamp(clean)
     aggs = customer_aggregates(clean, ltv_conventions=(convention,), max_ts=max_ts)

@@ -44,7 +44,7 @@ class TreeParams:
     seed: int = 42
 
 
-# The notebook's settings (the defaults); the dashboard used 100 trees at 0.1.
+# Batch-analysis settings (the defaults); the dashboard configuration uses 100 trees at 0.1.
 CHURN_PARAMS = TreeParams(row_fraction=0.8, feature_fraction=0.8)
 LTV_PARAMS = TreeParams()
 APP_PARAMS = TreeParams(trees=100, learning_rate=0.1)

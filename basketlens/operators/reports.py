@@ -28,7 +28,7 @@ REPORT_COLUMNS = [
 def segment_report(scored: DataFrame, prob: str = "churn_prob") -> DataFrame:
     """Per segment: customers, revenue, means (2 decimals) and revenue / customer shares (1 decimal).
 
-    Shares are computed from the rounded revenue, as the published profile was.
+    Shares are computed from the rounded revenue, so they add up as displayed.
     """
     agg = scored.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),

@@ -1,4 +1,4 @@
-"""The two configurations of the analysis: the notebook's (default) and the dashboard's.
+"""The two configurations of the analysis: batch analysis ("notebook", default) and dashboard ("app").
 
 They differ in the value-window cutoff, how the LTV rows are split and
 filled, the tree settings, and whether cluster means are rounded before

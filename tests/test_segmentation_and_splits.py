@@ -8,8 +8,8 @@ from basketlens.operators import kmeans, pca, reports, splits
 from basketlens.operators import segmentation as seg
 from basketlens.schema import SEGMENT_NAMES
 
-# The published five-segment profile: cluster means of recency, frequency,
-# monetary value, mean churn probability and segment name.
+# A five-segment profile with known answers: cluster means of recency,
+# frequency, monetary value, mean churn probability and segment name.
 STORED_PROFILE = [
     (0, 291.61, 3.8, 1415.52, 0.59, "At Risk"),
     (1, 18.17, 32.76, 21171.5, 0.06, "Champions"),
