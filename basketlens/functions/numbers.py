@@ -32,12 +32,22 @@ def truncate_to_long(col: Column) -> Column:
     return F.when(col.isNotNull(), col.cast("long"))
 
 
+# Digits kept beyond the rounding unit before rounding: differences below
+# this come from summation order, not from the data.
+NOISE_DIGITS = 4
+
+
 def round_half_even(col: Column, digits: int) -> Column:
-    """Round a double to ``digits`` decimals, ties to even, on the binary value.
+    """Round a double to ``digits`` decimals NumPy-style: scale, round half to even.
 
     ``round`` and ``bround`` round the decimal text of the double, so
     0.125 becomes 0.13 and 1.015 becomes 1.02; NumPy's rounding, which the
-    reports follow, scales the double and rounds to the nearest even integer.
+    reports follow, scales the double and rounds to the nearest even
+    integer (0.12 and 1.01). A sum of money can land a hair above or below
+    an exact tie depending on the order its terms were added in, which
+    differs between runs and partitionings; the value is first rounded to
+    ``digits + 4`` decimals so that such noise cannot decide the result.
     """
     scale = float(10**digits)
-    return F.rint(col * F.lit(scale)) / F.lit(scale)
+    snapped = F.round(col, digits + NOISE_DIGITS)
+    return F.rint(snapped * F.lit(scale)) / F.lit(scale)

@@ -69,3 +69,17 @@ def retention_matrix(retention: DataFrame, cohorts: int = 12, ages: int = 13) ->
         F.coalesce(F.col(str(a)), F.lit(0.0)).cast("double").alias(f"age_{a}") for a in observed
     ]
     return wide.select("cohort_month", *cols)
+
+
+def retention_by_group(assignments: DataFrame, groups: DataFrame, group: str = "segment") -> DataFrame:
+    """Share of each group's customers active at each age since their first purchase month.
+
+    ``groups`` has one row per customer; the join is on ``customer_id`` with
+    at most one row per customer and active month on the other side. The
+    age-0 count of a group is its number of customers with any dated
+    purchase, so retention is 100 at age 0 and can rise again later.
+    """
+    joined = assignments.join(groups.select("customer_id", group), "customer_id", "inner")
+    counts = joined.groupBy(group, "cohort_age").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("cohort_age") == 0, F.col("customers"))).over(Window.partitionBy(group))
+    return counts.withColumn("retention_pct", F.lit(100.0) * F.col("customers") / size)

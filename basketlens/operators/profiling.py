@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions import read_number, round_half_even, truncate_to_long
-from basketlens.operators.cleaning import is_cancellation
 from basketlens.operators.quantiles import exact_quantiles_long, to_long
 
 
@@ -91,12 +90,12 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
 
 
 def with_source_position(raw: DataFrame) -> DataFrame:
-    """Add ``row_number``: the row's 0-based place in delivery order.
+    """Add ``_file`` and ``_row_in_file``: where each row stands in its delivery.
 
-    Delivery order is files by name, rows in file order. Each row knows its
-    file and its index in the file; adding the row counts of earlier files
-    (a table with one row per file) gives the global position without any
-    sort of the rows themselves.
+    Delivery order is files by name, rows in file order. Adding the row
+    counts of earlier files (:func:`file_offsets`, one row per file) to the
+    index in the file gives the global position without sorting the rows.
+    Must be applied to a file scan.
     """
     tagged = raw.select(
         "*",

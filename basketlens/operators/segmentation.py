@@ -63,9 +63,14 @@ def standardized_rfm(rfm: DataFrame) -> DataFrame:
 
 
 def squared_distance(columns: Sequence[str], center: Sequence[float]) -> Column:
+    """Squared Euclidean distance to ``center`` over the coordinates a row has.
+
+    A missing coordinate (a customer with no dated purchase has no recency)
+    adds nothing, so such a row is placed by the coordinates it does have.
+    """
     expr = None
     for c, v in zip(columns, center):
-        term = (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
+        term = F.coalesce((F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))), F.lit(0.0))
         expr = term if expr is None else expr + term
     return expr
 

@@ -161,7 +161,7 @@ def _describe_sql(source: str, measures: list[str]) -> str:
     union = "\n  UNION ALL ".join(
         f"SELECT '{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM {source}" for m in measures
     )
-    r = "round_even({x} * 100, 0) / 100"
+    r = "round_even(round({x}, 6) * 100, 0) / 100"
     stats = {
         "mean": "avg(value)",
         "std": "stddev_samp(value)",

@@ -124,6 +124,14 @@ def country_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_segment_mix(load_clean(spark, data_dir), segmented_customers(spark, data_dir))
 
 
+def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention by age since first purchase for each fitted segment."""
+    from basketlens.operators import cohorts
+
+    assignments = cohorts.cohort_assignments(load_clean(spark, data_dir))
+    return cohorts.retention_by_group(assignments, segmented_customers(spark, data_dir), "segment")
+
+
 def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn rate per decile of the modelled churn probability."""
     from basketlens.operators.evaluation import calibration_by_quantile

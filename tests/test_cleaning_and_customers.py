@@ -139,3 +139,11 @@ def test_duplicates_and_profile(spark, raw):
     assert (d["total_rows"], d["distinct_rows"], d["duplicate_rows"]) == (14, 13, 1)
     prof = {r["column_name"]: r["missing_count"] for r in profiling.column_profile(raw).collect()}
     assert prof["CustomerID"] == 1 and prof["Description"] == 1 and prof["Invoice"] == 0
+
+
+def test_retention_by_group(spark, clean):
+    assignments = cohorts.cohort_assignments(clean)
+    groups = spark.createDataFrame([(1, "g1"), (2, "g1"), (3, "g2"), (4, "g2"), (5, "g2")], "customer_id long, segment string")
+    got = {(r["segment"], r["cohort_age"]): r["retention_pct"] for r in cohorts.retention_by_group(assignments, groups).collect()}
+    assert got[("g1", 0)] == 100.0 and got[("g1", 1)] == 50.0 and got[("g1", 6)] == 50.0
+    assert got[("g2", 0)] == 100.0 and ("g2", 1) not in got

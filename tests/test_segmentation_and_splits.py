@@ -156,3 +156,12 @@ def test_country_segment_mix_keeps_totals(spark):
     assert sum(r["revenue"] for r in mix.values()) == pytest.approx(513.0)
     uk = [r["revenue_share_pct"] for (c, _), r in mix.items() if c == "UK"]
     assert sum(uk) == pytest.approx(100.0)
+
+
+def test_rows_missing_a_coordinate_still_get_a_cluster(spark):
+    rows = [(i, float(i % 2) * 5.0, float(i % 2) * 5.0, float(i % 2) * 5.0) for i in range(40)]
+    rows.append((99, None, 5.2, 4.9))
+    df = spark.createDataFrame(rows, "customer_id long, recency_z double, frequency_z double, monetary_z double")
+    labeled, result = kmeans.kmeans_segments(df, k=2, n_init=2)
+    got = {r["customer_id"]: r["cluster"] for r in labeled.collect()}
+    assert len(got) == 41 and got[99] == got[1] and got[0] != got[1]
