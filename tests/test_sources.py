@@ -59,3 +59,22 @@ def test_exports_read_back_exactly(spark, scratch):
     text = open(os.path.join(single, parts[0]), encoding="utf-8").read().splitlines()
     assert text[0] == "segment,customer_id"
     assert text[1].startswith('"At \\"Risk\\", maybe"') or text[1].startswith('"At ""Risk"", maybe"')
+
+
+def test_preview_follows_delivery_order(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    from basketlens.operators import cleaning, profiling
+    from basketlens.plans import transactions
+
+    got = transactions.preview_rows(spark, small_dir).orderBy("row_number").collect()
+    positions = [r["row_number"] for r in got]
+    assert len(got) == 100 and positions == sorted(positions)
+    raw = transactions.read_raw(spark, small_dir)
+    tagged = cleaning.clean_lines(transactions.to_transactions(profiling.with_source_position(raw)))
+    first = sorted(r["_row_in_file"] for r in tagged.select("_row_in_file").collect())[:100]
+    assert positions == first
+    table = pq.read_table(os.path.join(small_dir, "invoice_lines.parquet")).to_pandas()
+    for r in got[:20]:
+        src = table.iloc[r["row_number"]]
+        assert (src["Invoice"], src["StockCode"]) == (r["invoice"], r["stock_code"])
