@@ -2,15 +2,18 @@
 
 A window with no ``partitionBy`` (or partitioned by a two-valued label) moves
 every row to one task. Here the ordering key is first cut into buckets at
-approximate-quantile edges; the running sum is taken inside each bucket by a
-window partitioned by bucket, and the totals of earlier buckets (one row per
-bucket, a table whose size is the bucket count) are added back with a
-broadcast join. Each bucket holds about ``rows / buckets`` rows, so the work
-spreads over as many tasks as there are buckets.
+approximate-quantile edges (a heavily repeated value gets its own bucket,
+cut again on the next ordering column); the running sum is taken inside
+each bucket by a window partitioned by bucket, and the totals of earlier
+buckets (one row per bucket, a table whose size is the bucket count) are
+added back with a broadcast join. Each bucket holds about
+``rows / buckets`` rows, so the work spreads over as many tasks as there
+are buckets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_COL = "_order_bucket"
+SUB_COL = "_order_sub"
 _KEY_COL = "_order_key"
 
 
@@ -40,30 +44,64 @@ def _key_expr(df: DataFrame, name: str, ascending: bool) -> Column:
     return key if ascending else -key
 
 
-def bucket_edges(df: DataFrame, key: Column, buckets: int, accuracy: int = 10_000) -> list[float]:
-    """Approximate-quantile cut points of ``key``: at most ``buckets - 1`` distinct values."""
+def _quantile_cuts(df: DataFrame, key: Column, buckets: int, accuracy: int = 10_000) -> list[float]:
+    """Approximate-quantile cut points of ``key``, repeats kept (a repeat marks a heavy value)."""
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
     row = df.select(F.percentile_approx(key, probs, accuracy).alias("e")).first()
     edges = row["e"] if row is not None and row["e"] is not None else []
-    return sorted({float(e) for e in edges if e is not None})
+    return [float(e) for e in edges if e is not None]
+
+
+def bucket_edges(df: DataFrame, key: Column, buckets: int, accuracy: int = 10_000) -> list[float]:
+    """Approximate-quantile cut points of ``key``: at most ``buckets - 1`` distinct values."""
+    return sorted(set(_quantile_cuts(df, key, buckets, accuracy)))
+
+
+def _rank_among(edges: list[float], key: Column) -> Column:
+    """Number of ``edges`` at or below ``key`` (NULL keys after all of them)."""
+    arr = F.array(*[F.lit(float(e)) for e in edges])
+    return F.when(key.isNull(), F.lit(len(edges) + 1)).otherwise(F.size(F.filter(arr, lambda e: e <= key)))
 
 
 def with_bucket(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int | None = None) -> DataFrame:
-    """Add ``_order_bucket``: rows earlier in ``order`` never fall in a later bucket."""
+    """Add ``_order_bucket`` and ``_order_sub``: rows earlier in ``order`` never fall in a later (bucket, sub) pair.
+
+    Buckets are cut at approximate quantiles of the first ordering column.
+    A value that holds more than one bucket's share of the rows repeats
+    among the cut points; it gets a bucket of its own, which is then cut
+    again on the second ordering column, so even a value holding a third
+    of all rows is spread over many window partitions.
+    """
     first, ascending = order[0]
     keyed = df.withColumn(_KEY_COL, _key_expr(df, first, ascending))
     n_buckets = buckets or default_buckets(df)
-    edges = bucket_edges(keyed, F.col(_KEY_COL), n_buckets)
+    cuts = _quantile_cuts(keyed, F.col(_KEY_COL), n_buckets)
+    edges = sorted(set(cuts))
     if not edges:
-        return keyed.withColumn(BUCKET_COL, F.lit(0.0)).drop(_KEY_COL)
-    splits = [float("-inf"), *edges, float("inf")]
-    bucketizer = Bucketizer(
-        splits=splits, inputCol=_KEY_COL, outputCol=BUCKET_COL, handleInvalid="keep"
-    )
+        return keyed.withColumns({BUCKET_COL: F.lit(0.0), SUB_COL: F.lit(0)}).drop(_KEY_COL)
+    heavy = sorted({e for e in edges if cuts.count(e) > 1})
+    splits = sorted({float("-inf"), *edges, *[math.nextafter(h, math.inf) for h in heavy], float("inf")})
+    bucketizer = Bucketizer(splits=splits, inputCol=_KEY_COL, outputCol=BUCKET_COL, handleInvalid="keep")
     # NULL keys sort last, as in the window below.
-    return bucketizer.transform(keyed.fillna({_KEY_COL: float("inf")})).drop(_KEY_COL)
+    bucketed = bucketizer.transform(keyed.fillna({_KEY_COL: float("inf")}))
+    sub = F.lit(0)
+    if heavy and len(order) > 1:
+        second, asc2 = order[1]
+        k2 = _key_expr(df, second, asc2)
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        inner = (
+            keyed.where(F.col(_KEY_COL).isin(heavy))
+            .groupBy(_KEY_COL)
+            .agg(F.percentile_approx(k2, probs, 10_000).alias("e"))
+            .collect()
+        )
+        for r in inner:
+            cut2 = sorted({float(e) for e in (r["e"] or []) if e is not None})
+            if cut2:
+                sub = F.when(F.col(_KEY_COL) == F.lit(r[_KEY_COL]), _rank_among(cut2, k2)).otherwise(sub)
+    return bucketed.withColumn(SUB_COL, sub.cast("int")).drop(_KEY_COL)
 
 
 def with_running_totals(
@@ -87,7 +125,7 @@ def with_running_totals(
     bucketed = with_bucket(df, order, buckets)
     for name, expr in sums.items():
         bucketed = bucketed.withColumn(f"_w_{name}", expr)
-    group = [*partition_by, BUCKET_COL]
+    group = [*partition_by, BUCKET_COL, SUB_COL]
     sort_cols = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
     w = Window.partitionBy(*group).orderBy(*sort_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -101,7 +139,7 @@ def with_running_totals(
     totals = bucketed.groupBy(*group).agg(
         *[F.sum(f"_w_{name}").alias(f"_t_{name}") for name in sums]
     )
-    prior = Window.partitionBy(*partition_by).orderBy(BUCKET_COL).rowsBetween(
+    prior = Window.partitionBy(*partition_by).orderBy(BUCKET_COL, SUB_COL).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
@@ -112,7 +150,7 @@ def with_running_totals(
     out = joined
     for name in sums:
         out = out.withColumn(f"{name}_before", F.col(f"_o_{name}") + F.col(f"_in_{name}"))
-    drop = [BUCKET_COL] + [f"_{p}_{n}" for n in sums for p in ("w", "in", "o")]
+    drop = [BUCKET_COL, SUB_COL] + [f"_{p}_{n}" for n in sums for p in ("w", "in", "o")]
     return out.drop(*drop)
 
 

@@ -58,3 +58,17 @@ def test_positions_restart_per_group_and_ignore_partitioning(spark):
     for g in range(3):
         members = sorted((-(i * 37 % 101), i) for i in range(500) if i % 3 == g)
         assert [a[i] for _, i in members] == list(range(len(members)))
+
+
+def test_a_heavy_value_is_spread_and_positions_stay_exact(spark):
+    from basketlens.operators.ordering import SUB_COL, with_bucket
+
+    # A third of the rows share one score; ids break the ties.
+    rows = [(i, 5.0 if i % 3 == 0 else float(i % 97)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, s double").repartition(5)
+    buckets = with_bucket(df, [("s", False), ("id", True)], buckets=8)
+    subs = buckets.where("s = 5.0").select(SUB_COL).distinct().count()
+    assert subs > 3
+    pos = {r["id"]: r["position"] for r in with_positions(df, [("s", False), ("id", True)], buckets=8).collect()}
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [pos[i] for i, _ in want] == list(range(len(rows)))
