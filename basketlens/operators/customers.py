@@ -184,3 +184,48 @@ def label_summary(features: DataFrame) -> DataFrame:
         F.avg("future_ltv").alias("mean_future_ltv"),
         F.count_if(F.col("future_ltv") > 0).alias("ltv_positive"),
     )
+
+
+def purchase_gaps(clean: DataFrame) -> DataFrame:
+    """Completed days between each customer's consecutive invoices: (customer_id, gap_days).
+
+    Invoices are first reduced to one row each (their time). Consecutive
+    invoices are found by global position over (customer, time), taken with
+    the bucketed running count, whose buckets split a customer holding a
+    third of all invoices; the previous invoice is then an equi-join on
+    position - 1, which spreads evenly.
+    """
+    from basketlens.operators.ordering import with_positions
+
+    invoices = (
+        clean.where(F.col("invoice_ts").isNotNull())
+        .groupBy("customer_id", "invoice")
+        .agg(F.min("invoice_ts").alias("ts"))
+    )
+    pos = with_positions(invoices, [("customer_id", True), ("ts", True), ("invoice", True)], name="pos")
+    prev = pos.select(
+        (F.col("pos") + 1).alias("pos"), F.col("customer_id").alias("prev_customer"), F.col("ts").alias("prev_ts")
+    )
+    pairs = pos.join(prev, "pos", "inner").where(F.col("customer_id") == F.col("prev_customer"))
+    return pairs.select("customer_id", completed_days(F.col("prev_ts"), F.col("ts")).alias("gap_days"))
+
+
+def purchase_interval_summary(gaps: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Gaps, customers with a repeat purchase, gap quantiles, and the share of gaps above ``horizon_days``."""
+    from basketlens.operators.quantiles import exact_quantiles
+
+    q = {r["p"]: r["quantile"] for r in exact_quantiles(gaps, ["gap_days"], [0.5, 0.75, 0.9, 0.95]).collect()}
+    agg = gaps.agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.avg((F.col("gap_days") > F.lit(horizon_days)).cast("double")).alias("share_over_horizon"),
+    )
+    return agg.select(
+        "gaps",
+        "customers",
+        F.lit(q.get(0.5)).cast("double").alias("median_days"),
+        F.lit(q.get(0.75)).cast("double").alias("p75_days"),
+        F.lit(q.get(0.9)).cast("double").alias("p90_days"),
+        F.lit(q.get(0.95)).cast("double").alias("p95_days"),
+        "share_over_horizon",
+    )

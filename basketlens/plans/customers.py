@@ -52,6 +52,11 @@ def churn_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.label_summary(features(spark, data_dir))
 
 
+def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days customers wait between invoices, and how often longer than the 90-day churn horizon."""
+    return cust.purchase_interval_summary(cust.purchase_gaps(load_clean(spark, data_dir)), 90)
+
+
 DESCRIBED_CUSTOMER_MEASURES = [
     "num_transactions",
     "total_spend",
@@ -147,6 +152,23 @@ LTV_TARGETS_SQL = (
     + "\nSELECT customer_id, ltv_app AS future_ltv_app, ltv_nb AS future_ltv_notebook FROM customers"
 )
 
+PURCHASE_INTERVALS_SQL = (
+    CLEAN_LINES_SQL
+    + """,
+inv AS (SELECT customer_id, invoice, min(invoice_ts) AS ts FROM clean WHERE invoice_ts IS NOT NULL GROUP BY 1, 2),
+g AS (
+  SELECT customer_id,
+         date_sub('day', lag(ts) OVER (PARTITION BY customer_id ORDER BY ts, invoice), ts) AS gap_days
+  FROM inv
+),
+gaps AS (SELECT * FROM g WHERE gap_days IS NOT NULL)
+SELECT count(*) AS gaps, count(DISTINCT customer_id) AS customers,
+       quantile_cont(gap_days, 0.5) AS median_days, quantile_cont(gap_days, 0.75) AS p75_days,
+       quantile_cont(gap_days, 0.9) AS p90_days, quantile_cont(gap_days, 0.95) AS p95_days,
+       avg(CAST(gap_days > 90 AS DOUBLE)) AS share_over_horizon
+FROM gaps"""
+)
+
 CHURN_LABEL_SUMMARY_SQL = (
     CUSTOMERS_SQL
     + """

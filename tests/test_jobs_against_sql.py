@@ -30,6 +30,7 @@ JOBS = {
     "customer_features": (customers.customer_features, customers.CUSTOMER_FEATURES_SQL),
     "ltv_targets": (customers.ltv_targets, customers.LTV_TARGETS_SQL),
     "churn_label_summary": (customers.churn_label_summary, customers.CHURN_LABEL_SUMMARY_SQL),
+    "purchase_intervals": (customers.purchase_intervals, customers.PURCHASE_INTERVALS_SQL),
     "describe_customers": (customers.describe_customers, customers.DESCRIBE_CUSTOMERS_SQL),
     "describe_rfm": (customers.describe_rfm, customers.DESCRIBE_RFM_SQL),
     "customer_histograms": (customers.customer_histograms, customers.CUSTOMER_HISTOGRAMS_SQL),
