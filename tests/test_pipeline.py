@@ -60,3 +60,47 @@ def test_report_and_export_laws(spark, small_dir, scratch, segmented):
     write_csv_folder(rows, folder)
     back = read_csv_export(spark, folder, segments.EXPORT_SCHEMA)
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_kmeans_segments_is_a_fixed_point(spark, small_dir):
+    import numpy as np
+
+    from basketlens.operators import segmentation as seg
+
+    z = segments.standardized_rfm(spark, small_dir)
+    labels = segments.kmeans_segments(spark, small_dir, n_init=3)
+    joined = z.join(labels, "customer_id").toPandas()
+    assert len(joined) == z.count() and sorted(joined["cluster"].unique()) == [0, 1, 2, 3, 4]
+    cols = seg.RFM_Z_COLUMNS
+    means = joined.groupby("cluster")[cols].mean()
+    assert list(means["monetary_z"]) == sorted(means["monetary_z"])
+    pts = joined[cols].to_numpy()
+    d = ((pts[:, None, :] - means.to_numpy()[None, :, :]) ** 2).sum(axis=2)
+    own = d[np.arange(len(pts)), joined["cluster"].to_numpy()]
+    assert np.all(own <= d.min(axis=1) + 1e-9)
+
+
+def test_select_k_flags_one_best_each(spark, small_dir):
+    rows = segments.select_k(spark, small_dir, n_init=2).orderBy("k").collect()
+    assert [r["k"] for r in rows] == list(range(2, 11))
+    assert sum(r["best_by_silhouette"] for r in rows) == 1 and sum(r["best_by_db"] for r in rows) == 1
+    best = max(rows, key=lambda r: (r["silhouette"], -r["k"]))
+    assert best["best_by_silhouette"]
+    assert all(-1.0 <= r["silhouette"] <= 1.0 and r["inertia"] > 0 for r in rows)
+
+
+def test_model_jobs_keep_their_laws(spark, small_dir):
+    import math
+
+    from basketlens.plans import modeling
+
+    churn = modeling.churn_model(spark, small_dir, QUICK)
+    n = feature_table(spark, small_dir, QUICK).count()
+    m = churn.metrics
+    assert m["test_rows"] == math.ceil(0.2 * n) and m["train_rows"] + m["test_rows"] == n
+    assert 0.0 <= m["test_auc"] <= 1.0 and 0.0 <= m["accuracy"] <= 1.0
+    ltv = modeling.ltv_model(spark, small_dir, QUICK)
+    rows = modeling.ltv_rows(feature_table(spark, small_dir, QUICK)).count()
+    assert ltv.metrics["train_rows"] == math.floor(0.8 * rows)
+    imp = dict(ltv.importances())
+    assert sum(imp.values()) == pytest.approx(1.0) and min(imp.values()) >= 0.0
