@@ -2,11 +2,13 @@
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``
 so every executor can read what another wrote, and so a written table can cut
-a long lineage. The folder is read from the session, never invented.
+a long lineage. The folder is read from the session; only a local-mode
+session without one gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,14 +17,23 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when the session names none."""
+    """The session's shared checkpoint folder.
+
+    On a cluster the folder must be named by the session (a machine-local
+    folder would be invisible to other executors), so a missing setting is
+    an error. A local-mode session runs on one machine; there a fresh
+    temporary folder is created and recorded in the session instead.
+    """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder all executors share"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder all executors share"
+            )
+        path = tempfile.mkdtemp(prefix="basketlens-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
