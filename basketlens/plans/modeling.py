@@ -28,7 +28,8 @@ def feature_table(spark: SparkSession, data_dir: str, preset: Preset = NOTEBOOK)
     Every split, fit and score reads it; it is derived from the written
     clean table, so a lost cached block is recomputed from there.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), preset.ltv_convention)
+    # A DataFrame belongs to its session, so the session is part of the key.
+    key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), preset.ltv_convention)
     found = _FEATURES.get(key)
     if found is None:
         found = features(spark, data_dir, preset.ltv_convention).persist()
