@@ -165,3 +165,12 @@ def test_rows_missing_a_coordinate_still_get_a_cluster(spark):
     labeled, result = kmeans.kmeans_segments(df, k=2, n_init=2)
     got = {r["customer_id"]: r["cluster"] for r in labeled.collect()}
     assert len(got) == 41 and got[99] == got[1] and got[0] != got[1]
+
+
+def test_naming_when_every_cluster_ties(spark):
+    tied = spark.createDataFrame(
+        [(c, 10, 50.0, 3.0, 900.0) for c in range(5)],
+        "cluster int, customers bigint, avg_recency double, avg_frequency double, avg_monetary double",
+    )
+    names = {r["cluster"]: r["segment"] for r in seg.name_segments(seg.rank_clusters(tied)).collect()}
+    assert names == {0: "Champions", 1: "Low Value", 2: "At Risk", 3: "New Customers", 4: "Core Customers"}
