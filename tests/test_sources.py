@@ -78,3 +78,18 @@ def test_preview_follows_delivery_order(spark, small_dir):
     for r in got[:20]:
         src = table.iloc[r["row_number"]]
         assert (src["Invoice"], src["StockCode"]) == (r["invoice"], r["stock_code"])
+
+
+def test_extra_delivery_columns_pass_through(spark):
+    # Made-up delivery with an extra channel column.
+    df = spark.createDataFrame(
+        [("1", "A", "MUG", "2", "2022-01-03 10:05:00", "1.50", "7.0", "UK", "web")],
+        "Invoice string, StockCode string, Description string, Quantity string, InvoiceDate string, "
+        "Price string, Customer_ID string, Country string, `Sales Channel` string",
+    )
+    from basketlens.sources import normalize_headers, to_transactions
+
+    got = to_transactions(normalize_headers(df))
+    assert got.columns[-1] == "Sales Channel"
+    r = got.first()
+    assert (r["customer_id"], r["price"], r["Sales Channel"]) == (7, 1.5, "web")
