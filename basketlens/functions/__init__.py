@@ -5,6 +5,9 @@ functions, so it stays inside whole-stage code generation.
 """
 
 from basketlens.functions.numbers import (
+    money_mean,
+    money_sum,
+    money_units,
     nan_to_null,
     read_number,
     round_half_even,
@@ -23,6 +26,9 @@ __all__ = [
     "calendar_month_diff",
     "completed_days",
     "erfc",
+    "money_mean",
+    "money_sum",
+    "money_units",
     "month_start",
     "nan_to_null",
     "parse_invoice_ts",

@@ -51,3 +51,26 @@ def round_half_even(col: Column, digits: int) -> Column:
     scale = float(10**digits)
     snapped = F.round(col, digits + NOISE_DIGITS)
     return F.rint(snapped * F.lit(scale)) / F.lit(scale)
+
+
+# Money is added up in whole ten-thousandths of a pound (prices have two
+# decimals, quantities at most two), as 64-bit integers: exact, independent
+# of the order tasks add their parts, and good to 9.2e14 pounds.
+MONEY_SCALE = 10_000
+
+
+def money_units(col: Column) -> Column:
+    """An amount as a whole number of ten-thousandths (round half to even)."""
+    return F.rint(col * F.lit(float(MONEY_SCALE))).cast("long")
+
+
+def money_sum(col: Column | str) -> Column:
+    """Exact sum of amounts, as a double: the same on every run and partitioning."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(money_units(c)) / F.lit(float(MONEY_SCALE))
+
+
+def money_mean(col: Column | str) -> Column:
+    """Mean of amounts from their exact sum (NULLs ignored)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return money_sum(c) / F.count(c)

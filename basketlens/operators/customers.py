@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions import completed_days
+from basketlens.functions import completed_days, money_mean, money_sum
 
 
 def latest_timestamp(clean: DataFrame) -> DataFrame:
@@ -36,9 +36,7 @@ def ltv_cutoff(max_ts: Column, window_days: int = 180, convention: str = "notebo
 
 
 def _spend_since(cutoff: Column) -> Column:
-    return F.sum(
-        F.when(F.col("invoice_ts") >= cutoff, F.col("line_total")).otherwise(F.lit(0.0))
-    )
+    return money_sum(F.when(F.col("invoice_ts") >= cutoff, F.col("line_total")).otherwise(F.lit(0.0)))
 
 
 def customer_aggregates(
@@ -49,7 +47,8 @@ def customer_aggregates(
     ``avg_order_value`` is the mean **line** total, not the mean invoice total,
     as the shop's reports have always computed it. For each name in
     ``ltv_conventions`` a column ``_ltv_<name>`` holds the spend at or after
-    that cutoff, computed in the same aggregate.
+    that cutoff, computed in the same aggregate. Money is summed exactly
+    (see :func:`basketlens.functions.money_sum`).
     """
     lines = clean
     extra = []
@@ -62,8 +61,8 @@ def customer_aggregates(
         ]
     return lines.groupBy("customer_id").agg(
         F.count_distinct("invoice").alias("num_transactions"),
-        F.sum("line_total").alias("total_spend"),
-        F.avg("line_total").alias("avg_order_value"),
+        money_sum("line_total").alias("total_spend"),
+        money_mean("line_total").alias("avg_order_value"),
         F.stddev_samp("line_total").alias("std_order_value"),
         F.sum("quantity").alias("total_items"),
         F.min("invoice_ts").alias("first_purchase"),
@@ -181,7 +180,7 @@ def label_summary(features: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("is_churned")).alias("churned"),
         F.try_divide(F.count_if(F.col("is_churned")), F.count(F.lit(1))).alias("churn_rate"),
-        F.avg("future_ltv").alias("mean_future_ltv"),
+        money_mean("future_ltv").alias("mean_future_ltv"),
         F.count_if(F.col("future_ltv") > 0).alias("ltv_positive"),
     )
 

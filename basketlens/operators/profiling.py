@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions import read_number, round_half_even, truncate_to_long
+from basketlens.functions import money_sum, read_number, round_half_even, truncate_to_long
 from basketlens.operators.quantiles import exact_quantiles_long, to_long
 
 
@@ -172,7 +172,7 @@ def overview_metrics(clean: DataFrame) -> DataFrame:
     agg = clean.agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum("line_total").alias("total_revenue"),
+        money_sum("line_total").alias("total_revenue"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
         F.count_if(F.col("is_outlier")).alias("_outliers"),

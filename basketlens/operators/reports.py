@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions import round_half_even
+from basketlens.functions import money_mean, money_sum, round_half_even
 
 REPORT_COLUMNS = [
     "segment",
@@ -32,12 +32,12 @@ def segment_report(scored: DataFrame, prob: str = "churn_prob") -> DataFrame:
     """
     agg = scored.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.sum("monetary").alias("total_revenue"),
-        F.avg("monetary").alias("avg_spend"),
+        money_sum("monetary").alias("total_revenue"),
+        money_mean("monetary").alias("avg_spend"),
         F.avg("frequency").alias("avg_frequency"),
         F.avg("recency").alias("avg_recency"),
         F.avg(prob).alias("avg_churn_prob"),
-        F.avg("future_ltv").alias("avg_future_ltv"),
+        money_mean("future_ltv").alias("avg_future_ltv"),
     )
     rounded = agg.select(
         "segment",
@@ -140,10 +140,10 @@ def country_segment_mix(clean: DataFrame, segmented: DataFrame) -> DataFrame:
     every line (a customer with a third of all lines is a handful of rows).
     A customer seen under two countries counts in both.
     """
-    per_pair = clean.groupBy("customer_id", "country").agg(F.sum("line_total").alias("revenue"))
+    per_pair = clean.groupBy("customer_id", "country").agg(money_sum("line_total").alias("revenue"))
     joined = per_pair.join(segmented.select("customer_id", "segment"), "customer_id", "inner")
     mix = joined.groupBy("country", "segment").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue")
+        F.count(F.lit(1)).alias("customers"), money_sum("revenue").alias("revenue")
     )
     in_country = Window.partitionBy("country")
     return mix.withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions import month_start
+from basketlens.functions import money_sum, month_start
 
 
 def monthly_revenue(clean: DataFrame) -> DataFrame:
@@ -13,16 +13,16 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
     return (
         clean.where(F.col("invoice_ts").isNotNull())
         .groupBy(month_start(F.col("invoice_ts")).alias("month"))
-        .agg(F.sum("line_total").alias("revenue"))
+        .agg(money_sum("line_total").alias("revenue"))
     )
 
 
 def revenue_summary(monthly: DataFrame) -> DataFrame:
     """Total, months, mean per month present, and the peak month (earliest on a tie)."""
     return monthly.agg(
-        F.sum("revenue").alias("total_revenue"),
+        money_sum("revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("months"),
-        F.try_divide(F.sum("revenue"), F.count(F.lit(1))).alias("mean_monthly_revenue"),
+        F.try_divide(money_sum("revenue"), F.count(F.lit(1))).alias("mean_monthly_revenue"),
         F.min_by("month", F.struct(-F.col("revenue"), F.col("month"))).alias("peak_month"),
         F.max("revenue").alias("peak_revenue"),
     )
@@ -47,7 +47,7 @@ def top_products(clean: DataFrame, n: int = 10) -> DataFrame:
     grouped = (
         clean.where(F.col("description").isNotNull())
         .groupBy("description")
-        .agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
+        .agg(money_sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
     )
     return _ranked_top(grouped, "description", n).select("rank", "description", "revenue", "units")
 
@@ -55,7 +55,7 @@ def top_products(clean: DataFrame, n: int = 10) -> DataFrame:
 def top_countries(clean: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` countries with the highest revenue, with distinct customers."""
     grouped = clean.groupBy("country").agg(
-        F.sum("line_total").alias("revenue"),
+        money_sum("line_total").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
     )
     return _ranked_top(grouped, "country", n).select("rank", "country", "revenue", "customers")

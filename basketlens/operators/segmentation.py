@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions import round_half_even
+from basketlens.functions import money_mean, round_half_even
 from basketlens.schema import SEGMENT_NAMES
 
 RFM_LOG_COLUMNS = ["recency_log", "frequency_log", "monetary_log"]
@@ -172,7 +172,7 @@ def cluster_profile(rfm_labeled: DataFrame, label: str = "cluster", digits: int
         F.count(F.lit(1)).alias("customers"),
         F.avg("recency").alias("avg_recency"),
         F.avg("frequency").alias("avg_frequency"),
-        F.avg("monetary").alias("avg_monetary"),
+        money_mean("monetary").alias("avg_monetary"),
     )
     total = F.sum("customers").over(Window.partitionBy())
 
@@ -265,7 +265,7 @@ def assign_segments(labeled: DataFrame, names: DataFrame, label: str = "cluster"
 def segment_radar(rfm_segmented: DataFrame, group: str = "segment") -> DataFrame:
     """Segment means of R, F, M min-max scaled across segments; recency flipped."""
     means = rfm_segmented.groupBy(group).agg(
-        F.avg("recency").alias("r"), F.avg("frequency").alias("f"), F.avg("monetary").alias("m")
+        F.avg("recency").alias("r"), F.avg("frequency").alias("f"), money_mean("monetary").alias("m")
     )
     allw = Window.partitionBy()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import customers as cust
 from basketlens.operators import histograms, profiling
-from basketlens.plans.transactions import CLEAN_LINES_SQL, load_clean
+from basketlens.plans.transactions import CLEAN_LINES_SQL, load_clean, money_mean_sql, money_sum_sql
 from basketlens.sources import new_output_dir, write_table
 
 
@@ -100,14 +100,14 @@ def clipped_customer_histograms(spark: SparkSession, data_dir: str) -> DataFrame
 
 CUSTOMERS_SQL = (
     CLEAN_LINES_SQL
-    + """,
+    + f""",
 maxts AS (SELECT max(invoice_ts) AS max_ts FROM clean),
 agg AS (
-  SELECT customer_id, count(DISTINCT invoice) AS num_transactions, sum(line_total) AS total_spend,
-         avg(line_total) AS avg_order_value, stddev_samp(line_total) AS std_order_value,
+  SELECT customer_id, count(DISTINCT invoice) AS num_transactions, {money_sum_sql('line_total')} AS total_spend,
+         {money_mean_sql('line_total')} AS avg_order_value, stddev_samp(line_total) AS std_order_value,
          sum(quantity) AS total_items, min(invoice_ts) AS first_purchase, max(invoice_ts) AS last_purchase,
-         sum(CASE WHEN invoice_ts >= (SELECT max_ts FROM maxts) - INTERVAL 180 DAY THEN line_total ELSE 0 END) AS ltv_nb,
-         sum(CASE WHEN invoice_ts >= (SELECT max_ts FROM maxts) - INTERVAL 179 DAY THEN line_total ELSE 0 END) AS ltv_app
+         {money_sum_sql("CASE WHEN invoice_ts >= (SELECT max_ts FROM maxts) - INTERVAL 180 DAY THEN line_total ELSE 0 END")} AS ltv_nb,
+         {money_sum_sql("CASE WHEN invoice_ts >= (SELECT max_ts FROM maxts) - INTERVAL 179 DAY THEN line_total ELSE 0 END")} AS ltv_app
   FROM clean GROUP BY customer_id
 ),
 customers AS (
@@ -171,10 +171,10 @@ FROM gaps"""
 
 CHURN_LABEL_SUMMARY_SQL = (
     CUSTOMERS_SQL
-    + """
+    + f"""
 SELECT count(*) AS customers, count(*) FILTER (WHERE is_churned) AS churned,
        count(*) FILTER (WHERE is_churned) / count(*) AS churn_rate,
-       avg(future_ltv) AS mean_future_ltv, count(*) FILTER (WHERE future_ltv > 0) AS ltv_positive
+       {money_mean_sql('future_ltv')} AS mean_future_ltv, count(*) FILTER (WHERE future_ltv > 0) AS ltv_positive
 FROM features"""
 )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import cohorts, revenue
-from basketlens.plans.transactions import CLEAN_LINES_SQL, load_clean
+from basketlens.plans.transactions import CLEAN_LINES_SQL, load_clean, money_sum_sql
 from basketlens.sources import new_output_dir, write_table
 
 
@@ -55,35 +55,35 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_REVENUE_SQL = (
     CLEAN_LINES_SQL
-    + """
-SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, sum(line_total) AS revenue
+    + f"""
+SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, {money_sum_sql('line_total')} AS revenue
 FROM clean WHERE invoice_ts IS NOT NULL GROUP BY 1"""
 )
 
 REVENUE_SUMMARY_SQL = (
     CLEAN_LINES_SQL
-    + """,
-m AS (SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, sum(line_total) AS revenue
+    + f""",
+m AS (SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, {money_sum_sql('line_total')} AS revenue
       FROM clean WHERE invoice_ts IS NOT NULL GROUP BY 1)
-SELECT sum(revenue) AS total_revenue, count(*) AS months, sum(revenue) / count(*) AS mean_monthly_revenue,
+SELECT {money_sum_sql('revenue')} AS total_revenue, count(*) AS months, {money_sum_sql('revenue')} / count(*) AS mean_monthly_revenue,
        (SELECT month FROM m ORDER BY revenue DESC, month LIMIT 1) AS peak_month, max(revenue) AS peak_revenue
 FROM m"""
 )
 
 TOP_PRODUCTS_SQL = (
     CLEAN_LINES_SQL
-    + """
+    + f"""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, description) AS INTEGER) AS rank, description, revenue, units
-FROM (SELECT description, sum(line_total) AS revenue, sum(quantity) AS units
+FROM (SELECT description, {money_sum_sql('line_total')} AS revenue, sum(quantity) AS units
       FROM clean WHERE description IS NOT NULL GROUP BY description)
 ORDER BY revenue DESC, description LIMIT 10"""
 )
 
 TOP_COUNTRIES_SQL = (
     CLEAN_LINES_SQL
-    + """
+    + f"""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, country) AS INTEGER) AS rank, country, revenue, customers
-FROM (SELECT country, sum(line_total) AS revenue, count(DISTINCT customer_id) AS customers
+FROM (SELECT country, {money_sum_sql('line_total')} AS revenue, count(DISTINCT customer_id) AS customers
       FROM clean GROUP BY country)
 ORDER BY revenue DESC, country LIMIT 10"""
 )

@@ -259,6 +259,16 @@ def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 _NUMERAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 
+def money_sum_sql(x: str) -> str:
+    """DuckDB form of :func:`basketlens.functions.money_sum`."""
+    return f"(sum(CAST(round_even(({x}) * 10000, 0) AS BIGINT)) / 10000.0)"
+
+
+def money_mean_sql(x: str) -> str:
+    """DuckDB form of :func:`basketlens.functions.money_mean`."""
+    return f"({money_sum_sql(x)} / count({x}))"
+
+
 def nan_to_null_sql(col: str) -> str:
     """DuckDB expression: NULL for NaN (checked on the value and its text, as some NaN bit patterns escape isnan)."""
     return f"CASE WHEN isnan({col}) OR lower(CAST({col} AS VARCHAR)) = 'nan' THEN NULL ELSE {col} END"
@@ -398,8 +408,8 @@ FROM long GROUP BY measure"""
 OVERVIEW_METRICS_SQL = (
     CLEAN_LINES_SQL
     + FENCES_SQL
-    + """
-SELECT count(*) AS line_count, count(DISTINCT customer_id) AS customers, sum(line_total) AS total_revenue,
+    + f"""
+SELECT count(*) AS line_count, count(DISTINCT customer_id) AS customers, {money_sum_sql('line_total')} AS total_revenue,
        min(invoice_ts) AS first_ts, max(invoice_ts) AS last_ts,
        100.0 * count(*) FILTER (WHERE is_outlier) / count(*) AS outlier_pct,
        100.0 - 100.0 * count(*) FILTER (WHERE is_outlier) / count(*) AS quality_score

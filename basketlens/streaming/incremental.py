@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions import month_start
+from basketlens.functions import money_sum, month_start
 from basketlens.operators import cleaning
 from basketlens.plans.customers import CUSTOMER_TABLE_SQL
-from basketlens.plans.transactions import CLEAN_LINES_SQL, load_transactions, nan_to_null_sql
+from basketlens.plans.transactions import CLEAN_LINES_SQL, load_transactions, money_sum_sql, nan_to_null_sql
 from basketlens.schema import RAW_TEXT_SCHEMA
 from basketlens.sources import new_output_dir, to_transactions
 from basketlens.streaming.state import CustomerState
@@ -85,7 +85,7 @@ def run_monthly_revenue_stream(spark: SparkSession, source_dir: str, output_dir:
     replayed batch leaves the same table.
     """
     lines = clean_stream(read_delivery_stream(spark, source_dir, pattern)).where(F.col("invoice_ts").isNotNull())
-    monthly = lines.groupBy(month_start(F.col("invoice_ts")).alias("month")).agg(F.sum("line_total").alias("revenue"))
+    monthly = lines.groupBy(month_start(F.col("invoice_ts")).alias("month")).agg(money_sum("line_total").alias("revenue"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_dir)
@@ -164,8 +164,8 @@ FROM clean"""
 
 STREAM_CUSTOMER_ACTIVITY_SQL = (
     CLEAN_LINES_SQL
-    + """
-SELECT customer_id, count(*) AS lines, count(DISTINCT invoice) AS num_transactions, sum(line_total) AS total_spend,
+    + f"""
+SELECT customer_id, count(*) AS lines, count(DISTINCT invoice) AS num_transactions, {money_sum_sql('line_total')} AS total_spend,
        sum(quantity) AS total_items, min(invoice_ts) AS first_purchase, max(invoice_ts) AS last_purchase
 FROM clean GROUP BY customer_id"""
 )

@@ -5,7 +5,8 @@ State lives in a folder of Parquet tables:
 - ``customers/v=<k>``: per-customer partial aggregates after the k-th
   applied delivery: lines, line-total mean and sum of squared deviations
   (merged with Chan's formula, so the standard deviation stays exact and
-  stable), spend, items, first and last purchase, distinct invoices.
+  stable), spend in whole ten-thousandths (so merged totals equal the
+  batch totals exactly), items, first and last purchase, distinct invoices.
 - ``pairs/v=<k>``: the (customer, invoice) pairs first seen in delivery k,
   so a re-delivered invoice is not counted twice.
 - ``ledger/v=<k>``: the id of delivery k, written last. A delivery whose id
@@ -24,14 +25,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions import completed_days
+from basketlens.functions import completed_days, money_units
+from basketlens.functions.numbers import MONEY_SCALE
 
 _STATE_SCHEMA = (
-    "customer_id bigint, lines bigint, mean_line double, m2_line double, total_spend double, "
+    "customer_id bigint, lines bigint, mean_line double, m2_line double, spend_units bigint, "
     "total_items double, first_purchase timestamp_ntz, last_purchase timestamp_ntz, num_transactions bigint"
 )
 
 
+def _spend():
+    """Total spend from its exact integer form (as the batch jobs sum it)."""
+    return F.col("spend_units") / F.lit(float(MONEY_SCALE))
+
+
 class CustomerState:
     """Versioned per-customer aggregates under ``root``."""
 
@@ -93,7 +100,7 @@ class CustomerState:
             F.count(F.lit(1)).alias("b_lines"),
             F.avg("line_total").alias("b_mean"),
             (F.var_pop("line_total") * F.count(F.lit(1))).alias("b_m2"),
-            F.sum("line_total").alias("b_spend"),
+            F.sum(money_units(F.col("line_total"))).alias("b_units"),
             F.sum("quantity").alias("b_items"),
             F.min("invoice_ts").alias("b_first"),
             F.max("invoice_ts").alias("b_last"),
@@ -116,7 +123,7 @@ class CustomerState:
                 + F.coalesce(F.col("b_m2"), F.lit(0.0))
                 + F.when(n > 0, delta * delta * na * nb / n).otherwise(F.lit(0.0))
             ).alias("m2_line"),
-            (F.coalesce(F.col("total_spend"), F.lit(0.0)) + F.coalesce(F.col("b_spend"), F.lit(0.0))).alias("total_spend"),
+            (F.coalesce(F.col("spend_units"), F.lit(0)) + F.coalesce(F.col("b_units"), F.lit(0))).cast("long").alias("spend_units"),
             (F.coalesce(F.col("total_items"), F.lit(0.0)) + F.coalesce(F.col("b_items"), F.lit(0.0))).alias("total_items"),
             F.least(F.col("first_purchase"), F.col("b_first")).alias("first_purchase"),
             F.greatest(F.col("last_purchase"), F.col("b_last")).alias("last_purchase"),
@@ -131,7 +138,13 @@ class CustomerState:
     def activity(self) -> DataFrame:
         """Running totals per customer: lines, invoices, spend, items, first and last purchase."""
         return self.customers().select(
-            "customer_id", "lines", "num_transactions", "total_spend", "total_items", "first_purchase", "last_purchase"
+            "customer_id",
+            "lines",
+            "num_transactions",
+            _spend().alias("total_spend"),
+            "total_items",
+            "first_purchase",
+            "last_purchase",
         )
 
     def customer_table(self) -> DataFrame:
@@ -146,8 +159,8 @@ class CustomerState:
         return state.crossJoin(F.broadcast(max_ts)).select(
             "customer_id",
             "num_transactions",
-            "total_spend",
-            F.col("mean_line").alias("avg_order_value"),
+            _spend().alias("total_spend"),
+            (_spend() / F.col("lines")).alias("avg_order_value"),
             F.when(F.col("lines") > 1, F.sqrt(F.greatest(F.col("m2_line"), F.lit(0.0)) / (F.col("lines") - 1))).alias(
                 "std_order_value"
             ),

@@ -91,3 +91,14 @@ def test_uniform_hash_is_independent_of_partitioning(spark):
     b = {r["id"]: r["u"] for r in base.repartition(7).collect()}
     assert a == b
     assert all(0.0 <= v < 1.0 for v in a.values())
+
+
+def test_money_sums_are_exact_and_order_free(spark):
+    from basketlens.functions import money_mean, money_sum
+
+    values = [0.1, 0.2, 0.3, 15.44, 2.88 * 48, 1.33 * 3] * 500
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    a = df.repartition(1).agg(money_sum("x").alias("s"), money_mean("x").alias("m")).first()
+    b = df.repartition(13).agg(money_sum("x").alias("s"), money_mean("x").alias("m")).first()
+    assert a["s"] == b["s"] and a["m"] == b["m"]
+    assert a["s"] == round(sum(round(v * 10000) for v in values) / 10000.0, 6)
