@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.llm.quality_classifier import classify_quality
 from basketlens.llm.quality_rules import judge_documents
+from basketlens.llm.sharding import shard_by_bytes
 from basketlens.llm.statistics import COUNTS
 from basketlens.llm.tables import corpus_table, remainder
+from basketlens.llm.token_files import token_digests, write_token_files
+from basketlens.sources.workspace import new_output_dir
+
+SHARDS = 24
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +31,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts that the fixed rules look at."""
     judged = judge_documents(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels"))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "quality_score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the corpus into 24 contiguous shards of nearly equal bytes, for as many training readers."""
+    placed = shard_by_bytes(corpus_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the corpus, write it as packed token files, and describe each document as read back from them."""
+    out = new_output_dir(spark, "token_files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(corpus_table(spark, data_dir, "documents"), tokenizer, out)
+    return token_digests(spark, out)
