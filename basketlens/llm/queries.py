@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.quality_classifier import classify_quality
 from basketlens.llm.quality_rules import judge_documents
 from basketlens.llm.sharding import shard_by_bytes
+from basketlens.llm.simhash import near_duplicate_groups
 from basketlens.llm.statistics import COUNTS
 from basketlens.llm.tables import corpus_table, remainder
 from basketlens.llm.token_files import token_digests, write_token_files
@@ -53,3 +54,8 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(corpus_table(spark, data_dir, "documents"), tokenizer, out)
     return token_digests(spark, out)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents say nearly the same: groups of fingerprints at most three bits apart."""
+    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
