@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.decontamination import FOUND, find_leaks
 from basketlens.llm.quality_classifier import classify_quality
 from basketlens.llm.quality_rules import judge_documents
 from basketlens.llm.sharding import shard_by_bytes
@@ -59,3 +60,17 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents say nearly the same: groups of fingerprints at most three bits apart."""
     return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, how many of their words, and of which items."""
+    found = find_leaks(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    items = F.col(f"{FOUND}.items")
+    return found.select(
+        "doc_id",
+        f"{FOUND}.n_words",
+        f"{FOUND}.n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col(f"{FOUND}.n_hit") > 0).alias("contaminated"),
+    )
