@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.decontamination import FOUND, find_leaks
 from basketlens.llm.quality_classifier import classify_quality
 from basketlens.llm.quality_rules import judge_documents
+from basketlens.llm.repeats import remove_repeats
 from basketlens.llm.sharding import shard_by_bytes
 from basketlens.llm.simhash import near_duplicate_groups
 from basketlens.llm.statistics import COUNTS
@@ -74,3 +75,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         (F.col(f"{FOUND}.n_hit") > 0).alias("contaminated"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document already stands in an earlier one, and what is left without it."""
+    return remove_repeats(corpus_table(spark, data_dir, "documents"), keep_columns=False)
