@@ -191,7 +191,7 @@ def _search(docs: DataFrame, phrases: Phrases, keep_columns: bool) -> DataFrame:
             if again:
                 old = batch.column(FOUND).to_pylist()
                 found = [_merged(a, b, block, i) for i, (a, b) in enumerate(zip(old, found, strict=True))]
-            columns = [batch.column(batch.schema.names.index(c)) for c in names]
+            columns = [batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, kind)], [*names, FOUND])
 
     return docs.mapInArrow(search, T.StructType([*fields, found_type]))

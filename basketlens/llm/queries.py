@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.decontamination import FOUND, find_leaks
+from basketlens.llm.language import identify_languages, train_language_field
+from basketlens.llm.page_text import extract_page_text, fit_page_model
+from basketlens.llm.piece_sampling import sample_pieces
 from basketlens.llm.quality_classifier import classify_quality
 from basketlens.llm.quality_rules import judge_documents
-from basketlens.llm.repeats import remove_repeats
+from basketlens.llm.repeats import measure_repeats
 from basketlens.llm.sharding import shard_by_bytes
 from basketlens.llm.simhash import near_duplicate_groups
 from basketlens.llm.statistics import COUNTS
@@ -79,4 +82,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document already stands in an earlier one, and what is left without it."""
-    return remove_repeats(corpus_table(spark, data_dir, "documents"), keep_columns=False)
+    return measure_repeats(corpus_table(spark, data_dir, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different sampled segmentations of each document, for training that does not depend on one way to split words."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sample_pieces(corpus_table(spark, data_dir, "documents"), model)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; a third of the documents is held out to judge the predictions by."""
+    docs = corpus_table(spark, data_dir, "documents")
+    field = train_language_field(docs.where(remainder("doc_id", 3) != 1))
+    found = identify_languages(docs, field)
+    return found.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each crawled page, without what surrounds it."""
+    return extract_page_text(corpus_table(spark, data_dir, "pages"), fit_page_model())

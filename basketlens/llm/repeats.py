@@ -197,49 +197,67 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     return marked.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks"))
 
 
-def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES, keep_columns: bool = True) -> DataFrame:
-    """``docs`` without the bytes of passages that an earlier document holds.
-
-    Adds ``n_bytes`` (before), ``n_removed``, ``n_spans`` (removed runs) and
-    ``kept_sha256``. With ``keep_columns`` all columns stay and ``text`` is
-    what is left, a character cut in half being dropped; otherwise only
-    ``doc_id`` and the four figures are returned. ``docs`` needs an integer
-    ``doc_id`` without nulls and ``text``. Null texts are empty and, like all
-    texts shorter than ``length`` bytes, lose nothing. Rows that share an id
-    do not count as earlier than each other.
-    """
-    slim = docs.select(F.col("doc_id").cast("long"), "text")
-    found = repeated_windows(slim, length).withColumnRenamed("doc_id", "_doc")
-    source = docs if keep_columns else slim
+_FIGURES = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+
+
+def _apply(docs: DataFrame, length: int, with_text: bool) -> DataFrame:
+    """All columns of ``docs`` with the text that is left, or ``doc_id`` and ``_FIGURES``."""
+    known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    found = repeated_windows(known, length).select(
+        F.col("doc_id").alias("_doc"), F.col("starts").alias("_starts"), F.col("masks").alias("_masks")
+    )
+    source = docs if with_text else docs.select("doc_id", "text")
     both = source.join(found, source["doc_id"] == found["_doc"], "left").drop("_doc")
-    kept = [source.schema[c] for c in (source.columns if keep_columns else ["doc_id"])]
-    figures = T._parse_datatype_string("n_bytes long, n_removed long, n_spans long, kept_sha256 string").fields
+    kept = [source.schema[c] for c in (source.columns if with_text else ["doc_id"])]
+    schema = kept if with_text else [*kept, *T._parse_datatype_string(_FIGURES).fields]
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in texts.text_blocks(batches):
-            removed, rows, lefts = np.zeros(len(block.data) + 1, np.int64), [], []
-            lists, masks = batch.column("starts"), batch.column("masks")
-            owner = np.repeat(np.arange(len(block)), np.asarray(pc.list_value_length(lists).fill_null(0)))
+            removed = np.zeros(len(block.data) + 1, np.int64)
+            lists, masks = batch.column("_starts"), batch.column("_masks")
+            owner = np.repeat(np.arange(len(block)), np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))
             starts, masks = np.asarray(lists.flatten(), np.int64) + block.bounds[owner], np.asarray(masks.flatten(), np.int64)
             for bit in range(length):
                 begin = starts[(masks >> bit) & 1 == 1] + bit
                 np.add.at(removed, begin, 1)
                 np.add.at(removed, begin + length, -1)
             gone = np.cumsum(removed[:-1]) > 0
-            for a, b in zip(block.bounds[:-1], block.bounds[1:], strict=True):
-                part = gone[a:b]
-                left = block.data[a:b][~part].tobytes()
-                spans = int(part[:1].sum() + (part[1:] & ~part[:-1]).sum())
-                rows.append((int(b - a), int(part.sum()), spans, hashlib.sha256(left).hexdigest()))
-                lefts.append(left)
-            columns = []
-            for field in kept:
-                column = batch.column(batch.schema.names.index(field.name))
-                if keep_columns and field.name == "text":
-                    cut = [x.decode(errors="ignore") if r[1] else None for x, r in zip(lefts, rows, strict=True)]
-                    column = pc.coalesce(pa.array(cut, column.type), column)
-                columns.append(column)
-            columns += [pa.array(x) for x in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, [f.name for f in [*kept, *figures]])
-
-    return both.mapInArrow(drop, T.StructType([*kept, *figures]))
+            parts = [gone[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:], strict=True)]
+            left = [
+                block.data[a:b][~part].tobytes()
+                for a, b, part in zip(block.bounds[:-1], block.bounds[1:], parts, strict=True)
+            ]
+            columns = [batch.column(f.name) for f in kept]
+            if with_text:
+                at = [f.name for f in kept].index("text")
+                cut = [x.decode(errors="ignore") if part.any() else None for x, part in zip(left, parts, strict=True)]
+                columns[at] = pc.coalesce(pa.array(cut, columns[at].type), columns[at])
+            else:
+                columns += [
+                    pa.array(np.diff(block.bounds)),
+                    pa.array([int(part.sum()) for part in parts], pa.int64()),
+                    pa.array([int(part[:1].sum() + (part[1:] & ~part[:-1]).sum()) for part in parts], pa.int64()),
+                    pa.array([hashlib.sha256(x).hexdigest() for x in left]),
+                ]
+            yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema])
+
+    return both.mapInArrow(drop, T.StructType(schema))
+
+
+def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
+    """``docs`` with the passages that an earlier document holds cut out of ``text``; all columns and rows stay.
+
+    Where a cut goes through a character, its other half goes too. ``docs``
+    needs an integer ``doc_id`` and ``text``. Null texts stay null; texts
+    shorter than ``length`` bytes and rows without an id lose nothing. Rows
+    that share an id do not count as earlier than each other.
+    """
+    return _apply(docs, length, with_text=True)
+
+
+def measure_repeats(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
+    """What :func:`remove_repeats` cuts: ``n_bytes`` before, ``n_removed``, ``n_spans`` (runs) and ``kept_sha256`` per ``doc_id``.
+
+    A null text counts as empty.
+    """
+    return _apply(docs, length, with_text=False)

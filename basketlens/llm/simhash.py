@@ -207,16 +207,18 @@ def find_links(prints: DataFrame, radius: int = MAX_BITS, group_points: int = GR
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` reachable over links.
 
-    ``docs`` needs a non-null ``doc_id`` and ``text``; other columns are not
-    read. Null, empty and wordless texts share fingerprint 0 and so one
+    ``docs`` needs ``doc_id`` and ``text``; other columns are not read. Rows
+    without an id belong to no group and have a null ``component_id``. Null, empty and wordless texts share fingerprint 0 and so one
     group. Repeated rows fall in one group and keep one output row each.
     """
     prints = written(fingerprints(docs, shingle), "fingerprints")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
+    distinct = written(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
     groups = connected_components(find_links(distinct, radius))
     named = distinct.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return prints.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    return prints.join(named, "fingerprint", "left").select(
+        "doc_id",
+        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
     )
