@@ -11,7 +11,9 @@ document with a smaller id. The work is split by anchors (see
 3. each document gets the windows back that an earlier one holds, and
    drops the bytes they cover.
 
-An anchor that very many documents share leaves each block of texts once.
+An anchor that very many documents share leaves each block of texts once. Of
+documents with one and the same text only the first takes part; the others
+consist of repeats. Texts are compressed while they are shuffled.
 """
 
 from __future__ import annotations
@@ -22,18 +24,46 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.llm import texts
-from basketlens.llm.anchors import window_runs
+from basketlens.llm.anchors import GRAM, window_runs
 from basketlens.llm.positional_bwt import first_owners
 from basketlens.llm.tables import written
 
 WINDOW_BYTES = 50
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` compressed, for a shuffle."""
+    fields = [T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in docs.schema]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            at = batch.schema.names.index("text")
+            packed = [x if x is None else squeeze(x.encode()) for x in batch.column(at).to_pylist()]
+            columns = [*batch.columns[:at], pa.array(packed, pa.binary()), *batch.columns[at + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return docs.mapInArrow(pack, T.StructType(fields))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, a few hundred rows at a time, with their texts as they were."""
+    expand = zstandard.ZstdDecompressor().decompress
+    for whole in batches:
+        for begin in range(0, whole.num_rows, 512):
+            batch = whole.slice(begin, 512)
+            at = batch.schema.names.index("text")
+            plain = [x if x is None else expand(x).decode() for x in batch.column(at).to_pylist()]
+            columns = [*batch.columns[:at], pa.array(plain, pa.string()), *batch.columns[at + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+
 def _lists(values: np.ndarray, edges: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values))
 
@@ -101,15 +131,13 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
     return met.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
 
 
-_PASSAGE = "doc_id long, start long, anchor long, lead int, context binary, code long"
-
-
-def _passages(docs: DataFrame, length: int) -> DataFrame:
-    """The text around each shared anchor: one row per run of windows, ``code`` naming equal surroundings."""
-    together = docs.join(shared_anchors(docs, length), "doc_id")
+def _passages(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+    """The text around each shared anchor: one row per run of windows; the anchor stands ``lead`` bytes into ``context``."""
+    firsts = _packed(docs).join(copies, "doc_id", "left_anti")
+    together = firsts.join(shared_anchors(docs, length), "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in texts.text_blocks(batches):
+        for batch, block in texts.text_blocks(_unpacked(batches)):
             runs = window_runs(block, length)
             lists = batch.column("keys")
             owner = np.repeat(np.arange(len(block)), np.asarray(pc.list_value_length(lists)))
@@ -119,64 +147,99 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
             place = np.minimum(np.searchsorted(wanted, marked), len(wanted) - 1)
             runs = runs.take(wanted[place] == marked)
             ends = runs.starts + runs.sizes + length - 1
-            codes = texts.span_keys(texts.running_hash(block.data), runs.starts, ends) + runs.leads.astype(np.uint64)
             blob = block.data.tobytes()
             context = [blob[a:b] for a, b in zip(runs.starts.tolist(), ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.asarray(batch.column("doc_id"))[runs.text]),
                     pa.array(runs.starts - block.bounds[runs.text]),
-                    pa.array(runs.keys.view(np.int64)),
                     pa.array(runs.leads, pa.int32()),
                     pa.array(context, pa.binary()),
-                    pa.array(codes.view(np.int64)),
                 ],
-                ["doc_id", "start", "anchor", "lead", "context", "code"],
+                ["doc_id", "start", "lead", "context"],
             )
 
-    return together.mapInArrow(cut, _PASSAGE)
+    return together.mapInArrow(cut, "doc_id long, start long, lead int, context binary")
+
+
+def _code() -> Column:
+    """Names a surrounding and where its anchor stands."""
+    return F.xxhash64("context", "lead")
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each ``code`` of a group of batches, with its smallest ``doc_id``."""
+    held: list[pa.RecordBatch] = []
+
+    def merged() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        code, owner = np.asarray(rows.column("code")), np.asarray(rows.column("doc_id"))
+        order = np.lexsort((owner, code))
+        first = np.concatenate([[True], code[order][1:] != code[order][:-1]])
+        return rows.take(pa.array(order[first])).combine_chunks().to_batches()[0]
+
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) > 400_000:
+            yield merged()
+            held = []
+    if sum(x.num_rows for x in held):
+        yield merged()
 
 
 def _first_documents(passages: DataFrame, length: int) -> DataFrame:
     """For each distinct surrounding (``code``) the first document of each of its windows."""
-    alone = passages.groupBy("anchor", "code").agg(
-        F.min("doc_id").alias("doc_id"), F.first("context").alias("context"), F.first("lead").alias("lead")
-    )
+    some = passages.select("doc_id", "lead", "context", _code().alias("code"))
+    alone = some.mapInArrow(_distinct, some.schema)
+    anchor = F.xxhash64(F.substring("context", F.col("lead") + 1, F.lit(GRAM)))
     most = length  # an anchor lies less than a window after the first window's start
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        merged = list(_distinct(batches))
+        while len(merged) > 1:
+            merged = list(_distinct(iter([pa.Table.from_batches(merged).combine_chunks().to_batches()[0]])))
+        if not merged:
             return
-        table = table.combine_chunks()
-        n = table.num_rows
-        context = table.column("context").combine_chunks().cast(pa.large_binary())
+        rows = merged[0]
+        n = rows.num_rows
+        context = rows.column("context").cast(pa.large_binary())
         bounds = np.frombuffer(context.buffers()[1], np.int64)[context.offset : context.offset + n + 1]
         data, sizes = np.frombuffer(context.buffers()[2], np.uint8), np.diff(bounds)
-        starts = most - np.asarray(table.column("lead")).astype(np.int64)
+        starts = most - np.asarray(rows.column("lead")).astype(np.int64)
         columns = np.zeros((int((starts + sizes).max()), n), np.uint8)
-        string = np.repeat(np.arange(n), sizes)
-        columns[np.arange(bounds[0], bounds[-1]) - bounds[string] + starts[string], string] = data[bounds[0] : bounds[-1]]
-        windows = sizes - length + 1
-        edges = np.concatenate([[0], np.cumsum(windows)])
+        for a in range(0, n, 10_000):
+            b = min(n, a + 10_000)
+            string = np.repeat(np.arange(a, b), sizes[a:b])
+            columns[np.arange(bounds[a], bounds[b]) - bounds[string] + starts[string], string] = data[bounds[a] : bounds[b]]
+        edges = np.concatenate([[0], np.cumsum(sizes - length + 1)])
         first = np.zeros(edges[-1], np.int64)
-        owners = np.asarray(table.column("doc_id"))
+        owners = np.asarray(rows.column("doc_id"))
         for begin, strings, owner in first_owners(columns, owners, length, starts, starts + sizes):
             first[edges[strings] + begin - starts[strings]] = owner
         for a in range(0, n, 10_000):
             b = min(n, a + 10_000)
-            yield pa.RecordBatch.from_arrays(
-                [table.column("code").combine_chunks()[a:b], _lists(first[edges[a] : edges[b]], edges[a : b + 1] - edges[a])],
-                ["code", "first"],
-            )
+            lists = _lists(first[edges[a] : edges[b]], edges[a : b + 1] - edges[a])
+            yield pa.RecordBatch.from_arrays([rows.column("code")[a:b], lists], ["code", "first"])
+
+    dealt = alone.withColumn("anchor", anchor).repartition("anchor").drop("anchor")
+    return dealt.mapInArrow(transform, "code long, first array<long>")
+
 
-    return alone.repartition("anchor").mapInArrow(transform, "code long, first array<long>")
+def text_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of every document whose whole text an earlier document has."""
+    named = docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("name"))
+    first = named.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    several = first.where("first < last").select("name", "first")
+    return named.join(several, "name").where("doc_id > first").select("doc_id").distinct()
 
 
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``starts`` and ``masks``: bit j of a mask is set if an earlier document has the window at start + j."""
-    passages = written(_passages(docs, length), "shared_passages")
-    places = passages.select("doc_id", "start", "code")
+def repeated_windows(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``starts`` and ``masks``: bit j of a mask is set if an earlier document has the window at start + j.
+
+    Documents in ``copies`` are left out.
+    """
+    passages = written(_passages(docs, copies, length), "shared_passages")
+    places = passages.select("doc_id", "start", _code().alias("code"))
     found = places.join(_first_documents(passages, length), "code").select("doc_id", "start", "first")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,16 +266,20 @@ _FIGURES = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 def _apply(docs: DataFrame, length: int, with_text: bool) -> DataFrame:
     """All columns of ``docs`` with the text that is left, or ``doc_id`` and ``_FIGURES``."""
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    found = repeated_windows(known, length).select(
-        F.col("doc_id").alias("_doc"), F.col("starts").alias("_starts"), F.col("masks").alias("_masks")
+    copies = written(text_copies(known), "text_copies")
+    found = repeated_windows(known, copies, length).select(
+        F.col("doc_id").alias("_doc"), F.col("starts").alias("_starts"), F.col("masks").alias("_masks"), F.lit(False).alias("_copy")
     )
+    nothing = F.lit(None).cast("array<long>")
+    found = found.union(copies.select("doc_id", nothing, nothing, F.lit(True)))
     source = docs if with_text else docs.select("doc_id", "text")
-    both = source.join(found, source["doc_id"] == found["_doc"], "left").drop("_doc")
+    packed = _packed(source)
+    both = packed.join(found, packed["doc_id"] == found["_doc"], "left").drop("_doc")
     kept = [source.schema[c] for c in (source.columns if with_text else ["doc_id"])]
     schema = kept if with_text else [*kept, *T._parse_datatype_string(_FIGURES).fields]
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in texts.text_blocks(batches):
+        for batch, block in texts.text_blocks(_unpacked(batches)):
             removed = np.zeros(len(block.data) + 1, np.int64)
             lists, masks = batch.column("_starts"), batch.column("_masks")
             owner = np.repeat(np.arange(len(block)), np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))
@@ -221,7 +288,8 @@ def _apply(docs: DataFrame, length: int, with_text: bool) -> DataFrame:
                 begin = starts[(masks >> bit) & 1 == 1] + bit
                 np.add.at(removed, begin, 1)
                 np.add.at(removed, begin + length, -1)
-            gone = np.cumsum(removed[:-1]) > 0
+            whole = np.asarray(pc.fill_null(batch.column("_copy"), False)) & (np.diff(block.bounds) >= length)
+            gone = (np.cumsum(removed[:-1]) > 0) | np.repeat(whole, np.diff(block.bounds))
             parts = [gone[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:], strict=True)]
             left = [
                 block.data[a:b][~part].tobytes()
