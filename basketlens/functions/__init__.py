@@ -7,7 +7,6 @@ functions, so it stays inside whole-stage code generation.
 from basketlens.functions.numbers import (
     money_mean,
     money_sum,
-    money_units,
     nan_to_null,
     read_number,
     round_half_even,
@@ -28,7 +27,6 @@ __all__ = [
     "erfc",
     "money_mean",
     "money_sum",
-    "money_units",
     "month_start",
     "nan_to_null",
     "parse_invoice_ts",

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INVOICE_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# yyyy-MM-dd HH:mm:ss
+INVOICE_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def parse_invoice_ts(col: Column, fmt: str = INVOICE_TS_FORMAT) -> Column:
-    """Parse invoice text to ``timestamp_ntz``.
+def parse_invoice_ts(col: Column) -> Column:
+    """Parse invoice text to ``timestamp_ntz``, whatever the session's time zone.
 
-    NULL stays NULL; text that does not match ``fmt`` raises, whatever the
+    NULL stays NULL; text of another form raises, whatever the
     session's ANSI setting, because a silently dropped date would move lines
     out of their month and customers out of their cohort.
     """
     text = col.cast("string")
-    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    parsed = F.when(text.rlike(INVOICE_TS_PATTERN), text.try_cast("timestamp_ntz"))
     return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
         F.coalesce(
             parsed,

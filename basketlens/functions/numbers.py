@@ -32,42 +32,27 @@ def truncate_to_long(col: Column) -> Column:
     return F.when(col.isNotNull(), col.cast("long"))
 
 
-# Digits kept beyond the rounding unit before rounding: differences below
-# this come from summation order, not from the data.
-NOISE_DIGITS = 4
-
-
 def round_half_even(col: Column, digits: int) -> Column:
     """Round a double to ``digits`` decimals NumPy-style: scale, round half to even.
 
     ``round`` and ``bround`` round the decimal text of the double, so
     0.125 becomes 0.13 and 1.015 becomes 1.02; NumPy's rounding, which the
     reports follow, scales the double and rounds to the nearest even
-    integer (0.12 and 1.01). A sum of money can land a hair above or below
-    an exact tie depending on the order its terms were added in, which
-    differs between runs and partitionings; the value is first rounded to
-    ``digits + 4`` decimals so that such noise cannot decide the result.
+    integer (0.12 and 1.01).
     """
     scale = float(10**digits)
-    snapped = F.round(col, digits + NOISE_DIGITS)
-    return F.rint(snapped * F.lit(scale)) / F.lit(scale)
-
-
-# Money is added up in whole ten-thousandths of a pound (prices have two
-# decimals, quantities at most two), as 64-bit integers: exact, independent
-# of the order tasks add their parts, and good to 9.2e14 pounds.
-MONEY_SCALE = 10_000
+    return F.rint(col * F.lit(scale)) / F.lit(scale)
 
 
-def money_units(col: Column) -> Column:
-    """An amount as a whole number of ten-thousandths (round half to even)."""
-    return F.rint(col * F.lit(float(MONEY_SCALE))).cast("long")
+# Amounts are added up as decimals: independent of the order in which tasks
+# add their parts, exact to twelve decimals, and good to 1e16 pounds a line.
+MONEY_TYPE = "decimal(28,12)"
 
 
 def money_sum(col: Column | str) -> Column:
     """Exact sum of amounts, as a double: the same on every run and partitioning."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(money_units(c)) / F.lit(float(MONEY_SCALE))
+    return F.sum(c.cast(MONEY_TYPE)).cast("double")
 
 
 def money_mean(col: Column | str) -> Column:

@@ -131,7 +131,8 @@ def _fit_trees(train: DataFrame, label: str, kind: str, params: TreeParams):
         maxDepth=params.depth,
         stepSize=params.learning_rate,
         subsamplingRate=params.row_fraction,
-        featureSubsetStrategy="all" if params.feature_fraction >= 1.0 else str(params.feature_fraction),
+        # A count, because a fraction is rounded up and 0.8 of three features would be all of them.
+        featureSubsetStrategy=str(max(1, int(params.feature_fraction * len(MODEL_FEATURES)))),
         maxBins=params.max_bins,
         seed=params.seed,
         cacheNodeIds=True,

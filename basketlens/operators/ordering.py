@@ -33,8 +33,11 @@ def default_buckets(df: DataFrame) -> int:
 def _key_expr(df: DataFrame, name: str, ascending: bool) -> Column:
     dtype = df.schema[name].dataType.typeName()
     col = F.col(name)
-    if dtype in ("timestamp", "timestamp_ntz"):
-        key = F.unix_micros(col.cast("timestamp")).cast("double")
+    if dtype == "timestamp_ntz":
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        key = F.timestamp_diff("MICROSECOND", epoch, col).cast("double")
+    elif dtype == "timestamp":
+        key = F.unix_micros(col).cast("double")
     elif dtype == "date":
         key = F.unix_date(col).cast("double")
     elif dtype == "boolean":
@@ -117,7 +120,7 @@ def with_running_totals(
     must be numeric, a date or a timestamp and is used for bucketing. Rows that tie
     on the whole order are ranked arbitrarily, so callers collapse ties first
     (for instance by counting distinct values). Sums restart in each group of
-    ``partition_by``, whose values must not be null; the offsets table that
+    ``partition_by``, where null is a group of its own; the offsets table that
     is broadcast has one row per (group, bucket), so ``partition_by`` must
     have few values (classes, folds, replicates), never a customer key. With ``sums={'n':
     F.lit(1)}``, ``n_before`` is the 0-based position.
@@ -143,14 +146,15 @@ def with_running_totals(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        *group,
+        *[F.col(c).alias(f"_g_{i}") for i, c in enumerate(group)],
         *[F.coalesce(F.sum(f"_t_{name}").over(prior), F.lit(0)).alias(f"_o_{name}") for name in sums],
     )
-    joined = within.join(F.broadcast(offsets), on=group, how="inner")
+    same = [F.col(c).eqNullSafe(F.col(f"_g_{i}")) for i, c in enumerate(group)]
+    joined = within.join(F.broadcast(offsets), on=same, how="inner")
     out = joined
     for name in sums:
         out = out.withColumn(f"{name}_before", F.col(f"_o_{name}") + F.col(f"_in_{name}"))
-    drop = [BUCKET_COL, SUB_COL] + [f"_{p}_{n}" for n in sums for p in ("w", "in", "o")]
+    drop = [BUCKET_COL, SUB_COL, *[f"_g_{i}" for i in range(len(group))]] + [f"_{p}_{n}" for n in sums for p in ("w", "in", "o")]
     return out.drop(*drop)
 
 

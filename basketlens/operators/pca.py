@@ -34,8 +34,10 @@ def pca_projection(df: DataFrame, key: str, columns: Sequence[str], n: int = 2)
 
     Scores are dot products with the loadings as literals, so the
     projection is plain column arithmetic. The input columns must already
-    be centred (standardized), as MLlib's ``PCAModel`` does not centre.
+    be centred (standardized), as MLlib's ``PCAModel`` does not centre. A
+    missing coordinate counts as the mean, 0.
     """
+    df = df.fillna(0.0, subset=list(columns))
     pc, share = fit_components(df, columns)
     out = [F.col(key)]
     for j in range(n):

@@ -39,29 +39,20 @@ def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
     ).select(*keep, "_m.measure", "_m.value")
 
 
-# Above this many distinct values in a group, quantiles use the bucketed
-# running sum instead of one aggregation buffer per group.
-MAX_BUFFERED_VALUES = 1_000_000
-
-
 def exact_quantiles_long(
     long_df: DataFrame,
     probs: Sequence[float],
     group_cols: Sequence[str] = ("measure",),
-    max_buffered_values: int = MAX_BUFFERED_VALUES,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``group_cols``.
 
     Input rows are (``*group_cols``, value); NULL values are ignored. Returns
     (``*group_cols``, p, quantile), one row per group and probability.
-    Distinct values are counted first. When no group has more than
-    ``max_buffered_values`` of them, a weighted ``percentile`` over the
-    value counts answers in one aggregate (its buffer holds one entry per
-    distinct value); otherwise order statistics are located with the
-    bucketed running sum, which spreads any number of values over tasks.
+    Distinct values are counted first; the order statistics are then located
+    with the bucketed running sum, which spreads any number of values over tasks.
     """
     group_cols = list(group_cols)
-    # One row per distinct value; read by the size check and by the answer.
+    # One row per distinct value; read several times below.
     counts = (
         long_df.where(F.col("value").isNotNull())
         .groupBy(*group_cols, "value")
@@ -69,11 +60,7 @@ def exact_quantiles_long(
         .persist()
     )
     try:
-        widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
-        if widest is None or widest <= max_buffered_values:
-            result = _buffered_quantiles(counts, probs, group_cols)
-        else:
-            result = _bucketed_quantiles(counts, probs, group_cols)
+        result = _bucketed_quantiles(counts, probs, group_cols)
         # One row per group and probability: small, so it is gathered and
         # the value counts are released.
         rows = result.collect()
@@ -84,18 +71,6 @@ def exact_quantiles_long(
     return long_df.sparkSession.createDataFrame(rows, schema)
 
 
-def _buffered_quantiles(counts: DataFrame, probs: Sequence[float], group_cols: list[str]) -> DataFrame:
-    """Weighted percentile over the value counts: one buffer entry per distinct value."""
-    qs = counts.groupBy(*group_cols).agg(
-        F.percentile(F.col("value"), [float(p) for p in probs], F.col("cnt")).alias("qs")
-    )
-    return qs.select(*group_cols, F.posexplode("qs").alias("i", "quantile")).select(
-        *group_cols,
-        F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("p"),
-        "quantile",
-    )
-
-
 def _bucketed_quantiles(counts: DataFrame, probs: Sequence[float], group_cols: list[str]) -> DataFrame:
     """Order statistics located by bucketed running counts, then interpolated."""
     ranked = with_running_totals(

@@ -39,13 +39,13 @@ def stratum_quotas(sizes: dict, fraction: float) -> dict:
 
 
 def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``is_test``: ceil(test_fraction * n) rows, class shares kept within one row."""
+    """Add ``is_test``: ceil(test_fraction * n) rows, class shares kept within one row; a null label is a class of its own."""
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = stratum_quotas(sizes, test_fraction)
     positioned = _hash_positions(df, key, seed, [label])
     quota = F.lit(0)
     for k, q in quotas.items():
-        quota = F.when(F.col(label) == F.lit(k), F.lit(q)).otherwise(quota)
+        quota = F.when(F.col(label).eqNullSafe(F.lit(k)), F.lit(q)).otherwise(quota)
     return positioned.withColumn("is_test", F.col("_pos") < quota).drop("_pos")
 
 

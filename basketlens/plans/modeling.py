@@ -8,18 +8,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import models, splits
-from basketlens.operators.evaluation import regression_metrics, roc_auc
+from basketlens.operators import bootstrap, models, splits
+from basketlens.operators.evaluation import classification_report, regression_metrics, roc_auc, roc_curve
 from basketlens.plans.customers import CUSTOMERS_SQL, features
 from basketlens.plans.presets import APP, NOTEBOOK, Preset
-from basketlens.plans.transactions import nan_to_null_sql, table_path
+from basketlens.plans.transactions import input_version, nan_to_null_sql, table_path
 from basketlens.sources import new_output_dir, read_table, write_table
 
 TEST_FRACTION = 0.2
 SEED = 42
 
 
-_FEATURES: dict[tuple, DataFrame] = {}
+_FEATURES: dict[tuple, tuple[tuple, DataFrame]] = {}
 
 
 def feature_table(spark: SparkSession, data_dir: str, preset: Preset = NOTEBOOK) -> DataFrame:
@@ -30,11 +30,13 @@ def feature_table(spark: SparkSession, data_dir: str, preset: Preset = NOTEBOOK)
     """
     # A DataFrame belongs to its session, so the session is part of the key.
     key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), preset.ltv_convention)
+    version = input_version(spark, data_dir)
     found = _FEATURES.get(key)
-    if found is None:
-        found = features(spark, data_dir, preset.ltv_convention).persist()
-        _FEATURES[key] = found
-    return found
+    if found is None or found[0] != version:
+        if found is not None:
+            found[1].unpersist()
+        found = _FEATURES[key] = (version, features(spark, data_dir, preset.ltv_convention).persist())
+    return found[1]
 
 
 def churn_split(feats: DataFrame) -> DataFrame:
@@ -80,19 +82,20 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Models fitted in this application, by (application, input, model, settings):
 # scoring, importances, segmentation and exports reuse one fit.
-_FITTED: dict[tuple, models.FittedModel] = {}
+_FITTED: dict[tuple, tuple[tuple, models.FittedModel]] = {}
 _FIT_LOCK = threading.Lock()
 
 
 def _cached_fit(spark: SparkSession, data_dir: str, kind: str, preset: Preset, fit) -> models.FittedModel:
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, preset)
+    version = input_version(spark, data_dir)
     with _FIT_LOCK:
         found = _FITTED.get(key)
-    if found is None:
-        found = fit()
+    if found is None or found[0] != version:
+        found = (version, fit())
         with _FIT_LOCK:
             _FITTED[key] = found
-    return found
+    return found[1]
 
 
 def fit_churn(feats: DataFrame, preset: Preset = NOTEBOOK) -> models.FittedModel:
@@ -181,6 +184,33 @@ def ltv_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("customer_id", F.col("future_ltv").alias("actual_ltv"), "predicted_ltv")
 
 
+def churn_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the fitted churn model on customers it has not seen; their ROC curve is written beside it."""
+    feats = feature_table(spark, data_dir)
+    test = churn_split(feats).where(F.col("is_test") & F.col("is_churned").isNotNull()).select("customer_id")
+    scored = churn_model(spark, data_dir).score(feats.join(test, "customer_id"), "churn_prob")
+    scored = spark.read.parquet(
+        write_table(scored.select("customer_id", "is_churned", "churn_prob"), new_output_dir(spark, "churn_holdout"))
+    )
+    write_table(roc_curve(scored, "is_churned", "churn_prob"), new_output_dir(spark, "churn_holdout_roc"))
+    report = classification_report(scored.withColumn("churn_pred", F.col("churn_prob") > 0.5), "is_churned", "churn_pred")
+    area = roc_auc(scored, "is_churned", "churn_prob").select("auc")
+    spread = bootstrap.bootstrap_auc(scored, "customer_id", "is_churned", "churn_prob").select(
+        F.col("mean_auc").alias("auc_mean"), F.col("ci_low").alias("auc_low"), F.col("ci_high").alias("auc_high")
+    )
+    return report.crossJoin(F.broadcast(area)).crossJoin(F.broadcast(spread))  # one row each
+
+
+def ltv_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R squared and mean absolute error of the fitted value model on customers it has not seen, with 95% intervals."""
+    rows = spark.read.parquet(write_table(ltv_holdout_predictions(spark, data_dir), new_output_dir(spark, "ltv_holdout")))
+    exact = regression_metrics(rows, "actual_ltv", "predicted_ltv")
+    both = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("estimate")) for m in ("r2", "mae")])
+    exact = exact.select(F.col("rows").alias("test_rows"), F.explode(both).alias("m")).select("test_rows", "m.*")
+    spread = bootstrap.bootstrap_regression(rows, "customer_id", "actual_ltv", "predicted_ltv")
+    return exact.join(spread, "metric", "left").select("metric", "test_rows", "estimate", "mean", "ci_low", "ci_high")
+
+
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """LTV estimate requests, resubmissions collapsed (copies share their request_id)."""
     return read_table(spark, table_path(data_dir, "ltv_requests")).dropDuplicates(["request_id"])

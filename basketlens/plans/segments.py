@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import customers as cust
-from basketlens.operators import kmeans, pca, reports
+from basketlens.operators import bootstrap, kmeans, pca, reports, stats
 from basketlens.operators import segmentation as seg
+from basketlens.operators.ordering import with_positions
 from basketlens.plans.customers import CUSTOMERS_SQL
 from basketlens.plans.modeling import churn_model, feature_table
 from basketlens.plans.presets import NOTEBOOK, Preset
-from basketlens.plans.transactions import load_clean
+from basketlens.plans.transactions import input_version, load_clean, table_path
 from basketlens.sources import (
     new_output_dir,
     read_csv_export,
+    read_table,
     write_csv_folder,
     write_single_csv,
     write_table,
@@ -66,7 +68,7 @@ SEGMENT_CUSTOMER_COLUMNS = [
     "monetary",
 ]
 
-_SEGMENTED: dict[tuple, str] = {}
+_SEGMENTED: dict[tuple, tuple[tuple, str]] = {}
 
 
 def segment_table_path(
@@ -80,9 +82,10 @@ def segment_table_path(
     customer columns the reports and exports need.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), k, n_init, preset)
-    path = _SEGMENTED.get(key)
-    if path is not None:
-        return path
+    version = input_version(spark, data_dir)
+    found = _SEGMENTED.get(key)
+    if found is not None and found[0] == version:
+        return found[1]
     feats = feature_table(spark, data_dir, preset)
     space = seg.standardize(
         feats.select(
@@ -100,7 +103,7 @@ def segment_table_path(
     scored = churn_model(spark, data_dir, preset).score(segmented, "churn_prob")
     path = write_table(scored, new_output_dir(spark, "segmented_customers"))
     space.unpersist()
-    _SEGMENTED[key] = path
+    _SEGMENTED[key] = (version, path)
     return path
 
 
@@ -110,7 +113,8 @@ def segmented_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: features, five K-means clusters, churn model, scores and segment names."""
+    """End to end: features, five K-means clusters, churn model, scores, names; the five-row report is written too."""
+    write_table(segment_profiles(spark, data_dir), new_output_dir(spark, "segment_report"))
     return segmented_customers(spark, data_dir).select(*SEGMENT_CUSTOMER_COLUMNS)
 
 
@@ -140,6 +144,53 @@ def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_by_quantile(scored, "customer_id", "is_churned", "churn_prob", 10)
 
 
+def churn_watchlist(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Every customer likelier than ``threshold`` to churn, most at risk first, with segment, spend and days inactive."""
+    scored = churn_model(spark, data_dir).score(feature_table(spark, data_dir), "churn_prob")
+    risky = with_positions(scored.where(F.col("churn_prob") > threshold), [("churn_prob", False), ("customer_id", True)])
+    named = segmented_customers(spark, data_dir).select("customer_id", "segment")
+    return risky.join(named, "customer_id", "left").select(
+        (F.col("position") + 1).alias("rank"),
+        "customer_id",
+        "churn_prob",
+        "segment",
+        "total_spend",
+        "days_since_last_purchase",
+    )
+
+
+def compare_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the fitted segments differ in spend: rank test and effect size per pair, each mean with its interval."""
+    spend = segmented_customers(spark, data_dir).select("customer_id", "segment", "monetary")
+    tests = stats.pairwise_mann_whitney(spend, "segment", "monetary")
+    effects = stats.pairwise_cohens_d(spend, "segment", "monetary")
+    known = [c for c in tests.columns if c not in ("segment_a", "segment_b")]
+    pairs = tests.join(effects.drop(*known), ["segment_a", "segment_b"])
+    ranges = bootstrap.bootstrap_mean_ci(spend, "customer_id", "segment", "monetary")
+    for side in ("a", "b"):
+        own = ranges.select(
+            F.col("segment").alias(f"segment_{side}"), F.col("ci_low").alias(f"low_{side}"), F.col("ci_high").alias(f"high_{side}")
+        )
+        pairs = pairs.join(own, f"segment_{side}")
+    return pairs.select(
+        "segment_a", "segment_b", "n_a", "n_b", "u", "p_value", "stars", "mean_a", "mean_b", "d", "effect",
+        "low_a", "high_a", "low_b", "high_b",
+    )
+
+
+def segment_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk, value flag, extra action and playbook steps of each fitted segment."""
+    report = segment_profiles(spark, data_dir)
+    advice = reports.segment_recommendations(report).select("segment", "extra_action", "risk_level", "high_value")
+    steps = read_table(spark, table_path(data_dir, "playbook_actions")).select(
+        "segment", F.col("position").cast("int").alias("position"), "action"
+    )
+    return report.join(advice, "segment").join(steps.distinct(), "segment", "left").select(
+        "segment", "position", "action", "extra_action", "risk_level", "high_value", "customers",
+        "revenue_share_pct", "customer_share_pct", "avg_churn_prob", "avg_spend", "avg_recency",
+    )
+
+
 EXPORT_SCHEMA = (
     "customer_id bigint, segment string, churn_prob double, future_ltv double, num_transactions bigint, "
     "total_spend double, days_since_last_purchase bigint, recency bigint, frequency bigint, monetary double"

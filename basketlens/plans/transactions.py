@@ -21,6 +21,7 @@ from basketlens.sources import (
     normalize_headers,
     read_table,
     require_columns,
+    table_version,
     to_transactions,
     write_table,
 )
@@ -74,14 +75,15 @@ CLEAN_COLUMNS = [
 ]
 
 
-# Clean tables written in this application, by input: later jobs read the
-# written table instead of parsing the text export again.
-_WRITTEN_CLEAN: dict[tuple[str, str, tuple[str, ...]], str] = {}
+# Clean tables written in this application, by input folder: later jobs read
+# the written table instead of parsing the text export again, until a file of
+# the export changes.
+_WRITTEN_CLEAN: dict[tuple[str, str], tuple[tuple, str]] = {}
 
 
-def _clean_key(spark: SparkSession, data_dir: str) -> tuple[str, str, tuple[str, ...]]:
-    files = tuple(sorted(read_table(spark, table_path(data_dir, "invoice_lines")).inputFiles()))
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), files)
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when the text export of ``data_dir`` does; results kept for reuse carry it."""
+    return table_version(spark, table_path(data_dir, "invoice_lines"))
 
 
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +109,13 @@ def write_clean_table(spark: SparkSession, data_dir: str, path: str) -> str:
 
 
 def clean_table_path(spark: SparkSession, data_dir: str) -> str:
-    """Path of the clean table for ``data_dir``, written once per application."""
-    key = _clean_key(spark, data_dir)
-    path = _WRITTEN_CLEAN.get(key)
-    if path is None:
+    """Path of the clean table for ``data_dir``, written once per application and version of the export."""
+    key, version = (spark.sparkContext.applicationId, data_dir.rstrip("/")), input_version(spark, data_dir)
+    found = _WRITTEN_CLEAN.get(key)
+    if found is None or found[0] != version:
         path = write_clean_table(spark, data_dir, new_output_dir(spark, "clean_transactions"))
-        _WRITTEN_CLEAN[key] = path
-    return path
+        found = _WRITTEN_CLEAN[key] = (version, path)
+    return found[1]
 
 
 def load_clean(spark: SparkSession, data_dir: str, with_outliers: bool = False) -> DataFrame:
@@ -261,7 +263,7 @@ _NUMERAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 def money_sum_sql(x: str) -> str:
     """DuckDB form of :func:`basketlens.functions.money_sum`."""
-    return f"(sum(CAST(round_even(({x}) * 10000, 0) AS BIGINT)) / 10000.0)"
+    return f"CAST(sum(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(28,12))) AS DOUBLE)"
 
 
 def money_mean_sql(x: str) -> str:

@@ -6,6 +6,8 @@ from basketlens.sources.readers import (
     read_table,
     read_transactions,
     require_columns,
+    table_files,
+    table_version,
     to_transactions,
 )
 from basketlens.sources.workspace import ensure_checkpoint_dir, new_output_dir, shared_dir
@@ -26,6 +28,8 @@ __all__ = [
     "read_transactions",
     "require_columns",
     "shared_dir",
+    "table_files",
+    "table_version",
     "to_transactions",
     "write_csv_folder",
     "write_single_csv",

@@ -102,3 +102,14 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     raw = normalize_headers(read_table(spark, path))
     require_columns(raw)
     return to_transactions(raw)
+
+
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and modification time of each file of a table; file contents are not read."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a file of the table is added, removed or replaced."""
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(table_files(spark, path).agg(F.count("*"), F.sum("length"), F.sum(each)).first())

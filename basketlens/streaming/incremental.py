@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from basketlens.functions import money_sum, month_start
 from basketlens.operators import cleaning
 from basketlens.plans.customers import CUSTOMER_TABLE_SQL
-from basketlens.plans.transactions import CLEAN_LINES_SQL, load_transactions, money_sum_sql, nan_to_null_sql
+from basketlens.plans.transactions import CLEAN_LINES_SQL, load_transactions, money_sum_sql, nan_to_null_sql, table_path
 from basketlens.schema import RAW_TEXT_SCHEMA
-from basketlens.sources import new_output_dir, to_transactions
+from basketlens.sources import new_output_dir, table_files, to_transactions
 from basketlens.streaming.state import CustomerState
 
 STREAM_COLUMNS = [
@@ -46,6 +46,15 @@ def read_delivery_stream(spark: SparkSession, source_dir: str, pattern: str = "i
     return reader.parquet(source_dir)
 
 
+def delivery_source(spark: SparkSession, data_dir: str, name: str = "invoice_lines") -> tuple[str, str]:
+    """Folder and file pattern to stream table ``name`` from, whether it is one file or a folder of parts."""
+    path = table_path(data_dir, name)
+    first = table_files(spark, path).first()
+    if first is not None and first["path"].endswith(f"/{name}.parquet"):
+        return data_dir, f"{name}*.parquet"
+    return path, "*.parquet"
+
+
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Row-wise cleaning of a stream (no outlier flags: their fences need the whole table)."""
     return cleaning.clean_lines(to_transactions(raw)).transform(cleaning.with_calendar_parts).select(*STREAM_COLUMNS)
@@ -72,7 +81,8 @@ def run_clean_stream(spark: SparkSession, source_dir: str, output_dir: str, chec
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivery stream of ``data_dir`` into an appended clean table and read it."""
     base = new_output_dir(spark, "stream_clean")
-    run_clean_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint")
+    source, pattern = delivery_source(spark, data_dir)
+    run_clean_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern)
     return spark.read.parquet(f"{base}/table")
 
 
@@ -102,7 +112,8 @@ def run_monthly_revenue_stream(spark: SparkSession, source_dir: str, output_dir:
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_output_dir(spark, "stream_monthly_revenue")
-    run_monthly_revenue_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint")
+    source, pattern = delivery_source(spark, data_dir)
+    run_monthly_revenue_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern)
     return spark.read.parquet(f"{base}/table")
 
 
@@ -129,7 +140,8 @@ def run_customer_activity_stream(spark: SparkSession, source_dir: str, state_dir
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_output_dir(spark, "stream_customer_activity")
-    run_customer_activity_stream(spark, data_dir, f"{base}/state", f"{base}/checkpoint")
+    source, pattern = delivery_source(spark, data_dir)
+    run_customer_activity_stream(spark, source, f"{base}/state", f"{base}/checkpoint", pattern)
     return CustomerState(spark, f"{base}/state").activity()
 
 

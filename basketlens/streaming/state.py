@@ -25,18 +25,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions import completed_days, money_units
-from basketlens.functions.numbers import MONEY_SCALE
+from basketlens.functions import completed_days
+from basketlens.functions.numbers import MONEY_TYPE
 
 _STATE_SCHEMA = (
-    "customer_id bigint, lines bigint, mean_line double, m2_line double, spend_units bigint, "
+    "customer_id bigint, lines bigint, mean_line double, m2_line double, spend decimal(38,12), "
     "total_items double, first_purchase timestamp_ntz, last_purchase timestamp_ntz, num_transactions bigint"
 )
 
 
 def _spend():
     """Total spend from its exact integer form (as the batch jobs sum it)."""
-    return F.col("spend_units") / F.lit(float(MONEY_SCALE))
+    return F.col("spend").cast("double")
 
 
 class CustomerState:
@@ -100,7 +100,7 @@ class CustomerState:
             F.count(F.lit(1)).alias("b_lines"),
             F.avg("line_total").alias("b_mean"),
             (F.var_pop("line_total") * F.count(F.lit(1))).alias("b_m2"),
-            F.sum(money_units(F.col("line_total"))).alias("b_units"),
+            F.sum(F.col("line_total").cast(MONEY_TYPE)).alias("b_spend"),
             F.sum("quantity").alias("b_items"),
             F.min("invoice_ts").alias("b_first"),
             F.max("invoice_ts").alias("b_last"),
@@ -123,7 +123,7 @@ class CustomerState:
                 + F.coalesce(F.col("b_m2"), F.lit(0.0))
                 + F.when(n > 0, delta * delta * na * nb / n).otherwise(F.lit(0.0))
             ).alias("m2_line"),
-            (F.coalesce(F.col("spend_units"), F.lit(0)) + F.coalesce(F.col("b_units"), F.lit(0))).cast("long").alias("spend_units"),
+            (F.coalesce(F.col("spend"), F.lit(0)) + F.coalesce(F.col("b_spend"), F.lit(0))).cast("decimal(38,12)").alias("spend"),
             (F.coalesce(F.col("total_items"), F.lit(0.0)) + F.coalesce(F.col("b_items"), F.lit(0.0))).alias("total_items"),
             F.least(F.col("first_purchase"), F.col("b_first")).alias("first_purchase"),
             F.greatest(F.col("last_purchase"), F.col("b_last")).alias("last_purchase"),

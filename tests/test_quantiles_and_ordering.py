@@ -8,16 +8,14 @@ from basketlens.operators.ordering import with_positions, with_running_totals
 from basketlens.operators.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_long, to_long
 
 
-@pytest.mark.parametrize("buffered", [True, False])
-def test_exact_quantiles_match_numpy(spark, buffered):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.integers(0, 50, 3000), rng.normal(100, 30, 2000).round(2), [12.0] * 1500])
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    limit = 10**9 if buffered else 0
     got = {
         r["p"]: r["quantile"]
-        for r in exact_quantiles_long(to_long(df, ["x"]), probs, max_buffered_values=limit).collect()
+        for r in exact_quantiles_long(to_long(df, ["x"]), probs).collect()
     }
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
