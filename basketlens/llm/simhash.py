@@ -132,27 +132,35 @@ def _shard(fingerprint: Column, radius: int) -> Column:
 
 
 def _oversized(points: DataFrame, radius: int, group_points: int) -> DataFrame:
-    """Split shards of more than ``group_points`` at the median distance to one of their points, until none can be split."""
-    done = None
-    for _ in range(MAX_SPLITS):
-        sizes = points.groupBy("shard", "cell").agg(F.count("*").alias("n"), F.min("fingerprint").alias("vantage"))
-        large = sizes.where(F.col("n") > group_points)
+    """Split shards of more than ``group_points`` at the median distance to one of their points, again and again.
+
+    A shard stays whole once a split would leave nine tenths of it together:
+    its points are then nearly all within a few bits of each other.
+    """
+    cell, finished = ["shard", "cell"], []
+    for depth in range(MAX_SPLITS):
+        by_hash = F.xxhash64("fingerprint", F.lit(depth))
+        sizes = points.groupBy(*cell).agg(F.count("*").alias("n"), F.min_by("fingerprint", by_hash).alias("vantage"))
+        large = written(sizes.where(F.col("n") > group_points), "vantage_points")
         if large.isEmpty():
             break
         far = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
-        inside = written(points.join(large, ["shard", "cell"]).withColumn("far", far), "vantage_cells")
-        middle = inside.groupBy("shard", "cell").agg(F.percentile_approx("far", 0.5).alias("middle"))
-        sides = F.when(F.col("far") > F.col("middle") + radius, F.array(F.lit(1))).when(
-            F.col("far") > F.col("middle"), F.array(F.lit(0), F.lit(1))
+        inside = written(points.join(large, cell).withColumn("far", far), "vantage_cells")
+        middle = inside.groupBy(*cell).agg(F.percentile_approx("far", 0.5).alias("middle"))
+        near = F.col("far") <= F.col("middle") + radius
+        useful = inside.join(middle, cell).groupBy(*cell, "middle").agg(F.avg(near.cast("int")).alias("share"))
+        useful = written(useful.where("share < 0.9").select(*cell, "middle"), "vantage_splits")
+        finished.append(points.join(useful, cell, "left_anti"))
+        sides = F.array_compact(
+            F.array(F.when(near, F.lit("0")), F.when(F.col("far") > F.col("middle"), F.lit("1")))
         )
-        split = inside.join(middle, ["shard", "cell"]).withColumn("side", F.explode(F.coalesce(sides, F.array(F.lit(0)))))
-        small = points.join(large, ["shard", "cell"], "left_anti")
-        done = small if done is None else done.union(small)
+        split = inside.join(useful, cell).withColumn("side", F.explode(sides))
         points = written(
-            split.select("fingerprint", "node", "shard", F.concat("cell", F.col("side").cast("string")).alias("cell")),
-            "vantage_cells",
+            split.select("fingerprint", "node", "shard", F.concat("cell", "side").alias("cell")), "vantage_cells"
         )
-    return points if done is None else done.union(points)
+    for part in finished:
+        points = points.unionByName(part)
+    return points
 
 
 def find_links(prints: DataFrame, radius: int = MAX_BITS, group_points: int = GROUP_POINTS) -> DataFrame:
