@@ -28,7 +28,7 @@ from basketlens.llm import texts
 from basketlens.llm.texts import TextBlock
 
 _SPACE, _LINE_END = 0x20, 0x0A
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 19
 #: Ranks added before the logarithm, so that the first merges don't take nearly all of the probability.
 _RANK_OFFSET = 100
 #: A word whose other segmentations have less probability in all counts as having none.
