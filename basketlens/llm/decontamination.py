@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,34 +153,55 @@ def _merged(old: dict, new: dict, text: TextBlock, i: int) -> dict:
 
 
 def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = WINDOW_WORDS,
-    phrases_per_pass: int = PHRASES_PER_PASS,
-    keep_columns: bool = False,
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, phrases_per_pass: int = PHRASES_PER_PASS
 ) -> DataFrame:
-    """``doc_id`` and a struct ``_found`` per document; with ``keep_columns`` all columns of ``docs`` stay.
+    """``doc_id`` and a struct ``_found`` per document.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
-    and ``text``. Null and empty texts have no words and match nothing;
-    repeated rows are judged one by one. The struct holds ``n_words``,
-    ``n_hit``, the sorted ids in ``items``, and the hit byte ranges.
+    and ``text``; other columns are not read. Null and empty texts have no
+    words and match nothing; repeated rows are judged one by one. The struct
+    holds ``n_words``, ``n_hit``, the sorted ids in ``items``, and the hit
+    byte ranges.
     """
+    return _searched(docs.select("doc_id", "text"), benchmark, window, phrases_per_pass, cut=False)
+
+
+def remove_leaks(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, phrases_per_pass: int = PHRASES_PER_PASS
+) -> DataFrame:
+    """``docs`` with every hit passage cut out of ``text``, from its first word to its last; all columns stay."""
+    return _searched(docs, benchmark, window, phrases_per_pass, cut=True)
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, phrases_per_pass: int, cut: bool) -> DataFrame:
     windows = written(benchmark_windows(benchmark, window), "benchmark_windows")
     passes = max(1, -(-windows.count() // phrases_per_pass))
-    out = docs if keep_columns else docs.select("doc_id", "text")
+    columns = docs.columns
     for k in range(passes):
         part = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(passes)) == k).toPandas()
-        out = _search(written(out, "searched_documents") if k else out, Phrases.of(part), keep_columns or k < passes - 1)
-    return out
+        last = k == passes - 1
+        names = columns if cut or not last else ["doc_id"]
+        docs = _search(written(docs, "searched_documents") if k else docs, Phrases.of(part), names, cut and last)
+    return docs
 
 
-def _search(docs: DataFrame, phrases: Phrases, keep_columns: bool) -> DataFrame:
+def _without(block: TextBlock, found: list[dict], column: pa.Array) -> pa.Array:
+    """The texts of ``column`` without their hit byte ranges."""
+    left: list[str | None] = [None] * len(found)
+    for i, hits in enumerate(found):
+        if len(hits["starts"]):
+            raw, edges = block.text(i), [0, *np.column_stack([hits["starts"], hits["ends"]]).ravel().tolist()]
+            left[i] = b"".join(raw[a:b] for a, b in zip(edges[::2], [*edges[1::2], len(raw)], strict=True)).decode()
+    return pc.coalesce(pa.array(left, column.type), column)
+
+
+def _search(docs: DataFrame, phrases: Phrases, names: list[str], cut: bool) -> DataFrame:
+    """Columns ``names`` of ``docs`` and what was found so far; or, to ``cut``, without it and its passages."""
     shared = docs.sparkSession.sparkContext.broadcast(phrases)
     again = FOUND in docs.columns
-    names = [c for c in docs.columns if c != FOUND] if keep_columns else ["doc_id"]
     fields = [docs.schema[c] for c in names]
-    found_type = T._parse_datatype_string(f"{FOUND} {_FOUND_TYPE}").fields[0]
+    if not cut:
+        fields += T._parse_datatype_string(f"{FOUND} {_FOUND_TYPE}").fields
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct(
@@ -191,25 +213,11 @@ def _search(docs: DataFrame, phrases: Phrases, keep_columns: bool) -> DataFrame:
             if again:
                 old = batch.column(FOUND).to_pylist()
                 found = [_merged(a, b, block, i) for i, (a, b) in enumerate(zip(old, found, strict=True))]
-            columns = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, kind)], [*names, FOUND])
-
-    return docs.mapInArrow(search, T.StructType([*fields, found_type]))
-
-
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with every hit passage cut out of ``text``, from its first word to its last; all columns stay."""
-    found = find_leaks(docs, benchmark, window, keep_columns=True)
-
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        out = []
-        for t, first, last in zip(text, starts, ends, strict=True):
-            if len(first):
-                raw, edges = t.encode(), [0, *np.column_stack([first, last]).ravel().tolist()]
-                t = b"".join(raw[a:b] for a, b in zip(edges[::2], [*edges[1::2], len(raw)], strict=True)).decode()
-            out.append(t)
-        return pd.Series(out, dtype=object)
-
-    clean = cut("text", F.col(f"{FOUND}.starts"), F.col(f"{FOUND}.ends"))
-    return found.withColumn("text", clean).drop(FOUND)
+            columns = {c: batch.column(c) for c in names}
+            if cut:
+                columns["text"] = _without(block, found, columns["text"])
+            else:
+                columns[FOUND] = pa.array(found, kind)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return docs.mapInArrow(search, T.StructType(fields))
