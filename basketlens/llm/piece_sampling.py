@@ -17,8 +17,10 @@ for characters without a piece, so every text can be restored exactly.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -80,12 +82,14 @@ class Vocabulary:
 class Lattice:
     """All segmentations of some distinct words.
 
-    Node ``roots[w]`` starts word w. Edge e emits ``ids[e]`` and leads to
-    ``targets[e]`` (-1: end of the word); ``reach`` rises from edge to edge,
-    by the edge's probability, from its node's number to the next one's.
+    Node ``roots[w]`` starts word w, and edges ``first[v]`` to ``first[v + 1]``
+    leave node v. Edge e emits ``ids[e]`` and leads to ``targets[e]`` (-1: end
+    of the word); ``reach`` rises from edge to edge, by the edge's
+    probability, from its node's number to the next one's.
     """
 
     roots: np.ndarray
+    first: np.ndarray
     ids: np.ndarray
     targets: np.ndarray
     reach: np.ndarray
@@ -149,7 +153,8 @@ def build_lattice(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary)
     reach = source + np.minimum(share - np.where(first > 0, share[first - 1], 0.0), 1.0)
     last = np.append(source[1:] != source[:-1], True)[: len(source)]
     reach[last] = source[last] + 1
-    return Lattice(bounds[:-1], piece[order], np.where(done, -1, target)[order], reach, log_prob)
+    heads = np.searchsorted(source, np.arange(n + 1))
+    return Lattice(bounds[:-1], heads, piece[order], np.where(done, -1, target)[order], reach, log_prob)
 
 
 def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
@@ -159,19 +164,19 @@ def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
 
 
 class Draws:
-    """A growing pool of drawn word segmentations: ids, log probability and a code that tells them apart."""
+    """A growing pool of drawn word segmentations, with their ids and log probability."""
 
     def __init__(self, lattice: Lattice):
         self.lattice = lattice
         self.ids, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.log_prob, self.code = np.zeros(0), np.zeros(0, np.uint64)
+        self.log_prob = np.zeros(0)
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Draw a segmentation of each word; returns their numbers in the pool."""
         n = len(words)
         live = np.argsort(words)  # equal words together, so that neighbours look up neighbouring edges
         node = self.lattice.roots[words[live]]
-        log_prob, code, lengths = np.zeros(n), np.zeros(n, np.uint64), np.zeros(n, np.int64)
+        log_prob, lengths = np.zeros(n), np.zeros(n, np.int64)
         owners, found = [], []
         step = 0
         while len(live):
@@ -180,18 +185,48 @@ class Draws:
             owners.append(live)
             found.append(piece)
             log_prob[live] += self.lattice.log_prob[edge]
-            code[live] = texts.mix(code[live] * np.uint64(31) + piece.astype(np.uint64) + np.uint64(1))
             lengths[live] += 1
             node = self.lattice.targets[edge]
             live, node = live[node >= 0], node[node >= 0]
             step += 1
         order = np.argsort(np.concatenate(owners), kind="stable") if n else np.zeros(0, np.int64)
+        return self._add(np.concatenate(found)[order] if n else self.ids[:0], lengths, log_prob)
+
+    def draw_others(self, words: np.ndarray, banned: list[tuple[int, ...]], seeds: np.ndarray) -> np.ndarray:
+        """Draw a segmentation of each word that is none of its ``banned`` ones; returns their numbers in the pool.
+
+        Each edge counts with its probability less that of the banned segmentations that it leads to.
+        """
+        lattice, ends = self.lattice, np.cumsum(self.lengths)
+        ids: list[int] = []
+        lengths, log_prob = np.zeros(len(words), np.int64), np.zeros(len(words))
+        chances: list[list[float]] = []
+        for i, node in enumerate(lattice.roots[words].tolist()):
+            # Banned segmentations that agree with the draw so far, with the probability of what is left of them.
+            agree = [(self.ids[ends[b] - self.lengths[b] : ends[b]].tolist(), float(np.exp(self.log_prob[b]))) for b in banned[i]]
+            step = 0
+            while node >= 0:
+                if step == len(chances):
+                    chances.append(_uniform(seeds, step).tolist())
+                edges = slice(lattice.first[node], lattice.first[node + 1])
+                pieces, chance = lattice.ids[edges].tolist(), np.exp(lattice.log_prob[edges]).tolist()
+                free = [max(p - sum(c for path, c in agree if path[step] == x), 0.0) for x, p in zip(pieces, chance, strict=True)]
+                reach = list(accumulate(free))
+                e = min(bisect_left(reach, chances[step][i] * reach[-1]), len(reach) - 1)
+                agree = [(path, c / chance[e]) for path, c in agree if path[step] == pieces[e]]
+                ids.append(pieces[e])
+                log_prob[i] += lattice.log_prob[edges][e]
+                node = int(lattice.targets[edges][e])
+                step += 1
+            lengths[i] = step
+        return self._add(np.array(ids, np.int64), lengths, log_prob)
+
+    def _add(self, ids: np.ndarray, lengths: np.ndarray, log_prob: np.ndarray) -> np.ndarray:
         first = len(self.lengths)
-        self.ids = np.concatenate([self.ids, np.concatenate(found)[order]]) if n else self.ids
+        self.ids = np.concatenate([self.ids, ids])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.log_prob = np.concatenate([self.log_prob, np.minimum(log_prob, 0.0)])
-        self.code = np.concatenate([self.code, code])
-        return np.arange(first, first + n)
+        return np.arange(first, len(self.lengths))
 
     def flat(self, chosen: np.ndarray) -> np.ndarray:
         """Ids of the chosen segmentations, one after another."""
@@ -261,23 +296,14 @@ def sample_block(block: TextBlock, seeds: np.ndarray, vocabulary: Vocabulary, k:
         for earlier in range(len(chosen)):
             take = live[text] & ~fresh & (kept_from[text] == earlier)
             picks[take] = chosen[earlier][take]
-        at = np.flatnonzero(fresh)
         turn = texts.mix(np.full(1, s + 1, np.uint64))[0]
-        picks[at] = pool.draw(word[at], word_seed[at] ^ turn)
         again = np.flatnonzero(live & (differ >= 0))  # texts with one word that must be another
-        stops = np.array([texts.mix(own[i : i + 1])[0] ^ pool.code[b] for i in again for b in banned[i]], np.uint64)
-        tries = 1
-        while len(again):
-            spots = first[again] + differ[again]
-            same = np.isin(texts.mix(own[again]) ^ pool.code[picks[spots]], stops)
-            again, spots = again[same], spots[same]
-            if not len(again):
-                break
-            tries *= 2
-            who, number = np.repeat(spots, tries), np.tile(np.arange(tries, 2 * tries, dtype=np.uint64), len(spots))
-            drawn = pool.draw(word[who], texts.mix(word_seed[who] ^ turn ^ number))
-            free = ~np.isin(np.repeat(texts.mix(own[again]), tries) ^ pool.code[drawn], stops).reshape(-1, tries)
-            picks[spots] = drawn.reshape(-1, tries)[np.arange(len(spots)), free.argmax(1)]
+        spots = first[again] + differ[again]
+        free = fresh.copy()
+        free[spots] = False
+        at = np.flatnonzero(free)
+        picks[at] = pool.draw(word[at], word_seed[at] ^ turn)
+        picks[spots] = pool.draw_others(word[spots], [banned[i] for i in again], word_seed[spots] ^ turn)
         chosen.append(picks)
         log_prob = pool.log_prob[picks]
         before = np.concatenate([[0.0], np.cumsum(log_prob)])
