@@ -10,15 +10,16 @@ import numpy as np
 import pytest
 import xxhash
 
-from basketlens.llm import repeats, simhash, token_files
+from basketlens.llm import repeats, simhash, texts, token_files
 from basketlens.llm.decontamination import FOUND, find_leaks, remove_leaks
 from basketlens.llm.fm_index import FMIndex, suffix_order
 from basketlens.llm.language import identify_languages, train_language_field
 from basketlens.llm.page_text import extract_page_text, fit_page_model
-from basketlens.llm.piece_sampling import sample_pieces
+from basketlens.llm.piece_sampling import Vocabulary, sample_block, sample_pieces
 from basketlens.llm.quality_classifier import classify_quality
 from basketlens.llm.quality_rules import judge_documents
 from basketlens.llm.sharding import shard_by_bytes
+from basketlens.llm.texts import TextBlock
 
 SCHEMA = "doc_id long, text string, lang string, score double, n_words long"
 
@@ -207,3 +208,22 @@ def test_empty_tables_give_empty_results(spark, docs):
         identify_languages(none, train_language_field(none)),
     ):
         assert result.count() == 0
+
+
+def test_second_draws_follow_the_probabilities_without_the_first():
+    """A common word has one segmentation with nearly all of the probability; the others still come in proportion."""
+    n = 20_000
+    words = TextBlock(np.frombuffer(b"the" * n, np.uint8), np.arange(n + 1) * 3)
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = sample_block(words, texts.mix(np.arange(1, n + 1, dtype=np.uint64)), vocabulary, 2)
+    drawn: dict[int, list[tuple[int, ...]]] = {}
+    chance = {}
+    for text, ids, log_prob in zip(found.text, found.ids, found.log_prob, strict=True):
+        drawn.setdefault(text, []).append(tuple(ids.tolist()))
+        chance[tuple(ids.tolist())] = float(np.exp(log_prob))
+    assert all(len(set(pair)) == 2 for pair in drawn.values())
+    usual = max(chance, key=chance.get)
+    after_usual = [pair[1] for pair in drawn.values() if pair[0] == usual]
+    for ids, p in chance.items():
+        if ids != usual:
+            assert after_usual.count(ids) / len(after_usual) == pytest.approx(p / (1 - chance[usual]), abs=0.01)
