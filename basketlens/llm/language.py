@@ -65,7 +65,7 @@ def word_features(data: np.ndarray, words: texts.Spans) -> Features:
         add(1, fits, starts[fits], starts[fits] + size)
         add(2, fits, ends[fits] - size, ends[fits])
         if size == 3:
-            grams = np.maximum(np.minimum(ends - starts, 40) - size + 1, 0)
+            grams = np.maximum(ends - starts - size + 1, 0)
             owner = np.repeat(every, grams)
             begin = np.arange(len(owner)) - np.repeat(np.cumsum(grams) - grams, grams) + starts[owner]
             add(3, owner, begin, begin + size)
@@ -87,7 +87,8 @@ class LanguageField:
     def word_scores(self, features: Features) -> np.ndarray:
         """Score of each distinct word for each language, without context."""
         sizes = np.maximum(np.diff(features.edges), 1)
-        return np.add.reduceat(self.weights[features.index], features.edges[:-1], axis=0) / np.sqrt(sizes)[:, None]
+        sums = [np.add.reduceat(weights[features.index], features.edges[:-1]) for weights in self.weights.T]
+        return np.column_stack(sums) / np.sqrt(sizes)[:, None]
 
     def marginals(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Probability of each language for each word in context; ``first`` marks the first word of each text."""
@@ -146,7 +147,8 @@ def _forward_backward(
 
     alpha = _chain(forward, rows, width, size).reshape(-1, size)
     beta = _chain(backward, rows, width, size)[::-1, ::-1].reshape(-1, size)  # with the word's own emission
-    both = alpha * beta / emit
+    # A long word can rule a language out so firmly that its emission is zero.
+    both = np.divide(alpha * beta, emit, out=np.zeros_like(emit), where=emit > 0)
     both /= both.sum(1, keepdims=True)
     inner = np.flatnonzero(~first)
     pairs = alpha[inner - 1][:, :, None] * moves * beta[inner][:, None, :]

@@ -171,6 +171,21 @@ def test_languages_are_told_apart(docs):
     assert [got[i] for i in (68, 69, 70, 71)] == ["und"] * 4
 
 
+def test_unspaced_text_is_judged_by_all_of_its_letters(spark):
+    """Made-up texts of one word each: the languages share its first and last letters and differ only in between."""
+    rng = random.Random(9)
+
+    def text(i: int, n: int) -> str:
+        return "日本語文" * 5 + "".join(rng.choices("あいうえおかき" if i % 2 else "さしすせそたち", k=n)) + "日本語文"
+
+    table = [(i, text(i, 100), "aa" if i % 2 else "bb") for i in range(60)]
+    table += [(i, text(i, 400_000), None) for i in (60, 61)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in identify_languages(docs, train_language_field(docs.where("doc_id < 40"))).collect()}
+    for i in range(40, 62):
+        assert got[i]["lang_pred"] == ("aa" if i % 2 else "bb") and 0.5 < got[i]["score"] <= 1, i
+
+
 def test_quality_models_learn_from_labels(spark):
     rng = random.Random(3)
     good = [(i, _sentence(rng, "abcdeimn", 40), 1) for i in range(80)]
