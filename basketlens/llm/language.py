@@ -10,20 +10,23 @@ largest share of its words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm import texts
 from basketlens.llm.texts import TextBlock
 
 UNDETERMINED = "und"
-#: Documents that the field is fitted on at most, chosen by a hash of their id.
+#: Documents that the field is fitted on, chosen by a hash of their id.
 TRAINING_DOCS = 3_000
+#: Documents of each language that is rarer among them, chosen the same way, so that every language is learned.
+LANGUAGE_DOCS = 100
 #: Words taken from each of them, from a place in the text that the hash of its id names.
 TRAINING_WORDS = 60
 _FEATURE_BITS = 18
@@ -151,8 +154,9 @@ def _forward_backward(
     both = np.divide(alpha * beta, emit, out=np.zeros_like(emit), where=emit > 0)
     both /= both.sum(1, keepdims=True)
     inner = np.flatnonzero(~first)
-    pairs = alpha[inner - 1][:, :, None] * moves * beta[inner][:, None, :]
-    return both[:n], (pairs / pairs.sum((1, 2), keepdims=True)).sum(0)
+    before, after = alpha[inner - 1], beta[inner]
+    total = ((before @ moves) * after).sum(1, keepdims=True)
+    return both[:n], moves * ((before / total).T @ after)
 
 
 def fit_language_field(words: list[bytes], labels: np.ndarray, first: np.ndarray, languages: list[str]) -> LanguageField:
@@ -188,22 +192,34 @@ def fit_language_field(words: list[bytes], labels: np.ndarray, first: np.ndarray
     return field
 
 
+def _training_rows(docs: DataFrame, max_docs: int, max_words: int, per_language: int) -> list[Row]:
+    """``lang`` and a ``part`` of the first ``max_docs`` documents by hash, and of the first ``per_language`` of each language."""
+    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 8 * max_words, F.lit(1))) + 1
+    labelled = docs.where("lang is not null and text is not null").select(
+        "lang", F.xxhash64("doc_id").alias("order"), "doc_id", F.substring("text", place.cast("int"), F.lit(8 * max_words)).alias("part")
+    )
+    rows = labelled.orderBy("order", "doc_id", "lang").limit(max_docs).collect()
+    if len(rows) < max_docs:
+        return rows
+    counts = Counter(r["lang"] for r in rows)
+    common = [lang for lang, n in counts.items() if n >= per_language]
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id"))
+    rare = labelled.where(~F.col("lang").isin(common)).withColumn("turn", turn).where(F.col("turn") <= per_language)
+    rows = [r for r in rows if r["lang"] in common] + rare.drop("turn").collect()
+    return sorted(rows, key=lambda r: r["order"])
+
+
 def train_language_field(
-    docs: DataFrame, max_docs: int = TRAINING_DOCS, max_words: int = TRAINING_WORDS
+    docs: DataFrame, max_docs: int = TRAINING_DOCS, max_words: int = TRAINING_WORDS, per_language: int = LANGUAGE_DOCS
 ) -> LanguageField | None:
-    """The field from at most ``max_docs`` rows of ``docs`` with a ``lang``, or None if there are none.
+    """The field from a sample of the rows of ``docs`` with a ``lang``, or None if there are none.
 
-    Passages of different documents follow each other in one sequence of
-    eight, which is how the field sees switches between languages.
+    The sample has ``max_docs`` rows, and up to ``per_language`` of every
+    language that has fewer among them. Passages of different documents
+    follow each other in one sequence of eight, which is how the field sees
+    switches between languages.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 8 * max_words, F.lit(1))) + 1
-    rows = (
-        docs.where("lang is not null and text is not null")
-        .select("lang", F.xxhash64("doc_id").alias("order"), "doc_id", F.substring("text", place.cast("int"), F.lit(8 * max_words)).alias("part"))
-        .orderBy("order", "doc_id", "lang")
-        .limit(max_docs)
-        .collect()
-    )
+    rows = _training_rows(docs, max_docs, max_words, per_language)
     languages = sorted({r["lang"] for r in rows})
     words, labels, first = [], [], []
     for number, r in enumerate(rows):

@@ -171,6 +171,17 @@ def test_languages_are_told_apart(docs):
     assert [got[i] for i in (68, 69, 70, 71)] == ["und"] * 4
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up texts: three documents in 400 are in a language that the first documents by hash do not hold."""
+    rng = random.Random(4)
+    letters = {"aa": "abcdeimn", "bb": "oprstuv", "cc": "fghjklq"}
+    langs = ["cc" if i in (7, 107, 207, 307) else "ab"[i % 2] * 2 for i in range(400)]
+    docs = spark.createDataFrame([(i, _sentence(rng, letters[x], 30), x) for i, x in enumerate(langs)], "doc_id long, text string, lang string")
+    field = train_language_field(docs.where("doc_id != 307"), max_docs=20)
+    assert field.languages == ["aa", "bb", "cc"]
+    assert identify_languages(docs.where("doc_id = 307"), field).first()["lang_pred"] == "cc"
+
+
 def test_unspaced_text_is_judged_by_all_of_its_letters(spark):
     """Made-up texts of one word each: the languages share its first and last letters and differ only in between."""
     rng = random.Random(9)
