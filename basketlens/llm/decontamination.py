@@ -62,7 +62,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
                 ["item_id", "words"],
             )
 
-    slim = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null")
+    slim = benchmark.select(F.col("item_id").cast("string"), "text")
     return slim.mapInArrow(cut, "item_id string, words array<long>").distinct()
 
 
@@ -77,7 +77,7 @@ class Phrases:
     def of(cls, rows: pd.DataFrame) -> Phrases:
         held: dict[tuple[int, ...], list[str]] = {}
         for item, words in zip(rows["item_id"], rows["words"], strict=True):
-            held.setdefault(tuple(words), []).append(item)
+            held.setdefault(tuple(words), []).extend([item] if pd.notna(item) else [])
         keys = np.array([w for words in held for w in words], np.int64).view(np.uint64)
         alphabet = np.unique(keys)
         by_length = []
@@ -161,7 +161,7 @@ def find_leaks(
     and ``text``; other columns are not read. Null and empty texts have no
     words and match nothing; repeated rows are judged one by one. The struct
     holds ``n_words``, ``n_hit``, the sorted ids in ``items``, and the hit
-    byte ranges.
+    byte ranges. Items without an id are found too, but not in ``items``.
     """
     return _searched(docs.select("doc_id", "text"), benchmark, window, phrases_per_pass, cut=False)
 

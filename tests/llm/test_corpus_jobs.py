@@ -121,6 +121,14 @@ def test_leaks_are_found_and_cut_in_any_number_of_passes(spark, docs, rows):
     assert all(r[FOUND]["n_hit"] == 0 for r in find_leaks(clean, benchmark).where("doc_id in (5, 8)").collect())
 
 
+def test_benchmark_items_without_an_id_are_found_and_cut(spark):
+    docs = spark.createDataFrame([(1, "Before. One two three four! After."), (2, "five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three four"), ("q", "five six")], "item_id string, text string")
+    found = {r["doc_id"]: r[FOUND] for r in find_leaks(docs, items).collect()}
+    assert [(found[i]["n_hit"], found[i]["items"]) for i in (1, 2)] == [(4, []), (2, ["q"])]
+    assert {r["text"] for r in remove_leaks(docs, items).collect()} == {"Before. ! After.", ""}
+
+
 def test_token_files_give_every_id_back(spark, docs, rows, scratch):
     from tokenizers import Tokenizer
 
