@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|iframe|svg|math|object|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|title|textarea|iframe|svg|annotation-xml|annotation|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)",
@@ -22,6 +22,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Start tags that leave the head open; any other one, or text, begins the body.
+_IN_HEAD = set("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that start and end a block of text.
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -76,8 +78,9 @@ def read_page(source: str) -> Page:
     links = 0
     for m in _TOKEN.finditer(source):
         if m[5] is not None:
-            if in_head or (m[5].isspace() and not page.runs):
+            if m[5].isspace() and (in_head or not page.runs):
                 continue
+            in_head = False
             text = html.unescape(m[5])
             page.runs.append((stack[-1], block, text))
             size = len("".join(text.split()))
@@ -94,7 +97,7 @@ def read_page(source: str) -> Page:
         if tag == "head":
             in_head = not m[2]
             continue
-        if tag == "body":
+        if tag not in _IN_HEAD and not m[2]:
             in_head = False
         if tag in BLOCKS or tag == "button":
             block += 1

@@ -13,6 +13,7 @@ import xxhash
 from basketlens.llm import repeats, simhash, texts, token_files
 from basketlens.llm.decontamination import FOUND, find_leaks, remove_leaks
 from basketlens.llm.fm_index import FMIndex, suffix_order
+from basketlens.llm.html_tree import read_page
 from basketlens.llm.language import identify_languages, train_language_field
 from basketlens.llm.page_text import extract_page_text, fit_page_model
 from basketlens.llm.piece_sampling import Vocabulary, sample_block, sample_pieces
@@ -228,6 +229,20 @@ def test_articles_are_taken_out_of_pages(spark):
     assert got == {1: "A title\n\nFirst line & more, and on.\n\nSecond paragraph, longer.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<html><head><meta charset=utf-8><title>T</title>\n<p>Shown", "Shown"),
+        ("<head><link rel=icon>\nShown <b>too</b>", "Shown too"),
+        ("<head><title>T</title></head><body>Shown", "Shown"),
+        ("<p>If <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation>a=1</annotation></math> holds", "If a=1 holds"),
+        ("<p>See <object data=x.pdf>the paper</object>", "See the paper"),
+    ],
+)
+def test_pages_keep_what_browsers_show(page, text):
+    assert "".join(run for _, _, run in read_page(page).runs).strip() == text
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
