@@ -33,8 +33,6 @@ _SPACE, _LINE_END = 0x20, 0x0A
 _BLOCK_BYTES = 1 << 19
 #: Ranks added before the logarithm, so that the first merges don't take nearly all of the probability.
 _RANK_OFFSET = 100
-#: A word whose other segmentations have less probability in all counts as having none.
-_LEAST_MASS = 1e-7
 
 
 class Vocabulary:
@@ -85,7 +83,8 @@ class Lattice:
     Node ``roots[w]`` starts word w, and edges ``first[v]`` to ``first[v + 1]``
     leave node v. Edge e emits ``ids[e]`` and leads to ``targets[e]`` (-1: end
     of the word); ``reach`` rises from edge to edge, by the edge's
-    probability, from its node's number to the next one's.
+    probability, from its node's number to the next one's. ``beside`` is the
+    probability of the other edges of its node.
     """
 
     roots: np.ndarray
@@ -94,6 +93,7 @@ class Lattice:
     targets: np.ndarray
     reach: np.ndarray
     log_prob: np.ndarray
+    beside: np.ndarray
 
 
 def build_lattice(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> Lattice:
@@ -154,7 +154,22 @@ def build_lattice(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary)
     last = np.append(source[1:] != source[:-1], True)[: len(source)]
     reach[last] = source[last] + 1
     heads = np.searchsorted(source, np.arange(n + 1))
-    return Lattice(bounds[:-1], heads, piece[order], np.where(done, -1, target)[order], reach, log_prob)
+    return Lattice(bounds[:-1], heads, piece[order], np.where(done, -1, target)[order], reach, log_prob, _beside(source, log_prob))
+
+
+def _beside(source: np.ndarray, log_prob: np.ndarray) -> np.ndarray:
+    """Probability of the other edges of each edge's node, exact also where one edge has nearly all of it."""
+    chance = np.exp(log_prob)
+    if not len(source):
+        return chance
+    order = np.lexsort((-chance, source))
+    heads = np.flatnonzero(np.concatenate([[True], source[1:] != source[:-1]]))
+    top = order[heads]
+    small = chance.copy()
+    small[top] = 0.0
+    out = 1 - chance
+    out[top] = np.add.reduceat(small, heads)
+    return out
 
 
 def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
@@ -170,13 +185,14 @@ class Draws:
         self.lattice = lattice
         self.ids, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.log_prob = np.zeros(0)
+        self.rest = np.zeros(0)  # probability of the word's other segmentations, where known
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Draw a segmentation of each word; returns their numbers in the pool."""
         n = len(words)
         live = np.argsort(words)  # equal words together, so that neighbours look up neighbouring edges
         node = self.lattice.roots[words[live]]
-        log_prob, lengths = np.zeros(n), np.zeros(n, np.int64)
+        log_prob, rest, lengths = np.zeros(n), np.zeros(n), np.zeros(n, np.int64)
         owners, found = [], []
         step = 0
         while len(live):
@@ -184,48 +200,83 @@ class Draws:
             piece = self.lattice.ids[edge]
             owners.append(live)
             found.append(piece)
+            rest[live] += np.exp(log_prob[live]) * self.lattice.beside[edge]
             log_prob[live] += self.lattice.log_prob[edge]
             lengths[live] += 1
             node = self.lattice.targets[edge]
             live, node = live[node >= 0], node[node >= 0]
             step += 1
         order = np.argsort(np.concatenate(owners), kind="stable") if n else np.zeros(0, np.int64)
-        return self._add(np.concatenate(found)[order] if n else self.ids[:0], lengths, log_prob)
+        return self._add(np.concatenate(found)[order] if n else self.ids[:0], lengths, log_prob, rest)
 
     def draw_others(self, words: np.ndarray, banned: list[tuple[int, ...]], seeds: np.ndarray) -> np.ndarray:
         """Draw a segmentation of each word that is none of its ``banned`` ones; returns their numbers in the pool.
 
         Each edge counts with its probability less that of the banned segmentations that it leads to.
         """
-        lattice, ends = self.lattice, np.cumsum(self.lengths)
+        lattice = self.lattice
         ids: list[int] = []
         lengths, log_prob = np.zeros(len(words), np.int64), np.zeros(len(words))
         chances: list[list[float]] = []
-        for i, node in enumerate(lattice.roots[words].tolist()):
-            # Banned segmentations that agree with the draw so far, with the probability of what is left of them.
-            agree = [(self.ids[ends[b] - self.lengths[b] : ends[b]].tolist(), float(np.exp(self.log_prob[b]))) for b in banned[i]]
-            step = 0
+        for i, (node, paths) in enumerate(zip(lattice.roots[words].tolist(), self._paths(banned), strict=True)):
+            nexts, mass = self._left(node, paths)
+            at, step = 0, 0  # the place among the banned segmentations' common beginnings, or -1
             while node >= 0:
                 if step == len(chances):
                     chances.append(_uniform(seeds, step).tolist())
                 edges = slice(lattice.first[node], lattice.first[node + 1])
                 pieces, chance = lattice.ids[edges].tolist(), np.exp(lattice.log_prob[edges]).tolist()
-                free = [max(p - sum(c for path, c in agree if path[step] == x), 0.0) for x, p in zip(pieces, chance, strict=True)]
-                reach = list(accumulate(free))
+                after = nexts[at] if at >= 0 else {}
+                reach = list(accumulate(p * mass[after[x]] if x in after else p for x, p in zip(pieces, chance, strict=True)))
                 e = min(bisect_left(reach, chances[step][i] * reach[-1]), len(reach) - 1)
-                agree = [(path, c / chance[e]) for path, c in agree if path[step] == pieces[e]]
+                at = after.get(pieces[e], -1)
                 ids.append(pieces[e])
                 log_prob[i] += lattice.log_prob[edges][e]
                 node = int(lattice.targets[edges][e])
                 step += 1
             lengths[i] = step
-        return self._add(np.array(ids, np.int64), lengths, log_prob)
+        return self._add(np.array(ids, np.int64), lengths, log_prob, np.full(len(words), np.nan))
+
+    def others(self, words: np.ndarray, banned: list[tuple[int, ...]]) -> np.ndarray:
+        """Probability of all segmentations of each word but its ``banned`` ones; 0 only if there are none."""
+        roots = self.lattice.roots[words].tolist()
+        return np.array([self._left(node, paths)[1][0] for node, paths in zip(roots, self._paths(banned), strict=True)])
+
+    def _paths(self, banned: list[tuple[int, ...]]) -> Iterator[list[list[int]]]:
+        ends = np.cumsum(self.lengths)
+        for some in banned:
+            yield [self.ids[ends[b] - self.lengths[b] : ends[b]].tolist() for b in some]
+
+    def _left(self, root: int, paths: list[list[int]]) -> tuple[list[dict[int, int]], list[float]]:
+        """The common beginnings of ``paths`` as a tree, and the probability, from each on, of what is in no path.
 
-    def _add(self, ids: np.ndarray, lengths: np.ndarray, log_prob: np.ndarray) -> np.ndarray:
+        Adding up the edges that leave the paths keeps probabilities that 1 minus the paths' own would round away.
+        """
+        lattice = self.lattice
+        nodes, nexts = [root], [{}]
+        for path in paths:
+            at = 0
+            for piece in path:
+                if piece not in nexts[at]:
+                    first, last = lattice.first[nodes[at]], lattice.first[nodes[at] + 1]
+                    nexts[at][piece] = len(nodes)
+                    nodes.append(int(lattice.targets[first + lattice.ids[first:last].tolist().index(piece)]))
+                    nexts.append({})
+                at = nexts[at][piece]
+        mass = [0.0] * len(nodes)
+        for at in range(len(nodes) - 1, -1, -1):
+            if nodes[at] >= 0:
+                edges = slice(lattice.first[nodes[at]], lattice.first[nodes[at] + 1])
+                chance = zip(lattice.ids[edges].tolist(), np.exp(lattice.log_prob[edges]).tolist(), strict=True)
+                mass[at] = sum(p * mass[nexts[at][x]] if x in nexts[at] else p for x, p in chance)
+        return nexts, mass
+
+    def _add(self, ids: np.ndarray, lengths: np.ndarray, log_prob: np.ndarray, rest: np.ndarray) -> np.ndarray:
         first = len(self.lengths)
         self.ids = np.concatenate([self.ids, ids])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.log_prob = np.concatenate([self.log_prob, np.minimum(log_prob, 0.0)])
+        self.rest = np.concatenate([self.rest, rest])
         return np.arange(first, len(self.lengths))
 
     def flat(self, chosen: np.ndarray) -> np.ndarray:
@@ -309,12 +360,10 @@ def sample_block(block: TextBlock, seeds: np.ndarray, vocabulary: Vocabulary, k:
         before = np.concatenate([[0.0], np.cumsum(log_prob)])
         prefix = before[:-1] - before[first[text]]
         total = before[first[1:]] - before[first[:-1]]
-        left = np.log(np.maximum(-np.expm1(log_prob), 1e-300))
-        left[log_prob > -_LEAST_MASS] = -np.inf
-        for i in np.flatnonzero(live & (differ >= 0)):
-            spot = first[i] + differ[i]
-            rest = 1 - sum(np.exp(pool.log_prob[b]) for b in (*banned[i], picks[spot]))
-            left[spot] = np.log(rest) if rest > _LEAST_MASS else -np.inf
+        rest = pool.rest[picks]
+        rest[spots] = pool.others(word[spots], [(*banned[i], int(picks[spot])) for i, spot in zip(again, spots, strict=True)])
+        with np.errstate(divide="ignore"):
+            left = np.log(np.minimum(rest, 1.0))
         limit = _bounded_gumbel(prefix + left, bound[text], _uniform(word_seed ^ turn, 1 << 20))
         limit[~fresh] = -np.inf
         order = np.lexsort((-limit, text))

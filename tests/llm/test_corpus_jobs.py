@@ -259,6 +259,18 @@ def test_empty_tables_give_empty_results(spark, docs):
         assert result.count() == 0
 
 
+def test_every_segmentation_is_drawn_however_improbable():
+    """One-letter words have two segmentations, the second with less than a ten-millionth of the probability."""
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    block = TextBlock(np.frombuffer(b"A.Aa", np.uint8), np.array([0, 2, 3, 4]))
+    for k, most in ((2, 2), (9, 9)):
+        found = sample_block(block, texts.mix(np.arange(1, 4, dtype=np.uint64)), vocabulary, k)
+        drawn = [{tuple(ids.tolist()) for t, ids in zip(found.text, found.ids, strict=True) if t == i} for i in range(3)]
+        assert [found.text.count(i) for i in range(3)] == [len(x) for x in drawn]
+        assert all(2 <= len(x) <= most for x in drawn)
+        assert all(vocabulary.decode(np.array(x)) == t for t, own in zip(("A.", "A", "a"), drawn, strict=True) for x in own)
+
+
 def test_second_draws_follow_the_probabilities_without_the_first():
     """A common word has one segmentation with nearly all of the probability; the others still come in proportion."""
     n = 20_000
