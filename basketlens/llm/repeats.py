@@ -35,6 +35,12 @@ from basketlens.llm.positional_bwt import first_owners
 from basketlens.llm.tables import written
 
 WINDOW_BYTES = 50
+#: Tells texts apart whose rows share a ``doc_id``.
+_NAME = "_name"
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(_NAME, F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -133,8 +139,10 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
 
 def _passages(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
     """The text around each shared anchor: one row per run of windows; the anchor stands ``lead`` bytes into ``context``."""
-    firsts = _packed(docs).join(copies, "doc_id", "left_anti")
-    together = firsts.join(shared_anchors(docs, length), "doc_id")
+    # By doc_id alone, so that the texts are shuffled once for both joins.
+    names = copies.groupBy("doc_id").agg(F.collect_set(_NAME).alias("_copies"))
+    firsts = _packed(docs).join(names, "doc_id", "left").where(~F.coalesce(F.array_contains("_copies", F.col(_NAME)), F.lit(False)))
+    together = firsts.drop("_copies").join(shared_anchors(docs, length), "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in texts.text_blocks(_unpacked(batches)):
@@ -152,14 +160,15 @@ def _passages(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.asarray(batch.column("doc_id"))[runs.text]),
+                    pa.array(np.asarray(batch.column(_NAME))[runs.text]),
                     pa.array(runs.starts - block.bounds[runs.text]),
                     pa.array(runs.leads, pa.int32()),
                     pa.array(context, pa.binary()),
                 ],
-                ["doc_id", "start", "lead", "context"],
+                ["doc_id", _NAME, "start", "lead", "context"],
             )
 
-    return together.mapInArrow(cut, "doc_id long, start long, lead int, context binary")
+    return together.mapInArrow(cut, f"doc_id long, {_NAME} long, start long, lead int, context binary")
 
 
 def _code() -> Column:
@@ -226,21 +235,21 @@ def _first_documents(passages: DataFrame, length: int) -> DataFrame:
 
 
 def text_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id`` of every document whose whole text an earlier document has."""
-    named = docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("name"))
+    """``doc_id`` and ``_name`` of every text that an earlier document has as a whole."""
+    named = docs.select("doc_id", _NAME, F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("name"))
     first = named.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     several = first.where("first < last").select("name", "first")
-    return named.join(several, "name").where("doc_id > first").select("doc_id").distinct()
+    return named.join(several, "name").where("doc_id > first").select("doc_id", _NAME).distinct()
 
 
 def repeated_windows(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``starts`` and ``masks``: bit j of a mask is set if an earlier document has the window at start + j.
+    """``doc_id``, ``_name``, ``starts`` and ``masks``: bit j of a mask is set if an earlier document has the window at start + j.
 
-    Documents in ``copies`` are left out.
+    Texts in ``copies`` are left out.
     """
     passages = written(_passages(docs, copies, length), "shared_passages")
-    places = passages.select("doc_id", "start", _code().alias("code"))
-    found = places.join(_first_documents(passages, length), "code").select("doc_id", "start", "first")
+    places = passages.select("doc_id", _NAME, "start", _code().alias("code"))
+    found = places.join(_first_documents(passages, length), "code").select("doc_id", _NAME, "start", "first")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,11 +262,11 @@ def repeated_windows(docs: DataFrame, copies: DataFrame, length: int) -> DataFra
             np.bitwise_or.at(mask, row[earlier], np.int64(1) << bit[earlier])
             keep = pa.array(mask != 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), pa.array(mask)], ["doc_id", "start", "mask"]
+                [*(batch.column(c) for c in ("doc_id", _NAME, "start")), pa.array(mask)], ["doc_id", _NAME, "start", "mask"]
             ).filter(keep)
 
-    marked = found.mapInArrow(mark, "doc_id long, start long, mask long")
-    return marked.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks"))
+    marked = found.mapInArrow(mark, f"doc_id long, {_NAME} long, start long, mask long")
+    return marked.groupBy("doc_id", _NAME).agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks"))
 
 
 _FIGURES = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -266,15 +275,17 @@ _FIGURES = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 def _apply(docs: DataFrame, length: int, with_text: bool) -> DataFrame:
     """All columns of ``docs`` with the text that is left, or ``doc_id`` and ``_FIGURES``."""
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    known = _named(known)
     copies = written(text_copies(known), "text_copies")
     found = repeated_windows(known, copies, length).select(
-        F.col("doc_id").alias("_doc"), F.col("starts").alias("_starts"), F.col("masks").alias("_masks"), F.lit(False).alias("_copy")
+        F.col("doc_id").alias("_doc"), F.col(_NAME).alias("_text"), F.col("starts").alias("_starts"), F.col("masks").alias("_masks"), F.lit(False).alias("_copy")
     )
     nothing = F.lit(None).cast("array<long>")
-    found = found.union(copies.select("doc_id", nothing, nothing, F.lit(True)))
+    found = found.union(copies.select("doc_id", _NAME, nothing, nothing, F.lit(True)))
     source = docs if with_text else docs.select("doc_id", "text")
-    packed = _packed(source)
-    both = packed.join(found, packed["doc_id"] == found["_doc"], "left").drop("_doc")
+    packed = _packed(_named(source))
+    same = (packed["doc_id"] == found["_doc"]) & (packed[_NAME] == found["_text"])
+    both = packed.join(found, same, "left").drop("_doc", "_text", _NAME)
     kept = [source.schema[c] for c in (source.columns if with_text else ["doc_id"])]
     schema = kept if with_text else [*kept, *T._parse_datatype_string(_FIGURES).fields]
 

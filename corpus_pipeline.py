@@ -42,10 +42,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
+    """Keep the document with the smallest id of each near-duplicate group, once; other texts under its id stay too."""
     groups = near_duplicate_groups(docs.select("doc_id", "text"))
     first = groups.where("doc_id = component_id").select("doc_id")
-    known = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return known.unionByName(docs.where(F.col("doc_id").isNull()))
 
 

@@ -66,6 +66,15 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert left.where("doc_id = 68").first()["text"] is None
 
 
+def test_texts_that_share_an_id_are_cut_one_by_one(spark):
+    rng = random.Random(8)
+    copied, passage, own, other = (_sentence(rng, "abcdeimn", 30) for _ in range(4))
+    table = [(1, copied), (2, passage), (3, copied), (3, own), (3, f"{other}|{passage}")]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    left = sorted((r["doc_id"], r["text"]) for r in repeats.remove_repeats(docs).collect())
+    assert left == sorted([(1, copied), (2, passage), (3, ""), (3, own), (3, f"{other}|")])
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     prints = {}
     for i, text, _ in rows:
