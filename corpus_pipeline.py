@@ -3,8 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, data_dir)``,
 works on every document that the step before kept, and returns a DataFrame
 that is written as Parquet and read again as the next step's ``docs``. All
-but the last return the columns of ``documents``. A row without a ``doc_id``
-cannot be judged or compared, and passes the first three steps as it is.
+but the last return the columns of ``documents``. Rows without a ``doc_id``
+are judged and compared like all others, as documents later than those with one.
 """
 
 from __future__ import annotations
@@ -23,9 +23,19 @@ from basketlens.llm.simhash import near_duplicate_groups
 from basketlens.llm.tables import corpus_table, written
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``chosen``, and those without an id."""
-    return docs.join(chosen, "doc_id", "left_semi").unionByName(docs.where(F.col("doc_id").isNull()))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` in every row, and the given one in ``_given_id``.
+
+    A missing id is made from the row's values, so that it is the same
+    whenever it is computed, and is larger than any id that counts documents.
+    """
+    made = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", made))
+
+
+def _as_given(docs: DataFrame) -> DataFrame:
+    """Undoes :func:`_keyed`."""
+    return docs.withColumn("doc_id", F.col("_given_id")).drop("_given_id")
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -37,21 +47,22 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = judge_documents(docs, corpus_table(spark, data_dir, "labels"))
-    return _only(docs, judged.where("kept").select("doc_id"))
+    keyed = _keyed(docs)
+    judged = judge_documents(keyed, corpus_table(spark, data_dir, "labels"))
+    return _as_given(keyed.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once; other texts under its id stay too."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
+    keyed = _keyed(docs)
+    groups = near_duplicate_groups(keyed.select("doc_id", "text"))
     first = groups.where("doc_id = component_id").select("doc_id")
-    known = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return known.unionByName(docs.where(F.col("doc_id").isNull()))
+    return _as_given(keyed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document already has."""
-    return _counted(remove_repeats(docs))
+    return _counted(_as_given(remove_repeats(_keyed(docs))))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
