@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.common_lines import find_common_lines
 from basketlens.llm.decontamination import FOUND, find_leaks
+from basketlens.llm.infilling import rearrange_for_infilling, with_restored_text
 from basketlens.llm.language import identify_languages, train_language_field
 from basketlens.llm.page_text import extract_page_text, fit_page_model
 from basketlens.llm.piece_sampling import sample_pieces
@@ -102,3 +104,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each crawled page, without what surrounds it."""
     return extract_page_text(corpus_table(spark, data_dir, "pages"), fit_page_model())
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document rearranged for infilling, as checksums of the result and of the text restored from it."""
+    found = with_restored_text(rearrange_for_infilling(corpus_table(spark, data_dir, "documents")))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document stand in ten documents or more, and a checksum of the text without them."""
+    found = find_common_lines(corpus_table(spark, data_dir, "documents"))
+    return found.select("doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
