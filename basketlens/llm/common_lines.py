@@ -6,9 +6,10 @@ documents per hash, partly in each task, so a line that a third of the corpus
 holds is one row per task. The second pass finds the places of common lines,
 and every document is put together again from the lines at the other places.
 
-Only hashes and places are shuffled to find them. Both small tables are
-written first, so Spark knows their size: it broadcasts them below
-``spark.sql.autoBroadcastJoinThreshold`` and joins by shuffle above it.
+Only hashes and places are shuffled to find them. The common lines are written
+first, so Spark knows their size: it broadcasts them below
+``spark.sql.autoBroadcastJoinThreshold`` and joins by shuffle above it. The
+places grow with the corpus and meet their documents in one shuffle.
 """
 
 from __future__ import annotations
@@ -49,12 +50,8 @@ def find_common_lines(
     with ``min_chars`` of 1 or more. A document of common lines only keeps an
     empty text.
     """
-    lines = docs.select(
-        F.struct("*").alias("doc"),
-        F.col("doc_id").alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-        F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"),
-    )
+    split = F.split(F.coalesce("text", F.lit("")), "\n").alias("lines")
+    lines = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), split)
     keys = lines.select(F.explode(F.array_distinct(F.transform("lines", line_key))).alias("key"))
     common = written(
         keys.where(F.char_length("key") >= min_chars)
@@ -65,14 +62,21 @@ def find_common_lines(
         "common_lines",
     )
     places = lines.select("id", "text_hash", F.posexplode("lines").alias("place", "line"))
-    dropped = written(
+    dropped = (
         places.select("id", "text_hash", "place", *_hashes(line_key(F.col("line"))))
         .join(common, ["hash_a", "hash_b"], "left_semi")
-        .groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash"))
-        .agg(F.collect_set("place").alias("dropped")),
-        "common_line_places",
+        .groupBy("id", "text_hash")
+        .agg(F.collect_set("place").alias("dropped"))
+    )
+    found = (
+        docs.select(F.struct("*").alias("doc"))
+        .join(
+            dropped.hint("merge"),
+            F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("doc.text") == F.col("text_hash")),
+            "left",
+        )
+        .select("doc", "dropped", F.split(F.coalesce("doc.text", F.lit("")), "\n").alias("lines"))
     )
-    found = lines.join(dropped, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
     others = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept = F.array_join(F.transform(others, lambda place: F.col("lines")[place]), "\n")
     return found.select(
