@@ -17,6 +17,11 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_summary(revenue.monthly_revenue(load_clean(spark, data_dir)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue changed each month: customers won, returned, grown, shrunk and lost."""
+    return revenue.revenue_bridge(load_clean(spark, data_dir))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.top_products(load_clean(spark, data_dir), 10)
 
@@ -126,3 +131,28 @@ SELECT f.cohort_month,
     + """
 FROM firsts f JOIN ret r USING (cohort_month) GROUP BY f.cohort_month"""
 )
+
+REVENUE_BRIDGE_SQL = (
+    CLEAN_LINES_SQL
+    + f""",
+spend AS (
+  SELECT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, {money_sum_sql('line_total')} AS spend
+  FROM clean WHERE invoice_ts IS NOT NULL GROUP BY ALL
+),
+months AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM (SELECT unnest(generate_series(min(month)::TIMESTAMP, max(month)::TIMESTAMP, INTERVAL 1 MONTH)) AS m FROM spend)
+),
+pairs AS (
+  SELECT m.month, c.customer_id, coalesce(s.spend, 0) AS now, coalesce(p.spend, 0) AS before, c.first
+  FROM months m CROSS JOIN (SELECT customer_id, min(month) AS first FROM spend GROUP BY customer_id) c
+  LEFT JOIN spend s ON s.customer_id = c.customer_id AND s.month = m.month
+  LEFT JOIN spend p ON p.customer_id = c.customer_id AND p.month = m.month - INTERVAL 1 MONTH
+)
+SELECT month, sum(before) AS previous_revenue, coalesce(sum(now) FILTER (WHERE first = month), 0) AS new_revenue,
+       coalesce(sum(now) FILTER (WHERE first < month AND before = 0), 0) AS returning_revenue,
+       coalesce(sum(now - before) FILTER (WHERE before > 0 AND now > before), 0) AS growth,
+       coalesce(sum(now - before) FILTER (WHERE now > 0 AND now < before), 0) AS decline,
+       coalesce(-sum(before) FILTER (WHERE now = 0), 0) AS lost_revenue, sum(now) AS revenue
+FROM pairs GROUP BY month"""
+)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, profiling
+from basketlens.operators import cleaning, deliveries, profiling
 from basketlens.operators.quantiles import approx_quantiles
 from basketlens.sources import (
     new_output_dir,
@@ -155,6 +155,18 @@ def ingest_invoice_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ledger of both deliveries that counts re-delivered lines once, with the reason where cleaning rejects a line.
+
+    Accepted and rejected lines are written to separate folders, ``rejected=false`` and ``rejected=true``.
+    """
+    feeds = [to_transactions(read_raw(spark, data_dir, name)) for name in ("invoice_lines", "invoice_typed")]
+    ledger = deliveries.reconcile(feeds)
+    path = new_output_dir(spark, "ledger")
+    ledger.withColumn("rejected", F.col("reject_reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+    return spark.read.schema(ledger.schema).parquet(path).select(*ledger.columns)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(read_table(spark, table_path(data_dir, "invoice_lines")))
 
@@ -347,6 +359,18 @@ SELECT 'typed', Invoice, StockCode, Description, CAST(Quantity AS DOUBLE),
        CAST(trunc({nan_to_null_sql('Customer_ID')}) AS BIGINT), Country
 FROM invoice_typed"""
 
+RECONCILE_DELIVERIES_SQL = f"""
+WITH feeds AS ({INGEST_INVOICE_FEEDS_SQL}),
+copies AS (
+  SELECT *, row_number() OVER (PARTITION BY source, invoice, stock_code, description, quantity, invoice_ts, price, customer_id, country) AS copy
+  FROM feeds
+),
+ledger AS (SELECT DISTINCT * EXCLUDE source FROM copies)
+SELECT * EXCLUDE copy,
+  CASE WHEN customer_id IS NULL THEN 'no_customer' WHEN coalesce(starts_with(invoice, 'C'), false) THEN 'cancelled'
+       WHEN quantity IS NULL OR quantity <= 0 THEN 'quantity' WHEN price IS NULL OR price <= 0 THEN 'price' END AS reject_reason
+FROM ledger"""
+
 COLUMN_PROFILE_SQL = """
 SELECT CAST(ordinal_position AS INTEGER) AS position, column_name, 'string' AS data_type,
   CAST(CASE column_name

@@ -10,8 +10,8 @@ import os
 
 import pytest
 
-from basketlens.plans import customers, modeling, revenue, segments, transactions
-from basketlens.streaming import incremental
+from basketlens.plans import customers, modeling, products, revenue, segments, transactions
+from basketlens.streaming import incremental, win_backs
 from tests.frames import differences, duck
 
 JOBS = {
@@ -37,6 +37,14 @@ JOBS = {
     "clipped_customer_histograms": (customers.clipped_customer_histograms, customers.CLIPPED_CUSTOMER_HISTOGRAMS_SQL),
     "monthly_revenue": (revenue.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
     "revenue_summary": (revenue.revenue_summary, revenue.REVENUE_SUMMARY_SQL),
+    "revenue_bridge": (revenue.revenue_bridge, revenue.REVENUE_BRIDGE_SQL),
+    "reconcile_deliveries": (transactions.reconcile_deliveries, transactions.RECONCILE_DELIVERIES_SQL),
+    "product_affinity": (products.product_affinity, products.PRODUCT_AFFINITY_SQL),
+    "cross_sell_offers": (products.cross_sell_offers, products.CROSS_SELL_OFFERS_SQL),
+    "match_cancellations": (products.match_cancellations, products.MATCH_CANCELLATIONS_SQL),
+    "product_table": (products.product_table, products.PRODUCT_TABLE_SQL),
+    "replenishment_reminders": (products.replenishment_reminders, products.REPLENISHMENT_REMINDERS_SQL),
+    "stream_win_backs": (win_backs.stream_win_backs, win_backs.STREAM_WIN_BACKS_SQL),
     "top_products": (revenue.top_products, revenue.TOP_PRODUCTS_SQL),
     "top_countries": (revenue.top_countries, revenue.TOP_COUNTRIES_SQL),
     "cohort_assignments": (revenue.cohort_assignments, revenue.COHORT_ASSIGNMENTS_SQL),
