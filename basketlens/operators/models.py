@@ -1,10 +1,11 @@
-"""Churn and lifetime-value models: MLlib gradient-boosted trees on three features.
+"""Churn and lifetime-value models: MLlib gradient-boosted trees on a few features.
 
-Both models read exactly ``num_transactions``, ``total_spend`` and
-``customer_lifetime_days``. Missing values are filled with exact medians,
+Both models read ``num_transactions``, ``total_spend`` and
+``customer_lifetime_days`` unless told otherwise. Missing values are filled with exact medians,
 features are standardized with the training rows' mean and population
 std, and the fitted medians, scaler and trees are kept together so that
-scoring applies the very same preparation.
+scoring applies the very same preparation. Customers without a label are
+scored but never trained on or counted in a model's quality.
 
 Note the labels: ``is_churned`` is defined from inactivity that the
 features also span, and ``future_ltv`` is spend already inside
@@ -21,7 +22,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators.evaluation import regression_metrics, roc_auc
@@ -121,8 +122,26 @@ class FittedModel:
         total = float(sum(imp))
         return [(f, float(v) / total if total > 0 else 0.0) for f, v in zip(self.features, imp)]
 
+    def save(self, path: str) -> None:
+        """Keep the model in the new folder ``path`` for :func:`load_model`."""
+        spark = SparkSession.active()
+        row = (self.kind, [self.medians[c] for c in self.features], list(self.scaler.means), list(self.scaler.stds), list(self.features))
+        schema = "kind string, medians array<double>, means array<double>, stds array<double>, features array<string>"
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{path}/preparation")
+        self.model.write().save(f"{path}/trees")
 
-def _fit_trees(train: DataFrame, label: str, kind: str, params: TreeParams):
+
+def load_model(spark: SparkSession, path: str) -> FittedModel:
+    """A model kept by :meth:`FittedModel.save`; it scores as it did then."""
+    row = spark.read.parquet(f"{path}/preparation").first()
+    trees = GBTClassificationModel if row["kind"] == "churn" else GBTRegressionModel
+    features = tuple(row["features"])
+    scaler = Scaler(features, tuple(row["means"]), tuple(row["stds"]))
+    medians = dict(zip(features, row["medians"], strict=True))
+    return FittedModel(row["kind"], medians, scaler, trees.load(f"{path}/trees"), features)
+
+
+def _fit_trees(train: DataFrame, label: str, kind: str, params: TreeParams, n_features: int):
     ensure_checkpoint_dir(train.sparkSession)
     common = dict(
         featuresCol="_features",
@@ -132,13 +151,14 @@ def _fit_trees(train: DataFrame, label: str, kind: str, params: TreeParams):
         stepSize=params.learning_rate,
         subsamplingRate=params.row_fraction,
         # A count, because a fraction is rounded up and 0.8 of three features would be all of them.
-        featureSubsetStrategy=str(max(1, int(params.feature_fraction * len(MODEL_FEATURES)))),
+        featureSubsetStrategy=str(max(1, int(params.feature_fraction * n_features))),
         maxBins=params.max_bins,
         seed=params.seed,
         cacheNodeIds=True,
         checkpointInterval=50,
     )
-    data = train.withColumn("_label", F.col(label).cast("double")).select("_features", "_label").persist()
+    data = train.withColumn("_label", F.col(label).cast("double")).select("_features", "_label")
+    data = data.where(F.col("_label").isNotNull()).persist()
     try:
         if kind == "churn":
             model = GBTClassifier(lossType="logistic", **common).fit(data)
@@ -157,14 +177,15 @@ def fit_model(
     scaler_from: DataFrame,
     medians_from: DataFrame | None = None,
     medians: dict[str, float | None] | None = None,
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> FittedModel:
     """Fit medians on ``medians_from`` (or take ``medians``), the scaler on ``scaler_from`` (filled), trees on ``rows``."""
     if medians is None:
-        medians = fit_medians(medians_from if medians_from is not None else rows)
-    scaler = fit_scaler(fill_medians(scaler_from, medians), MODEL_FEATURES)
+        medians = fit_medians(medians_from if medians_from is not None else rows, features)
+    scaler = fit_scaler(fill_medians(scaler_from, medians), features)
     prepared = _assemble(rows, medians, scaler)
-    model = _fit_trees(prepared, label, kind, params)
-    return FittedModel(kind, medians, scaler, model)
+    model = _fit_trees(prepared, label, kind, params, len(features))
+    return FittedModel(kind, medians, scaler, model, tuple(features))
 
 
 def churn_quality(scored: DataFrame, label: str = "is_churned", prob: str = "churn_prob") -> dict:
@@ -193,7 +214,7 @@ def train_churn(features: DataFrame, split: DataFrame, params: TreeParams = CHUR
     Medians come from all rows, the scaler from the training rows.
     Hold-out metrics on the test rows are kept in ``metrics``.
     """
-    rows = features.join(split.select("customer_id", "is_test"), "customer_id", "inner")
+    rows = features.where(F.col("is_churned").isNotNull()).join(split.select("customer_id", "is_test"), "customer_id", "inner")
     train = rows.where(~F.col("is_test"))
     fitted = fit_model(train, "is_churned", "churn", params, medians_from=features, scaler_from=train)
     test = fitted.score(rows.where(F.col("is_test")), "churn_prob")

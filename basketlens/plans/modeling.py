@@ -262,7 +262,7 @@ def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
     fitted on the other four folds, and the same tree settings.
     """
     feats = feature_table(spark, data_dir)
-    assigned = churn_folds(churn_split(feats), folds)
+    assigned = churn_folds(churn_split(feats), folds).where(F.col("is_churned").isNotNull())
     rows = feats.join(assigned.select("customer_id", "fold"), "customer_id", "inner").persist()
     medians = models.fit_medians(feats)
 
