@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions import money_mean, money_sum, round_half_even
+from basketlens.operators.ordering import with_positions
 
 REPORT_COLUMNS = [
     "segment",
@@ -149,3 +150,29 @@ def country_segment_mix(clean: DataFrame, segmented: DataFrame) -> DataFrame:
     return mix.withColumn(
         "revenue_share_pct", F.lit(100.0) * F.col("revenue") / F.sum("revenue").over(in_country)
     )
+
+
+CAMPAIGN_COLUMNS = ["campaign", "priority", "customer_id", "segment", "churn_prob", "forecast_spend", "offer_1", "offer_2", "offer_3"]
+
+
+def plan_campaigns(customers: DataFrame, recommendations: DataFrame, forecasts: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per campaign and customer, the customers with the highest forecast spend first.
+
+    The churn risk of a segment decides between retention, loyalty and
+    cross-selling; valuable segments are also treated as VIPs, and some get an
+    extra action. Positions within a campaign are counted over ranges of the
+    forecast, so the largest campaign is not one task's work.
+    """
+    by_risk = F.when(F.col("risk_level") == "high", "retention").when(F.col("risk_level") == "moderate", "loyalty").otherwise("cross_sell")
+    campaigns = F.array_compact(F.array(by_risk, F.when(F.col("high_value"), "vip"), F.col("extra_action")))
+    per_segment = recommendations.select("segment", F.explode(campaigns).alias("campaign"))
+    best = offers.groupBy("customer_id").agg(*[F.max(F.when(F.col("rank") == i, F.col("stock_code"))).alias(f"offer_{i}") for i in (1, 2, 3)])
+    chosen = (
+        customers.select("customer_id", "segment", "churn_prob")
+        .join(F.broadcast(per_segment), "segment")  # a few rows per segment
+        .join(forecasts.select("customer_id", "forecast_spend"), "customer_id", "left")
+        .join(best, "customer_id", "left")
+        .withColumn("order", F.coalesce("forecast_spend", F.lit(float("-inf"))))
+    )
+    placed = with_positions(chosen, [("order", False), ("customer_id", True)], ["campaign"])
+    return placed.withColumn("priority", F.col("position") + 1).select(*CAMPAIGN_COLUMNS)

@@ -12,10 +12,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions import money_mean, round_half_even
+from basketlens.functions import money_mean, money_sum, round_half_even
 from basketlens.schema import SEGMENT_NAMES
 
 RFM_LOG_COLUMNS = ["recency_log", "frequency_log", "monetary_log"]
@@ -283,3 +283,49 @@ def segment_radar(rfm_segmented: DataFrame, group: str = "segment") -> DataFrame
 
 def segment_sizes(segmented: DataFrame, label: str = "cluster") -> DataFrame:
     return segmented.groupBy(label, "segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+@dataclass(frozen=True)
+class SegmentModel:
+    """What puts a customer into a named segment: scaler of the log RFM columns, cluster centers and their names."""
+
+    scaler: Scaler
+    centers: tuple[tuple[float, ...], ...]
+    names: tuple[str, ...]
+
+    def assign(self, rfm: DataFrame, out: str = "segment") -> DataFrame:
+        """``rfm`` with the segment of the nearest center; nothing is fitted."""
+        z = [f"_z{i}" for i in range(len(self.scaler.columns))]
+        placed = self.scaler.transform(rfm, z)
+        names = F.array(*[F.lit(n) for n in self.names])
+        return placed.withColumn(out, names[nearest_center(z, self.centers)]).drop(*z)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in the new folder ``path``, one row per cluster."""
+        rows = [(i, n, list(c), list(self.scaler.means), list(self.scaler.stds)) for i, (n, c) in enumerate(zip(self.names, self.centers, strict=True))]
+        schema = "cluster int, segment string, center array<double>, means array<double>, stds array<double>"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+
+
+def load_segment_model(spark: SparkSession, path: str) -> SegmentModel:
+    """A model kept by :meth:`SegmentModel.save`."""
+    rows = spark.read.parquet(path).orderBy("cluster").collect()  # one per cluster
+    scaler = Scaler(tuple(RFM_LOG_COLUMNS), tuple(rows[0]["means"]), tuple(rows[0]["stds"]))
+    return SegmentModel(scaler, tuple(tuple(r["center"]) for r in rows), tuple(r["segment"] for r in rows))
+
+
+NOT_YET = "Not yet a customer"
+
+
+def segment_moves(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Customers and their spend by earlier and present segment: (segment_then, segment_now, customers, total_spend).
+
+    ``then`` has the earlier segment of those who were customers, ``now`` the
+    present one and ``monetary`` of all.
+    """
+    both = now.select("customer_id", F.col("segment").alias("segment_now"), "monetary").join(
+        then.select("customer_id", F.col("segment").alias("segment_then")), "customer_id", "left"
+    )
+    return both.groupBy(F.coalesce("segment_then", F.lit(NOT_YET)).alias("segment_then"), "segment_now").agg(
+        F.count("*").alias("customers"), money_sum("monetary").alias("total_spend")
+    )

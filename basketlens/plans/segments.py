@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import customers as cust
 from basketlens.operators import bootstrap, kmeans, pca, reports, stats
 from basketlens.operators import segmentation as seg
+from basketlens.operators.forecasting import features_at
 from basketlens.operators.ordering import with_positions
 from basketlens.plans.customers import CUSTOMERS_SQL
 from basketlens.plans.modeling import churn_model, feature_table
@@ -68,13 +71,18 @@ SEGMENT_CUSTOMER_COLUMNS = [
     "monetary",
 ]
 
+
+def _log_rfm() -> list[Column]:
+    return [F.log1p(c).alias(f"{c}_log") for c in ("recency", "frequency", "monetary")]
+
+
 _SEGMENTED: dict[tuple, tuple[tuple, str]] = {}
 
 
 def segment_table_path(
     spark: SparkSession, data_dir: str, k: int = 5, n_init: int = 10, preset: Preset = NOTEBOOK
 ) -> str:
-    """Fit the segmentation once per application and input; return the written table's path.
+    """Fit the segmentation once per application and input; return the folder of its ``customers`` and ``model``.
 
     The feature table is built once and reused by the clustering and the
     churn model. Clusters are named from their rounded mean R, F, M; the
@@ -87,29 +95,27 @@ def segment_table_path(
     if found is not None and found[0] == version:
         return found[1]
     feats = feature_table(spark, data_dir, preset)
-    space = seg.standardize(
-        feats.select(
-            "customer_id",
-            *[F.log1p(c).alias(f"{c}_log") for c in ("recency", "frequency", "monetary")],
-        ),
-        seg.RFM_LOG_COLUMNS,
-        seg.RFM_Z_COLUMNS,
-    ).persist()
-    labels, _ = kmeans.kmeans_segments(space, k=k, n_init=n_init)
+    logs = feats.select("customer_id", *_log_rfm())
+    scaler = seg.fit_scaler(logs, seg.RFM_LOG_COLUMNS)
+    space = scaler.transform(logs, seg.RFM_Z_COLUMNS).persist()
+    labels, fitted = kmeans.kmeans_segments(space, k=k, n_init=n_init)
     labeled = feats.join(labels, "customer_id", "inner")
     digits = 2 if preset.round_cluster_means else None
     names = seg.name_segments(seg.rank_clusters(seg.cluster_profile(labeled, digits=digits)))
     segmented = seg.assign_segments(labeled, names)
     scored = churn_model(spark, data_dir, preset).score(segmented, "churn_prob")
-    path = write_table(scored, new_output_dir(spark, "segmented_customers"))
+    path = new_output_dir(spark, "segmented_customers")
+    write_table(scored, f"{path}/customers")
+    by_cluster = {r["cluster"]: r["segment"] for r in names.collect()}  # one row per cluster
+    seg.SegmentModel(scaler, fitted.centers, tuple(by_cluster[i] for i in range(k))).save(spark, f"{path}/model")
     space.unpersist()
     _SEGMENTED[key] = (version, path)
     return path
 
 
-def segmented_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segmented_customers(spark: SparkSession, data_dir: str, preset: Preset = NOTEBOOK) -> DataFrame:
     """Every customer with features, cluster, segment and modelled churn probability."""
-    return spark.read.parquet(segment_table_path(spark, data_dir))
+    return spark.read.parquet(f"{segment_table_path(spark, data_dir, preset=preset)}/customers")
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +124,24 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented_customers(spark, data_dir).select(*SEGMENT_CUSTOMER_COLUMNS)
 
 
+def segment_migration(spark: SparkSession, data_dir: str, days: int = 90, preset: Preset = NOTEBOOK) -> DataFrame:
+    """How customers moved between segments over the last 90 days, with the money at stake.
+
+    Customers as they were then are put into today's clusters; nothing is fitted again.
+    """
+    model = seg.load_segment_model(spark, f"{segment_table_path(spark, data_dir, preset=preset)}/model")
+    clean = load_clean(spark, data_dir)
+    now = cust.latest_timestamp(clean).first()["max_ts"]
+    past = features_at(clean, now - timedelta(days=days)).select(
+        "customer_id",
+        (F.col("days_since_last_purchase") + 1).alias("recency"),
+        F.col("num_transactions").alias("frequency"),
+        F.col("total_spend").alias("monetary"),
+    )
+    dated = segmented_customers(spark, data_dir, preset).where(F.col("last_purchase").isNotNull())
+    return seg.segment_moves(model.assign(past.select("customer_id", *_log_rfm())), dated)
+
+
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-row report of the fitted segmentation."""
     return reports.segment_report(segmented_customers(spark, data_dir))

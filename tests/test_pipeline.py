@@ -7,6 +7,7 @@ the tree count.
 from __future__ import annotations
 
 import dataclasses
+import datetime
 import os
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import reports
 from basketlens.operators.models import TreeParams
-from basketlens.plans import segments
+from basketlens.plans import campaigns, segments
 from basketlens.plans.modeling import feature_table
 from basketlens.plans.presets import NOTEBOOK
 from basketlens.schema import SEGMENT_NAMES
@@ -31,7 +32,7 @@ QUICK = dataclasses.replace(
 @pytest.fixture(scope="module")
 def segmented(spark, small_dir):
     path = segments.segment_table_path(spark, small_dir, k=5, n_init=3, preset=QUICK)
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{path}/customers")
 
 
 def test_every_customer_gets_one_of_five_segments(spark, small_dir, segmented):
@@ -104,3 +105,30 @@ def test_model_jobs_keep_their_laws(spark, small_dir):
     assert ltv.metrics["train_rows"] == math.floor(0.8 * rows)
     imp = dict(ltv.importances())
     assert sum(imp.values()) == pytest.approx(1.0) and min(imp.values()) >= 0.0
+
+
+def test_moves_between_segments_add_up(spark, small_dir):
+    moves = segments.segment_migration(spark, small_dir, preset=QUICK).collect()
+    now = segments.segmented_customers(spark, small_dir, QUICK).where("last_purchase is not null")
+    latest = now.agg(F.max("last_purchase")).first()[0]
+    for name in SEGMENT_NAMES:
+        assert sum(r["customers"] for r in moves if r["segment_now"] == name) == now.where(F.col("segment") == name).count()
+    new = now.where(F.col("first_purchase") > F.lit(latest - datetime.timedelta(days=90))).count()
+    assert sum(r["customers"] for r in moves if r["segment_then"] == "Not yet a customer") == new
+    # Over no time at all nobody moves.
+    assert all(r["segment_then"] == r["segment_now"] for r in segments.segment_migration(spark, small_dir, 0, QUICK).collect())
+
+
+def test_every_segmented_customer_gets_one_campaign_by_risk(spark, small_dir):
+    lists = campaigns.plan_campaigns(spark, small_dir, QUICK, QUICK.ltv_params).toPandas()
+    customers = segments.segmented_customers(spark, small_dir, QUICK)
+    by_risk = lists[lists["campaign"].isin(["retention", "loyalty", "cross_sell"])]
+    assert sorted(by_risk["customer_id"]) == sorted(r[0] for r in customers.select("customer_id").collect())
+    own = lists.sort_values("campaign").groupby(["segment", "customer_id"])["campaign"].agg(tuple).reset_index()
+    assert own.groupby("segment")["campaign"].nunique().eq(1).all()
+    for _, rows in lists.groupby("campaign"):
+        ranked = rows.sort_values("priority")
+        assert list(ranked["priority"]) == list(range(1, len(rows) + 1))
+        want = rows.sort_values(["forecast_spend", "customer_id"], ascending=[False, True], na_position="last")
+        assert list(ranked["customer_id"]) == list(want["customer_id"])
+    assert lists["offer_1"].notna().any()
