@@ -4,16 +4,18 @@ A byte goes when a string of ``length`` bytes around it also starts in a
 document with a smaller id. The work is split by anchors (see
 :mod:`basketlens.llm.anchors`): equal windows share an anchor, so
 
-1. every task reports the anchors of its documents, and those that two
-   documents share anywhere are kept (most are not);
+1. every task reports the anchors of its texts, and those that two
+   different texts share anywhere are kept (most are not);
 2. around these anchors the text is cut out, dealt by anchor, and a
    column-wise transform finds equal windows and their first document;
 3. each document gets the windows back that an earlier one holds, and
    drops the bytes they cover.
 
-An anchor that very many documents share leaves each block of texts once. Of
-documents with one and the same text only the first takes part; the others
-consist of repeats. Texts are compressed while they are shuffled.
+An anchor that very many texts share leaves each block of texts once. If it has
+very many different surroundings, these are cut into single windows, each dealt
+by its own bytes, so that no task holds all of them. Of documents with one and
+the same text only the first takes part; the others consist of repeats. Texts
+are compressed while they are shuffled.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ from basketlens.llm.tables import written
 WINDOW_BYTES = 50
 #: Tells texts apart whose rows share a ``doc_id``.
 _NAME = "_name"
+#: Surroundings of one anchor that are compared in one task; those of more crowded anchors are cut into windows.
+CROWD = 50_000
+#: Surroundings that a task transforms at once, beside those of one anchor.
+TOGETHER = 100_000
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -74,14 +80,6 @@ def _lists(values: np.ndarray, edges: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values))
 
 
-def _pairs_by(group: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
-    """Keys and ids as one list for each value of ``group``."""
-    order = np.argsort(group, kind="stable")
-    names, heads = np.unique(group[order], return_index=True)
-    edges = np.append(heads, len(order))
-    return names, _lists(keys[order].view(np.int64), edges), _lists(ids[order], edges)
-
-
 def _shared(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (key, id) pairs in order, whether another id has the key too, and whether the pair is a key's first."""
     order = np.lexsort((ids, keys))
@@ -96,53 +94,45 @@ def _shared(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id`` and ``keys``: the anchors of each document that some other document has too."""
+    """``_name`` and ``keys``: the anchors of each text that some other text has too."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in texts.text_blocks(batches):
             runs = window_runs(block, length)
-            ids = np.asarray(batch.column("doc_id"))[runs.text]
-            keys, ids, shared, first = _shared(runs.keys, ids)
-            for known, chosen, by in ((False, first, keys), (True, shared, ids.view(np.uint64))):
-                group = (by[chosen] % np.uint64(buckets)).astype(np.int32)
-                names, key_lists, id_lists = _pairs_by(group, keys[chosen], ids[chosen])
+            names = np.asarray(batch.column(_NAME))[runs.text]
+            keys, names, shared, first = _shared(runs.keys, names)
+            # One text of the block speaks for each anchor; those that meet here need no one else to.
+            for known, chosen in ((False, first), (True, shared)):
+                bucket = (keys[chosen] % np.uint64(buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                found, heads = np.unique(bucket[order], return_index=True)
+                edges = np.append(heads, len(order))
+                lists = [_lists(x[chosen][order].view(np.int64), edges) for x in (keys, names)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array([known] * len(names), pa.bool_()), key_lists, id_lists],
-                    ["bucket", "known", "keys", "ids"],
+                    [pa.array(found), pa.array([known] * len(found), pa.bool_()), *lists], ["bucket", "known", "keys", "names"]
                 )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        keys, names = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for batch in batches:
             known = batch.column("known")
-            for part, sure in ((batch.filter(known), True), (batch.filter(pc.invert(known)), False)):
-                if not part.num_rows:
-                    continue
-                some_keys, some_ids = (np.asarray(part.column(c).flatten()) for c in ("keys", "ids"))
-                if sure:
-                    yield listed(some_keys, some_ids)
-                else:
-                    keys.append(some_keys)
-                    ids.append(some_ids)
-        own_keys, own_ids, shared, _ = _shared(np.concatenate(keys), np.concatenate(ids))
-        yield listed(own_keys[shared], own_ids[shared])
-
-    def listed(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        names, key_lists, _ = _pairs_by(ids, keys, ids)
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), key_lists], ["doc_id", "keys"])
-
-    reported = docs.mapInArrow(report, "bucket int, known boolean, keys array<long>, ids array<long>")
-    met = reported.repartition(buckets, "bucket").mapInArrow(meet, "doc_id long, keys array<long>")
-    return met.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
-
-
-def _passages(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+            sure, open_ = batch.filter(known), batch.filter(pc.invert(known))
+            yield pa.RecordBatch.from_arrays([sure.column(c).flatten() for c in ("names", "keys")], [_NAME, "key"])
+            keys.append(np.asarray(open_.column("keys").flatten()))
+            names.append(np.asarray(open_.column("names").flatten()))
+        own_keys, own_names, shared, _ = _shared(np.concatenate(keys), np.concatenate(names))
+        yield pa.RecordBatch.from_arrays([pa.array(own_names[shared]), pa.array(own_keys[shared])], [_NAME, "key"])
+
+    reported = docs.mapInArrow(report, "bucket int, known boolean, keys array<long>, names array<long>")
+    met = reported.repartition(buckets, "bucket").mapInArrow(meet, f"{_NAME} long, key long")
+    return met.groupBy(_NAME).agg(F.collect_set("key").alias("keys"))
+
+
+def _passages(docs: DataFrame, length: int) -> DataFrame:
     """The text around each shared anchor: one row per run of windows; the anchor stands ``lead`` bytes into ``context``."""
-    # By doc_id alone, so that the texts are shuffled once for both joins.
-    names = copies.groupBy("doc_id").agg(F.collect_set(_NAME).alias("_copies"))
-    firsts = _packed(docs).join(names, "doc_id", "left").where(~F.coalesce(F.array_contains("_copies", F.col(_NAME)), F.lit(False)))
-    together = firsts.drop("_copies").join(shared_anchors(docs, length), "doc_id")
+    firsts = docs.groupBy(_NAME).agg(F.min("doc_id").alias("doc_id"))
+    together = _packed(docs).join(firsts.join(shared_anchors(docs, length), _NAME), ["doc_id", _NAME])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in texts.text_blocks(_unpacked(batches)):
@@ -163,12 +153,33 @@ def _passages(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
                     pa.array(np.asarray(batch.column(_NAME))[runs.text]),
                     pa.array(runs.starts - block.bounds[runs.text]),
                     pa.array(runs.leads, pa.int32()),
+                    pa.array(runs.keys.view(np.int64)),
                     pa.array(context, pa.binary()),
                 ],
-                ["doc_id", _NAME, "start", "lead", "context"],
+                ["doc_id", _NAME, "start", "lead", "anchor", "context"],
             )
 
-    return together.mapInArrow(cut, f"doc_id long, {_NAME} long, start long, lead int, context binary")
+    return together.mapInArrow(cut, f"doc_id long, {_NAME} long, start long, lead int, anchor long, context binary")
+
+
+def _spread(passages: DataFrame, length: int, crowd: int) -> DataFrame:
+    """``passages`` with those of anchors that have more than ``crowd`` cut into single windows, each its own anchor."""
+    crowded = written(
+        passages.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor", F.lit(True).alias("crowded")),
+        "crowded_anchors",
+    )
+    windows = F.sequence(F.lit(0), F.octet_length("context") - length)
+    shift = F.explode(F.when(F.col("crowded"), windows).otherwise(F.array(F.lit(-1))))
+    window = F.substring("context", F.col("shift") + 1, F.lit(length))
+    single = F.col("shift") >= 0
+    return passages.join(crowded, "anchor", "left").select("*", shift.alias("shift")).select(
+        "doc_id",
+        _NAME,
+        (F.col("start") + F.greatest("shift", F.lit(0))).alias("start"),
+        F.when(single, 0).otherwise(F.col("lead")).alias("lead"),
+        F.when(single, F.xxhash64(window)).otherwise(F.col("anchor")).alias("anchor"),
+        F.when(single, window).otherwise(F.col("context")).alias("context"),
+    )
 
 
 def _code() -> Column:
@@ -196,41 +207,49 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield merged()
 
 
-def _first_documents(passages: DataFrame, length: int) -> DataFrame:
+def _whole_anchors(batches: Iterator[pa.RecordBatch], together: int) -> Iterator[pa.RecordBatch]:
+    """Distinct rows of batches sorted by anchor, some ``together`` at a time, the rows of an anchor never apart."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) <= together:
+            continue
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]  # far less than a chunk can hold
+        anchors = np.asarray(rows.column("anchor"))
+        end = int(np.flatnonzero(anchors == anchors[-1])[0])
+        if end:
+            yield from _distinct(iter([rows.slice(0, end)]))
+        held = list(_distinct(iter([rows.slice(end)])))
+    if held:
+        yield from _distinct(iter([pa.Table.from_batches(held).combine_chunks().to_batches()[0]]))
+
+
+def _first_documents(passages: DataFrame, length: int, together: int) -> DataFrame:
     """For each distinct surrounding (``code``) the first document of each of its windows."""
-    some = passages.select("doc_id", "lead", "context", _code().alias("code"))
+    some = passages.select("doc_id", "lead", "anchor", "context", _code().alias("code"))
     alone = some.mapInArrow(_distinct, some.schema)
-    anchor = F.xxhash64(F.substring("context", F.col("lead") + 1, F.lit(GRAM)))
     most = length  # an anchor lies less than a window after the first window's start
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = list(_distinct(batches))
-        while len(merged) > 1:
-            merged = list(_distinct(iter([pa.Table.from_batches(merged).combine_chunks().to_batches()[0]])))
-        if not merged:
-            return
-        rows = merged[0]
-        n = rows.num_rows
-        context = rows.column("context").cast(pa.large_binary())
-        bounds = np.frombuffer(context.buffers()[1], np.int64)[context.offset : context.offset + n + 1]
-        data, sizes = np.frombuffer(context.buffers()[2], np.uint8), np.diff(bounds)
-        starts = most - np.asarray(rows.column("lead")).astype(np.int64)
-        columns = np.zeros((int((starts + sizes).max()), n), np.uint8)
-        for a in range(0, n, 10_000):
-            b = min(n, a + 10_000)
-            string = np.repeat(np.arange(a, b), sizes[a:b])
-            columns[np.arange(bounds[a], bounds[b]) - bounds[string] + starts[string], string] = data[bounds[a] : bounds[b]]
-        edges = np.concatenate([[0], np.cumsum(sizes - length + 1)])
-        first = np.zeros(edges[-1], np.int64)
-        owners = np.asarray(rows.column("doc_id"))
-        for begin, strings, owner in first_owners(columns, owners, length, starts, starts + sizes):
-            first[edges[strings] + begin - starts[strings]] = owner
-        for a in range(0, n, 10_000):
-            b = min(n, a + 10_000)
-            lists = _lists(first[edges[a] : edges[b]], edges[a : b + 1] - edges[a])
-            yield pa.RecordBatch.from_arrays([rows.column("code")[a:b], lists], ["code", "first"])
-
-    dealt = alone.withColumn("anchor", anchor).repartition("anchor").drop("anchor")
+        for rows in _whole_anchors(batches, together):
+            n = rows.num_rows
+            context = rows.column("context").cast(pa.large_binary())
+            bounds = np.frombuffer(context.buffers()[1], np.int64)[context.offset : context.offset + n + 1]
+            data, sizes = np.frombuffer(context.buffers()[2], np.uint8), np.diff(bounds)
+            starts = most - np.asarray(rows.column("lead")).astype(np.int64)
+            columns = np.zeros((int((starts + sizes).max()), n), np.uint8)
+            for a in range(0, n, 10_000):
+                b = min(n, a + 10_000)
+                string = np.repeat(np.arange(a, b), sizes[a:b])
+                columns[np.arange(bounds[a], bounds[b]) - bounds[string] + starts[string], string] = data[bounds[a] : bounds[b]]
+            edges = np.concatenate([[0], np.cumsum(sizes - length + 1)])
+            first = np.zeros(edges[-1], np.int64)
+            owners = np.asarray(rows.column("doc_id"))
+            for begin, strings, owner in first_owners(columns, owners, length, starts, starts + sizes):
+                first[edges[strings] + begin - starts[strings]] = owner
+            yield pa.RecordBatch.from_arrays([rows.column("code"), _lists(first, edges)], ["code", "first"])
+
+    dealt = alone.repartition("anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(transform, "code long, first array<long>")
 
 
@@ -242,14 +261,14 @@ def text_copies(docs: DataFrame) -> DataFrame:
     return named.join(several, "name").where("doc_id > first").select("doc_id", _NAME).distinct()
 
 
-def repeated_windows(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``_name``, ``starts`` and ``masks``: bit j of a mask is set if an earlier document has the window at start + j.
 
-    Texts in ``copies`` are left out.
+    Of equal texts only the first is looked at.
     """
-    passages = written(_passages(docs, copies, length), "shared_passages")
+    passages = _spread(written(_passages(docs, length), "shared_passages"), length, CROWD)
     places = passages.select("doc_id", _NAME, "start", _code().alias("code"))
-    found = places.join(_first_documents(passages, length), "code").select("doc_id", _NAME, "start", "first")
+    found = places.join(_first_documents(passages, length, TOGETHER), "code").select("doc_id", _NAME, "start", "first")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -277,7 +296,7 @@ def _apply(docs: DataFrame, length: int, with_text: bool) -> DataFrame:
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     known = _named(known)
     copies = written(text_copies(known), "text_copies")
-    found = repeated_windows(known, copies, length).select(
+    found = repeated_windows(known, length).select(
         F.col("doc_id").alias("_doc"), F.col(_NAME).alias("_text"), F.col("starts").alias("_starts"), F.col("masks").alias("_masks"), F.lit(False).alias("_copy")
     )
     nothing = F.lit(None).cast("array<long>")

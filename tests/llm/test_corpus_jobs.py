@@ -51,7 +51,11 @@ def docs(spark, rows):
     return spark.createDataFrame([(*r, 0.5, 3) for r in rows], SCHEMA).repartition(3)
 
 
-def test_repeated_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize(("crowd", "together"), [(repeats.CROWD, repeats.TOGETHER), (3, 7)])
+def test_repeated_passages_match_brute_force(docs, rows, monkeypatch, crowd, together):
+    """With small limits, common passages are cut into windows, and a task transforms a few surroundings at a time."""
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     first: dict[bytes, int] = {}
     texts = {i: (t or "").encode() for i, t, _ in rows}
     for i, t in sorted(texts.items()):
