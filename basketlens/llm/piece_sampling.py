@@ -30,7 +30,12 @@ from basketlens.llm import texts
 from basketlens.llm.texts import TextBlock
 
 _SPACE, _LINE_END = 0x20, 0x0A
-_BLOCK_BYTES = 1 << 19
+_BLOCK_BYTES = 1 << 20
+#: Bytes of distinct words whose lattice a worker keeps from block to block before it starts afresh.
+_KEPT_BYTES = 1 << 20
+#: Highest bits of a piece's key that find its place in the vocabulary.
+_SLOT_BITS = 20
+_SLOT_SHIFT = np.uint64(64 - _SLOT_BITS)
 #: Ranks added before the logarithm, so that the first merges don't take nearly all of the probability.
 _RANK_OFFSET = 100
 
@@ -61,15 +66,30 @@ class Vocabulary:
         data = np.frombuffer(b"".join(p for p, _ in pieces), np.uint8)
         ends = np.cumsum([len(p) for p, _ in pieces])
         starts = np.concatenate([[0], ends[:-1]])
-        keys = texts.span_keys(texts.running_hash(data), starts, ends)
+        keys = texts.span_sums(texts.running_hash(data), starts, ends)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array([i for _, i in pieces])[order]
         self.lengths = np.unique(ends - starts)
-        self.likely = np.zeros(1 << 20, bool)
-        self.likely[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+        # Where the keys with the same highest bits begin, and how many of them there are at most.
+        self.slots = np.full(1 << _SLOT_BITS, -1, np.int32)
+        high, heads, sizes = np.unique(self.keys >> _SLOT_SHIFT, return_index=True, return_counts=True)
+        self.slots[high] = heads
+        self.per_slot = int(sizes.max(initial=0))
         weight = -np.log(np.arange(size) + _RANK_OFFSET)
         self.weight = weight - np.logaddexp.reduce(weight)
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key in ``keys``, or -1."""
+        place = self.slots[keys >> _SLOT_SHIFT]
+        open_ = np.flatnonzero(place >= 0)
+        for _ in range(self.per_slot):
+            open_ = open_[self.keys[place[open_]] != keys[open_]]
+            place[open_] += 1
+            place[open_[place[open_] == len(self.keys)]] = -1
+            open_ = open_[place[open_] >= 0]
+        place[open_] = -1
+        return place
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids were made from."""
         joined = b"".join([self.bytes[i] for i in ids.tolist()])
@@ -114,12 +134,9 @@ def build_lattice(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary)
             break
         whole = opens[at + length]
         start = at[whole]
-        keys = texts.span_keys(running, start, start + length)
-        maybe = vocabulary.likely[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)]
-        start, keys, last = start[maybe], keys[maybe], char_end[whole][maybe]
-        place = np.minimum(np.searchsorted(vocabulary.keys, keys), len(vocabulary.keys) - 1)
-        hit = vocabulary.keys[place] == keys
-        start, last = start[hit], last[hit]
+        place = vocabulary.find(texts.span_sums(running, start, start + length))
+        hit = np.flatnonzero(place >= 0)
+        start, last = start[hit], char_end[whole][hit]
         alone[start[last == start + length]] = True
         sources.append(start)
         targets.append(start + length)
@@ -130,41 +147,95 @@ def build_lattice(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary)
     source = np.concatenate([*sources, spelled])
     target = np.concatenate([*targets, spelled + 1])
     piece = np.concatenate([*ids, vocabulary.byte_ids[data[spelled]]])
-    order = np.lexsort((source, end_of[source] - source))
+    order = np.argsort(source, kind="stable")
     source, target, piece = source[order], target[order], piece[order]
+    done = target == end_of[source]
     # Total weight of each node's segmentations, from the words' ends backwards.
     total = np.full(n + 1, -np.inf)
     weight = vocabulary.weight[piece]
     level = end_of[source] - source
-    steps = np.searchsorted(level, np.arange(1, int(level.max(initial=0)) + 2))
+    longest = int(level.max(initial=0))
+    by_level = np.argsort(level.astype(np.uint16) if longest < 1 << 16 else level, kind="stable")
+    steps = np.concatenate([[0], np.cumsum(np.bincount(level, minlength=longest + 1))])
     score = np.empty(len(source))
-    done = target == end_of[source]
     for a, b in zip(steps[:-1], steps[1:], strict=True):
         if a == b:
             continue
-        score[a:b] = weight[a:b] + np.where(done[a:b], 0.0, total[target[a:b]])
-        edge = np.flatnonzero(np.concatenate([[True], source[a + 1 : b] != source[a : b - 1]]))
-        total[source[a:b][edge]] = np.logaddexp.reduceat(score[a:b], edge)
+        edges = by_level[a:b]
+        own = weight[edges] + np.where(done[edges], 0.0, total[target[edges]])
+        node = source[edges]
+        head = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+        total[node[head]] = np.logaddexp.reduceat(own, head)
+        score[edges] = own
     log_prob = score - total[source]
-    order = np.argsort(source, kind="stable")
-    source, log_prob = source[order], log_prob[order]
-    share = np.cumsum(np.exp(log_prob))
-    first = np.searchsorted(source, source)
-    reach = source + np.minimum(share - np.where(first > 0, share[first - 1], 0.0), 1.0)
-    last = np.append(source[1:] != source[:-1], True)[: len(source)]
+    chance = np.exp(log_prob)
+    share = np.concatenate([[0.0], np.cumsum(chance)])
+    heads = np.concatenate([[0], np.cumsum(np.bincount(source, minlength=n + 1))])
+    reach = source + np.minimum(share[1:] - share[heads[source]], 1.0)
+    last = heads[1:][np.diff(heads) > 0] - 1
     reach[last] = source[last] + 1
-    heads = np.searchsorted(source, np.arange(n + 1))
-    return Lattice(bounds[:-1], heads, piece[order], np.where(done, -1, target)[order], reach, log_prob, _beside(source, log_prob))
+    return Lattice(
+        bounds[:-1], heads[:-1], piece.astype(np.int32), np.where(done, -1, target).astype(np.int32), reach, log_prob, _beside(source, chance)
+    )
 
 
-def _beside(source: np.ndarray, log_prob: np.ndarray) -> np.ndarray:
-    """Probability of the other edges of each edge's node, exact also where one edge has nearly all of it."""
-    chance = np.exp(log_prob)
+class WordLattices:
+    """The lattice of all words met so far; most words of a block are in it already."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.lattice = build_lattice(np.zeros(0, np.uint8), np.zeros(1, np.int64), self.vocabulary)
+
+    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Number of each word ``data[starts[i]:ends[i]]`` in ``lattice``, which takes in those that are new."""
+        if len(self.lattice.first) > _KEPT_BYTES:
+            self._forget()
+        keys, example, word = np.unique(
+            texts.span_keys(texts.running_hash(data), starts, ends), return_index=True, return_inverse=True
+        )
+        place = np.searchsorted(self.keys, keys)
+        new = np.append(self.keys, np.uint64(0))[place] != keys
+        new |= place == len(self.keys)
+        if new.any():
+            begins, sizes = starts[example[new]], (ends - starts)[example[new]]
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            distinct = data[np.arange(bounds[-1]) + np.repeat(begins - bounds[:-1], sizes)]
+            numbers = len(self.lattice.roots) + np.arange(len(sizes))
+            self.lattice = _joined(self.lattice, build_lattice(distinct, bounds, self.vocabulary))
+            self.numbers = np.insert(self.numbers, place[new], numbers)
+            self.keys = np.insert(self.keys, place[new], keys[new])
+        return self.numbers[np.searchsorted(self.keys, keys)][word]
+
+
+def _joined(one: Lattice, two: Lattice) -> Lattice:
+    """Both lattices as one; the words of ``two`` are numbered after those of ``one``."""
+    nodes, edges = len(one.first) - 1, len(one.ids)
+    return Lattice(
+        np.concatenate([one.roots, two.roots + nodes]),
+        np.concatenate([one.first[:-1], two.first + edges]),
+        np.concatenate([one.ids, two.ids]),
+        np.concatenate([one.targets, np.where(two.targets < 0, -1, two.targets + nodes).astype(np.int32)]),
+        np.concatenate([one.reach, two.reach + nodes]),
+        np.concatenate([one.log_prob, two.log_prob]),
+        np.concatenate([one.beside, two.beside]),
+    )
+
+
+def _beside(source: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Probability of the other edges of each edge's node, exact also where one edge has nearly all of it.
+
+    ``source`` rises, so the edges of a node stand together.
+    """
     if not len(source):
         return chance
-    order = np.lexsort((-chance, source))
     heads = np.flatnonzero(np.concatenate([[True], source[1:] != source[:-1]]))
-    top = order[heads]
+    sizes = np.diff(np.append(heads, len(source)))
+    top = np.flatnonzero(chance == np.repeat(np.maximum.reduceat(chance, heads), sizes))
+    top = top[np.concatenate([[True], source[top[1:]] != source[top[:-1]]])]  # one of equals
     small = chance.copy()
     small[top] = 0.0
     out = 1 - chance
@@ -196,7 +267,11 @@ class Draws:
         owners, found = [], []
         step = 0
         while len(live):
-            edge = np.searchsorted(self.lattice.reach, node + _uniform(seeds[live], step), "left")
+            edge = self.lattice.first[node]
+            aim, passing = node + _uniform(seeds[live], step), np.arange(len(live))
+            while len(passing):
+                passing = passing[self.lattice.reach[edge[passing]] < aim[passing]]
+                edge[passing] += 1
             piece = self.lattice.ids[edge]
             owners.append(live)
             found.append(piece)
@@ -206,8 +281,11 @@ class Draws:
             node = self.lattice.targets[edge]
             live, node = live[node >= 0], node[node >= 0]
             step += 1
-        order = np.argsort(np.concatenate(owners), kind="stable") if n else np.zeros(0, np.int64)
-        return self._add(np.concatenate(found)[order] if n else self.ids[:0], lengths, log_prob, rest)
+        begins = np.cumsum(lengths) - lengths
+        ids = np.empty(lengths.sum(), np.int64)
+        for number, (owner, piece) in enumerate(zip(owners, found, strict=True)):
+            ids[begins[owner] + number] = piece
+        return self._add(ids, lengths, log_prob, rest)
 
     def draw_others(self, words: np.ndarray, banned: list[tuple[int, ...]], seeds: np.ndarray) -> np.ndarray:
         """Draw a segmentation of each word that is none of its ``banned`` ones; returns their numbers in the pool.
@@ -317,18 +395,13 @@ class Samples:
     cut: np.ndarray
 
 
-def sample_block(block: TextBlock, seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> Samples:
+def sample_block(block: TextBlock, seeds: np.ndarray, lattices: WordLattices, k: int) -> Samples:
     """Up to ``k`` different segmentations of each text, highest perturbed log probability first."""
     n = len(block)
     data, starts, text = _words(block)
     ends = np.append(starts[1:], len(data))
-    _, example, word = np.unique(
-        texts.span_keys(texts.running_hash(data), starts, ends), return_index=True, return_inverse=True
-    )
-    sizes = (ends - starts)[example]
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    distinct = data[np.arange(bounds[-1]) + np.repeat(starts[example] - bounds[:-1], sizes)]
-    pool = Draws(build_lattice(distinct, bounds, vocabulary))
+    word = lattices.find(data, starts, ends)
+    pool = Draws(lattices.lattice)
     first = np.searchsorted(text, np.arange(n + 1))
     place = np.arange(len(text)) - first[text]
     own = texts.mix(seeds + np.uint64(1))
@@ -387,14 +460,14 @@ def sample_block(block: TextBlock, seeds: np.ndarray, vocabulary: Vocabulary, k:
     return out
 
 
-_VOCABULARIES: dict[str, Vocabulary] = {}
+_LATTICES: dict[str, WordLattices] = {}
 
 
-def _vocabulary(path: str) -> Vocabulary:
-    """The worker's own copy, kept from task to task."""
-    if path not in _VOCABULARIES:
-        _VOCABULARIES[path] = Vocabulary(path)
-    return _VOCABULARIES[path]
+def _word_lattices(path: str) -> WordLattices:
+    """The worker's own vocabulary and lattices, kept from task to task."""
+    if path not in _LATTICES:
+        _LATTICES[path] = WordLattices(Vocabulary(path))
+    return _LATTICES[path]
 
 
 def sample_pieces(docs: DataFrame, model_path: str, k: int = 2) -> DataFrame:
@@ -412,13 +485,13 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2) -> DataFrame:
     slim = docs.select("doc_id", "text")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(model_path)
+        lattices = _word_lattices(model_path)
         for batch, block in texts.text_blocks(batches, block_bytes=_BLOCK_BYTES):
             ids = batch.column("doc_id").to_pylist()
             names = np.frombuffer("\n".join(map(str, ids)).encode() + b"\n", np.uint8)
             ends = np.flatnonzero(names == _LINE_END)
             seeds = texts.span_keys(texts.running_hash(names), np.concatenate([[0], ends[:-1] + 1]), ends)
-            found = sample_block(block, seeds, vocabulary, k)
+            found = sample_block(block, seeds, lattices, k)
             text = np.array(found.text, np.int64)
             log_prob = np.array(found.log_prob)
             over = np.minimum(log_prob - found.cut[text], 700.0)
@@ -428,7 +501,7 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2) -> DataFrame:
             seen: dict[int, int] = {}
             for row, i in enumerate(found.text):
                 turn[row] = seen[i] = seen.get(i, -1) + 1
-            restored = [vocabulary.decode(x).encode() == block.text(i) for i, x in zip(found.text, found.ids, strict=True)]
+            restored = [lattices.vocabulary.decode(x).encode() == block.text(i) for i, x in zip(found.text, found.ids, strict=True)]
             edges = np.concatenate([[0], np.cumsum([len(x) for x in found.ids])])
             pieces = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(found.ids), pa.int32()))
             yield pa.RecordBatch.from_arrays(

@@ -118,10 +118,15 @@ def running_hash(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def span_sums(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """As :func:`span_keys` but with bits less well spread, the highest best; for fast look-ups."""
+    unpowers = _powers(_UNBASE, max(21, int(len(running)).bit_length()))
+    return (running[ends] - running[starts]) * unpowers[starts]
+
+
 def span_keys(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit key of each byte range: equal bytes have equal keys, in any block and task."""
-    unpowers = _powers(_UNBASE, max(21, int(len(running)).bit_length()))
-    return mix((running[ends] - running[starts]) * unpowers[starts] + (ends - starts).astype(np.uint64))
+    return mix(span_sums(running, starts, ends) + (ends - starts).astype(np.uint64))
 
 
 def runs_of_words(keys: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

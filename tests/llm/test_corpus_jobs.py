@@ -16,7 +16,7 @@ from basketlens.llm.fm_index import FMIndex, suffix_order
 from basketlens.llm.html_tree import read_page
 from basketlens.llm.language import identify_languages, train_language_field
 from basketlens.llm.page_text import extract_page_text, fit_page_model
-from basketlens.llm.piece_sampling import Vocabulary, sample_block, sample_pieces
+from basketlens.llm.piece_sampling import Vocabulary, WordLattices, sample_block, sample_pieces
 from basketlens.llm.quality_classifier import classify_quality
 from basketlens.llm.quality_rules import judge_documents
 from basketlens.llm.sharding import shard_by_bytes
@@ -277,7 +277,7 @@ def test_every_segmentation_is_drawn_however_improbable():
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     block = TextBlock(np.frombuffer(b"A.Aa", np.uint8), np.array([0, 2, 3, 4]))
     for k, most in ((2, 2), (9, 9)):
-        found = sample_block(block, texts.mix(np.arange(1, 4, dtype=np.uint64)), vocabulary, k)
+        found = sample_block(block, texts.mix(np.arange(1, 4, dtype=np.uint64)), WordLattices(vocabulary), k)
         drawn = [{tuple(ids.tolist()) for t, ids in zip(found.text, found.ids, strict=True) if t == i} for i in range(3)]
         assert [found.text.count(i) for i in range(3)] == [len(x) for x in drawn]
         assert all(2 <= len(x) <= most for x in drawn)
@@ -289,7 +289,7 @@ def test_second_draws_follow_the_probabilities_without_the_first():
     n = 20_000
     words = TextBlock(np.frombuffer(b"the" * n, np.uint8), np.arange(n + 1) * 3)
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = sample_block(words, texts.mix(np.arange(1, n + 1, dtype=np.uint64)), vocabulary, 2)
+    found = sample_block(words, texts.mix(np.arange(1, n + 1, dtype=np.uint64)), WordLattices(vocabulary), 2)
     drawn: dict[int, list[tuple[int, ...]]] = {}
     chance = {}
     for text, ids, log_prob in zip(found.text, found.ids, found.log_prob, strict=True):
