@@ -16,6 +16,7 @@ statistics on ``first_doc`` and ``last_doc`` skip all blocks but the one asked f
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -33,7 +34,9 @@ FILE_SCHEMA = (
     "doc_ids array<long>, offsets array<long>, packed binary"
 )
 #: Distinct pieces that a worker remembers between texts before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: New pieces that the tokenizer gets as one text.
+_TOGETHER = 4096
 #: A space before a visible character always starts a new token of a byte-level vocabulary.
 _CUT = re.compile(r" (?=\S)")
 _NOT_PLAIN = re.compile(r" (?:\s|$)")
@@ -69,7 +72,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        size = self.tokenizer.get_vocab_size()
+        self.bits = max(1, (size - 1).bit_length())
+        # Byte-level vocabularies write a space as Ġ.
+        self.after_space = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self._forget()
 
     def _forget(self) -> None:
@@ -77,13 +83,19 @@ class PieceEncoder:
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[str | bytes]) -> None:
-        self.index.update(zip(pieces, range(len(self.index), len(self.index) + len(pieces)), strict=True))
-        plain = [p.decode() if isinstance(p, bytes) else " " + p for p in pieces]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths)])
+        # Pieces that follow a space and hold none are encoded many at a time: each space starts the next one.
+        simple = [p for p in pieces if isinstance(p, str) and " " not in p]
+        other = [p for p in pieces if isinstance(p, bytes) or " " in p]
+        self.index.update(zip(simple + other, range(len(self.index), len(self.index) + len(pieces)), strict=True))
+        joined = [" " + " ".join(simple[i : i + _TOGETHER]) for i in range(0, len(simple), _TOGETHER)]
+        plain = [p.decode() if isinstance(p, bytes) else " " + p for p in other]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined + plain, add_special_tokens=False)]
+        many = np.concatenate([self.ids[:0], *found[: len(joined)]])
+        ends = np.append(np.flatnonzero(self.after_space[many]), len(many))[1:]
+        lengths = np.array([len(ids) for ids in found[len(joined) :]], np.int64)
+        ends = np.concatenate([ends, len(many) + np.cumsum(lengths)])
+        self.bounds = np.concatenate([self.bounds, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, many, *found[len(joined) :]])
 
     def encode(self, batch: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the batch in order, ``end_id`` after each text, and where each text's ids start and end."""
@@ -113,6 +125,7 @@ _ENCODERS: dict[str, PieceEncoder] = {}
 def _encoder(path: str) -> PieceEncoder:
     """The worker's own encoder, kept from task to task."""
     if path not in _ENCODERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core already has a task
         _ENCODERS[path] = PieceEncoder(path)
     return _ENCODERS[path]
 
