@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
+# Up to the end of a tag, read once and never again: a quote counts only right after an equals sign, as in browsers.
+_REST = r"(?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))|[^>])*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|iframe|svg|annotation-xml|annotation|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>"
-    r"|([^<]+|<)",
+    rf"|<(script|style|noscript|template|title|textarea|iframe|svg|annotation-xml|annotation|select)\b{_REST}(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_REST})(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)"
+    r"|([^<]++|<)",
     re.DOTALL | re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+_ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'][^\s]*)))?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Start tags that leave the head open; any other one, or text, begins the body.
@@ -76,6 +79,16 @@ def read_page(source: str) -> Page:
     page, stack, block, in_head = Page(), [0], 0, False
     elements = page.elements
     links = 0
+    open_tags: Counter[str] = Counter()
+
+    def close(at: int) -> None:
+        """Leave the open elements from place ``at`` of the stack on."""
+        nonlocal links
+        left = Counter(elements[i].tag for i in stack[at:])
+        open_tags.subtract(left)
+        links -= left["a"]
+        del stack[at:]
+
     for m in _TOKEN.finditer(source):
         if m[5] is not None:
             if m[5].isspace() and (in_head or not page.runs):
@@ -104,21 +117,17 @@ def read_page(source: str) -> Page:
         elif tag == "br":
             page.runs.append((stack[-1], block, " "))
         if m[2]:
-            for at in range(len(stack) - 1, 0, -1):
-                if elements[stack[at]].tag == tag:
-                    links -= sum(elements[i].tag == "a" for i in stack[at:])
-                    del stack[at:]
-                    break
+            if open_tags[tag] > 0:
+                close(next(at for at in range(len(stack) - 1, 0, -1) if elements[stack[at]].tag == tag))
             continue
-        close, barrier = _CLOSES.get(tag, (set(), set()))
+        ended, barrier = _CLOSES.get(tag, (set(), set()))
         if tag in BLOCKS:
-            close, barrier = close | {"p"}, barrier | (_HOLDERS - close)
-        if close:
+            ended, barrier = ended | {"p"}, barrier | (_HOLDERS - ended)
+        if any(open_tags[name] > 0 for name in ended):
             for at in range(len(stack) - 1, 0, -1):
                 name = elements[stack[at]].tag
-                if name in close:
-                    links -= sum(elements[i].tag == "a" for i in stack[at:])
-                    del stack[at:]
+                if name in ended:
+                    close(at)
                     break
                 if name in barrier:
                     break
@@ -130,5 +139,6 @@ def read_page(source: str) -> Page:
         elements[parent].children += 1
         if not m[4].endswith("/"):
             stack.append(len(elements) - 1)
+            open_tags[tag] += 1
             links += tag == "a"
     return page

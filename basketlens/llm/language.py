@@ -10,25 +10,23 @@ largest share of its words.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from basketlens.functions import uniform_hash
 from basketlens.llm import texts
 from basketlens.llm.texts import TextBlock
 
 UNDETERMINED = "und"
 #: Documents that the field is fitted on, chosen by a hash of their id.
-TRAINING_DOCS = 3_000
+TRAINING_DOCS = 250
 #: Documents of each language that is rarer among them, chosen the same way, so that every language is learned.
-LANGUAGE_DOCS = 100
-#: Words taken from each of them, from a place in the text that the hash of its id names.
-TRAINING_WORDS = 60
+LANGUAGE_DOCS = 60
 _FEATURE_BITS = 18
 _ROUNDS = 40
 
@@ -192,40 +190,37 @@ def fit_language_field(words: list[bytes], labels: np.ndarray, first: np.ndarray
     return field
 
 
-def _training_rows(docs: DataFrame, max_docs: int, max_words: int, per_language: int) -> list[Row]:
-    """``lang`` and a ``part`` of the first ``max_docs`` documents by hash, and of the first ``per_language`` of each language."""
-    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 8 * max_words, F.lit(1))) + 1
-    labelled = docs.where("lang is not null and text is not null").select(
-        "lang", F.xxhash64("doc_id").alias("order"), "doc_id", F.substring("text", place.cast("int"), F.lit(8 * max_words)).alias("part")
-    )
-    rows = labelled.orderBy("order", "doc_id", "lang").limit(max_docs).collect()
-    if len(rows) < max_docs:
-        return rows
-    counts = Counter(r["lang"] for r in rows)
-    common = [lang for lang, n in counts.items() if n >= per_language]
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id"))
-    rare = labelled.where(~F.col("lang").isin(common)).withColumn("turn", turn).where(F.col("turn") <= per_language)
-    rows = [r for r in rows if r["lang"] in common] + rare.drop("turn").collect()
-    return sorted(rows, key=lambda r: r["order"])
+def _training_rows(docs: DataFrame, max_docs: int, per_language: int) -> list[Row]:
+    """``lang`` and ``text`` of a sample by hash: about ``max_docs`` documents, and ``per_language`` of each rarer language.
+
+    The shares follow from a count per language, so every task sends its part of the sample and no more.
+    """
+    labelled = docs.where("lang is not null").select("lang", "text", "doc_id")
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))  # one row per language
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    share = F.greatest(F.lit(max_docs / total), F.lit(per_language) / F.col("n"))
+    place = uniform_hash(5, "doc_id")
+    rows = labelled.join(F.broadcast(counts), "lang").where(place < share).select("lang", "text", place.alias("order"))
+    return sorted(rows.collect(), key=lambda r: (r["order"], r["lang"], r["text"] or ""))
 
 
 def train_language_field(
-    docs: DataFrame, max_docs: int = TRAINING_DOCS, max_words: int = TRAINING_WORDS, per_language: int = LANGUAGE_DOCS
+    docs: DataFrame, max_docs: int = TRAINING_DOCS, per_language: int = LANGUAGE_DOCS
 ) -> LanguageField | None:
     """The field from a sample of the rows of ``docs`` with a ``lang``, or None if there are none.
 
-    The sample has ``max_docs`` rows, and up to ``per_language`` of every
-    language that has fewer among them. Passages of different documents
-    follow each other in one sequence of eight, which is how the field sees
-    switches between languages.
+    The sample has about ``max_docs`` rows, more if a language would have
+    fewer than ``per_language`` among them. Texts are used as a whole. Eight
+    documents at a time follow each other in one sequence, which is how the
+    field sees switches between languages.
     """
-    rows = _training_rows(docs, max_docs, max_words, per_language)
+    rows = _training_rows(docs, max_docs, per_language)
     languages = sorted({r["lang"] for r in rows})
     words, labels, first = [], [], []
     for number, r in enumerate(rows):
-        data = np.frombuffer(r["part"].encode(), np.uint8)
+        data = np.frombuffer((r["text"] or "").encode(), np.uint8)
         found = texts.spans(TextBlock(data, np.array([0, len(data)])), LETTERS)
-        own = [data[a:b].tobytes() for a, b in zip(found.starts, found.ends, strict=True)][:max_words]
+        own = [data[a:b].tobytes() for a, b in zip(found.starts, found.ends, strict=True)]
         words += own
         labels += [languages.index(r["lang"])] * len(own)
         first += [number % 8 == 0 and i == 0 for i in range(len(own))]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from basketlens.llm.boosting import Trees, fit_trees
-from basketlens.llm.html_tree import Page, read_page
+from basketlens.llm.html_tree import Element, Page, read_page
 
 #: Parts of names that pages give to what surrounds an article.
 AROUND = set(
@@ -31,6 +31,8 @@ AROUND = set(
 )
 #: Parts of names that pages give to the article.
 WITHIN = set("article articlebody body content copy entry main maintext page post prose section story text".split())
+#: Parts of names that say nothing about what an element holds.
+_NEUTRAL = set("area block box container inner item left list outer right row wide wrap wrapper".split())
 _AROUND_TAGS = set("nav footer aside form header button menu dialog fieldset label input".split())
 _WITHIN_TAGS = {"article", "main"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
@@ -39,6 +41,12 @@ _START = re.compile(r'(<[a-z][^>]*?)(?: data-part="(.)")?(?=>)')
 WIDTH = 18
 
 
+def _named_around(element: Element) -> bool:
+    """Whether every telling part of its name is such: a cookie notice is, a top story or a search history is not."""
+    telling = element.names - _NEUTRAL
+    return bool(telling) and telling <= AROUND
+
+
 def element_features(page: Page) -> np.ndarray:
     """One row of ``WIDTH`` numbers for each element of the page."""
     elements = page.elements
@@ -53,10 +61,10 @@ def element_features(page: Page) -> np.ndarray:
     around_above, within_above = np.zeros(n), np.zeros(n)
     for i, e in enumerate(elements):
         up = e.parent
-        around = bool(e.names & AROUND) + 2 * (e.tag in _AROUND_TAGS)
+        around = _named_around(e) + 2 * (e.tag in _AROUND_TAGS)
         within = bool(e.names & WITHIN) + 2 * (e.tag in _WITHIN_TAGS)
         if up >= 0:
-            around_above[i] = max(around_above[up], elements[up].tag in _AROUND_TAGS or bool(elements[up].names & AROUND))
+            around_above[i] = max(around_above[up], elements[up].tag in _AROUND_TAGS or _named_around(elements[up]))
             within_above[i] = max(within_above[up], elements[up].tag in _WITHIN_TAGS)
         rows[i, :9] = (
             around, within, around_above[i], within_above[i], e.hidden, e.depth, e.tag in ("p", "pre", "blockquote"),
@@ -83,7 +91,7 @@ def choose_elements(page: Page, chance: np.ndarray) -> np.ndarray:
     """
     elements = page.elements
     chance = np.clip(chance, 1e-4, 1 - 1e-4)
-    plain = np.array([e.tag in _INLINE and not e.names & AROUND and not e.hidden for e in elements])
+    plain = np.array([e.tag in _INLINE and not _named_around(e) and not e.hidden for e in elements])
     plain[0] = True
     keep, drop = np.where(plain, 0.0, np.log(chance)), np.where(plain, 0.0, np.log(1 - chance))
     wins = np.ones(len(elements), bool)
@@ -130,6 +138,10 @@ def _layout(rng: random.Random) -> str:
         inner = rng.choice([words(2, 14, "."), f"<p>{prose()}</p>", links(rng.randint(2, 6)), f"<h3>{words(1, 4)}</h3><p>{words(4, 30, '.')}</p>"])
         return named(rng.choice(["div", "div", "section", "aside", "p"]), names, inner, 0)
 
+    def bare_menu() -> str:
+        rows = "".join(f'<div><a href="#">{words(1, 3)}</a></div>' for _ in range(rng.randint(3, 9)))
+        return f'<div data-part="0">{rows}</div>'
+
     paragraphs = "".join(
         rng.choice([f"<p>{prose()}</p>"] * 6 + [f"<h2>{words(1, 7)}</h2>", f"<ul><li>{words(3, 20)}</li><li>{words(3, 20)}</li></ul>",
                    f"<blockquote>{prose()}</blockquote>", f'<p>{words(3, 9)} <a href="#">{words(1, 3)}</a> {prose()}</p>',
@@ -146,6 +158,7 @@ def _layout(rng: random.Random) -> str:
     parts = [named(tag, names, article + comments * inside, 1), comments * (not inside)]
     before = [
         f'<nav data-part="0">{links(rng.randint(2, 9))}</nav>', named("div", ["menu", "navbar", "breadcrumb", "top-nav"], links(rng.randint(2, 9)), 0),
+        bare_menu(),
         f'<header data-part="0">{rng.choice([f"<h1>{words(1, 4)}</h1>", f"<p>{words(2, 8)}</p>"])}{links(3) * (rng.random() < 0.5)}</header>',
         box(["cookie-notice", "banner", "notice", "alert", "consent"]), box(["ad", "ads", "advert", "sponsored"]),
     ]

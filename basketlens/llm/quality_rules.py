@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions import uniform_hash
 from basketlens.llm.boosting import Trees, fit_trees
 from basketlens.llm.statistics import COUNTS, RATIOS, document_statistics
 from basketlens.llm.tables import written
 
-#: Labelled rows that the trees are fitted on at most, chosen by a hash of their id.
+#: Labelled rows that the trees are fitted on, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -35,15 +36,15 @@ def fails_fixed_rules() -> Column:
 def fit_quality_trees(
     stats: DataFrame, labels: DataFrame, label_col: str = "quality", max_rows: int = TRAINING_ROWS
 ) -> Trees:
-    """Trees for ``label_col`` (1: good) from at most ``max_rows`` labelled rows of ``stats``."""
+    """Trees for ``label_col`` (1: good) from about ``max_rows`` labelled rows of ``stats``.
+
+    Rows are taken by a hash of their id below the share that is wanted, so each task sends its part and no more.
+    """
     known = labels.select(labels["doc_id"], labels[label_col].cast("int").alias("label")).where("label in (0, 1)")
-    rows = (
-        stats.join(known, "doc_id")
-        .select("label", "stats", F.xxhash64("doc_id").alias("order"), "doc_id")
-        .orderBy("order", "doc_id", "label")
-        .limit(max_rows)
-        .collect()
-    )
+    place = uniform_hash(3, "doc_id")
+    chosen = known.where(place < max_rows / max(known.count(), 1))
+    rows = stats.join(chosen, "doc_id").select("label", "stats", place.alias("order")).collect()
+    rows.sort(key=lambda r: (r["order"], r["label"], r["stats"]))
     features = np.array([r["stats"] for r in rows], float).reshape(-1, len(RATIOS))
     return fit_trees(features, np.array([r["label"] for r in rows], float), [-(c in FALLING) for c in RATIOS])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -256,6 +257,30 @@ def test_pages_keep_what_browsers_show(page, text):
     assert "".join(run for _, _, run in read_page(page).runs).strip() == text
 
 
+def test_articles_keep_parts_with_telling_names_and_lose_bare_menus(spark):
+    """Made-up pages whose article parts are named like what surrounds articles, and a menu without a name."""
+    prose = " ".join(["The council met on Monday, and it decided to build a new bridge."] * 5)
+    menu = "<div><div><a href=1>Home</a></div><div><a href=2>News</a></div><div><a href=3>Sport</a></div></div>"
+    pages = [
+        (f'<main><div class="top-story"><p>{prose}</p></div></main>', 1),
+        (f'<article><p>{prose}</p><div class="more-text"><p>{prose}</p></div></article>', 2),
+        (f'<article><p>{prose}</p><section id="search-history"><p>{prose}</p></section></article>', 2),
+        (f'<article><p>{prose}</p><section id="Social_structure"><p>{prose}</p></section></article>', 2),
+        (f"{menu}<main><p>{prose}</p></main>", 1),
+        (f"<main><p title=Bob's>{prose}</p><p>{prose}</p></main>", 2),
+    ]
+    table = spark.createDataFrame([(i, "u", page) for i, (page, _) in enumerate(pages)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_page_text(table, fit_page_model()).collect()}
+    assert got == {i: "\n\n".join([prose] * n) for i, (_, n) in enumerate(pages)}
+
+
+@pytest.mark.parametrize("piece", ["<a x='", '<a href="x ', '<div title="a>', "<!", "</i>"])
+def test_broken_pages_are_read_in_one_pass(piece):
+    begin = time.process_time()
+    read_page(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begin < 5
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
