@@ -15,9 +15,10 @@ State lives in a folder of Parquet tables:
   without a ledger row are leftovers of an interrupted attempt; they are
   ignored and overwritten by the next attempt.
 
-A merge reads the previous version, joins the delivery's per-customer
-aggregates on ``customer_id`` (one shuffle on the key) and writes the next
-version. A customer with a third of all lines is one row on each side.
+A merge first writes the delivery's clean lines to the shared work folder, so
+that the delivery is read and cleaned once. It then reads the previous version,
+joins the delivery's per-customer aggregates on ``customer_id`` (one shuffle on
+the key) and writes the next version. A customer with a third of all lines is one row on each side.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import completed_days
 from basketlens.functions.numbers import MONEY_TYPE
+from basketlens.sources.workspace import new_output_dir
 
 _STATE_SCHEMA = (
     "customer_id bigint, lines bigint, mean_line double, m2_line double, spend decimal(38,12), "
@@ -88,7 +90,10 @@ class CustomerState:
             return False
         prev = self.version()
         nxt = prev + 1
-        lines = clean.select("customer_id", "invoice", "line_total", "quantity", "invoice_ts")
+        slim = clean.select("customer_id", "invoice", "line_total", "quantity", "invoice_ts")
+        work = f"{new_output_dir(self.spark, 'delivery')}/lines"
+        slim.write.parquet(work)
+        lines = self.spark.read.schema(slim.schema).parquet(work)
 
         known = self.pairs(prev)
         fresh = lines.select("customer_id", "invoice").distinct().join(known, ["customer_id", "invoice"], "left_anti")
