@@ -1,7 +1,8 @@
-"""Column expressions shared by the operators.
+"""Expressions shared by the operators.
 
-Everything here returns a ``pyspark.sql.Column`` built from built-in
-functions, so it stays inside whole-stage code generation.
+All but ``poisson_draws``, which works on NumPy arrays inside tasks, return a
+``pyspark.sql.Column`` built from built-in functions, so they stay inside
+whole-stage code generation.
 """
 
 from basketlens.functions.numbers import (
@@ -18,19 +19,17 @@ from basketlens.functions.dates import (
     month_start,
     parse_invoice_ts,
 )
-from basketlens.functions.random import poisson_one, uniform_hash
-from basketlens.functions.special import erfc
+from basketlens.functions.random import poisson_draws, uniform_hash
 
 __all__ = [
     "calendar_month_diff",
     "completed_days",
-    "erfc",
     "money_mean",
     "money_sum",
     "month_start",
     "nan_to_null",
     "parse_invoice_ts",
-    "poisson_one",
+    "poisson_draws",
     "read_number",
     "round_half_even",
     "truncate_to_long",

@@ -32,15 +32,13 @@ def score_counts(
     )
 
 
-def auc_from_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+def auc_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(``*by``, positives, negatives, auc) from per-score counts; ties count one half.
 
     AUC = sum over scores of pos * (negatives below + neg / 2) / (P * N).
-    With many groups in ``by`` (bootstrap replicates) the groups already
-    spread the work, so pass ``buckets=1``.
     """
     ranked = with_running_totals(
-        counts, [("score", True)], {"neg": F.col("neg")}, partition_by=by, buckets=buckets
+        counts, [("score", True)], {"neg": F.col("neg")}, partition_by=by
     )
     agg = ranked.groupBy(*by).agg(
         F.sum("pos").alias("positives"),

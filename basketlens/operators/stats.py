@@ -14,7 +14,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions import erfc
 from basketlens.operators.ordering import with_running_totals
 
 
@@ -84,9 +83,8 @@ def pairwise_mann_whitney(df: DataFrame, group: str, value: str) -> DataFrame:
     sigma = F.sqrt(F.greatest(sigma2, F.lit(0.0)))
     z = (F.abs(F.col("u") - F.col("na") * F.col("nb") / 2.0) - 0.5) / sigma
     with_z = long.withColumn("z", F.when(sigma > 0, z))
-    p = F.when(F.col("z").isNull(), F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), erfc(F.col("z") / F.lit(math.sqrt(2.0))))
-    )
+    erfc = F.udf(math.erfc, "double")  # one call per pair of groups
+    p = F.least(F.lit(1.0), erfc(F.coalesce("z", F.lit(0.0)) / F.lit(math.sqrt(2.0))))
     return with_z.select(
         "segment_a",
         "segment_b",

@@ -195,7 +195,7 @@ def churn_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(roc_curve(scored, "is_churned", "churn_prob"), new_output_dir(spark, "churn_holdout_roc"))
     report = classification_report(scored.withColumn("churn_pred", F.col("churn_prob") > 0.5), "is_churned", "churn_pred")
     area = roc_auc(scored, "is_churned", "churn_prob").select("auc")
-    spread = bootstrap.bootstrap_auc(scored, "customer_id", "is_churned", "churn_prob").select(
+    spread = bootstrap.bootstrap_auc(scored, "is_churned", "churn_prob").select(
         F.col("mean_auc").alias("auc_mean"), F.col("ci_low").alias("auc_low"), F.col("ci_high").alias("auc_high")
     )
     return report.crossJoin(F.broadcast(area)).crossJoin(F.broadcast(spread))  # one row each

@@ -1,4 +1,4 @@
-import math
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -149,16 +149,53 @@ def test_bootstrap_auc_interval_contains_estimate(spark):
     s = np.where(y, rng.normal(1, 1, 600), rng.normal(0, 1, 600)).round(2)
     df = spark.createDataFrame([(i, bool(a), float(b)) for i, (a, b) in enumerate(zip(y, s))], "id long, y boolean, s double")
     exact = evaluation.roc_auc(df, "y", "s").first()["auc"]
-    r = bootstrap.bootstrap_auc(df, "id", "y", "s", replicates=500).first()
+    r = bootstrap.bootstrap_auc(df, "y", "s", replicates=500).first()
     assert r["ci_low"] < exact < r["ci_high"]
     assert abs(r["mean_auc"] - exact) < 0.01
     assert r["replicates"] == 500
 
 
-def test_erfc_based_p_value_is_two_sided(spark):
+def test_bootstraps_do_not_depend_on_how_rows_are_spread(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, i % 3 == 0, "ab"[i % 2], float(x)) for i, x in enumerate(rng.normal(0, 1, 900).round(1))]
+    df = spark.createDataFrame(rows, "id long, y boolean, g string, v double")
+
+    def results(parts):
+        spread = df.repartition(parts)
+        aucs = bootstrap.replicate_aucs(spread, "y", "v", 50).orderBy("replicate")
+        means = bootstrap.bootstrap_mean_ci(spread, "id", "g", "v", replicates=50).orderBy("g")
+        fits = bootstrap.bootstrap_regression(spread.withColumn("p", F.col("v") + 0.1), "id", "v", "p", 50).orderBy("metric")
+        return [x for table in (aucs, means, fits) for r in table.collect() for x in r if isinstance(x, float)]
+
+    together = results(1)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # keeps the ranges of scores in tasks of their own
+    try:
+        assert results(7) == pytest.approx(together, rel=1e-9)
+    finally:
+        spark.conf.set(merging, before)
+
+
+def test_bootstrap_auc_of_one_shared_score_is_one_half(spark):
+    df = spark.range(5000).select((F.col("id") % 4 == 0).alias("y"), F.lit(0.7).alias("s"))
+    r = bootstrap.bootstrap_auc(df, "y", "s", replicates=30).first()
+    assert (r["mean_auc"], r["ci_low"], r["ci_high"], r["replicates"]) == (0.5, 0.5, 0.5, 30)
+
+
+def test_bootstraps_of_nothing_are_empty_or_null(spark):
+    df = spark.createDataFrame([], "id long, y boolean, g string, v double")
+    assert bootstrap.bootstrap_auc(df, "y", "v", 10).first()["replicates"] == 0
+    assert bootstrap.bootstrap_mean_ci(df, "id", "g", "v", 10).count() == 0
+    assert bootstrap.bootstrap_regression(df, "id", "v", "v", 10).count() == 0
+
+
+def test_p_value_is_two_sided(spark):
     rows = [(i, "a", float(i)) for i in range(30)] + [(100 + i, "b", float(i) + 0.5) for i in range(30)]
     r = stats.pairwise_mann_whitney(spark.createDataFrame(rows, "id long, g string, v double"), "g", "v").first()
-    assert 0.0 < r["p_value"] <= 1.0 and math.isfinite(r["z"])
+    assert r["p_value"] == pytest.approx(2 * (1 - NormalDist().cdf(r["z"])))
+    same = spark.createDataFrame([(1, "a", 2.0), (2, "b", 2.0)], "id long, g string, v double")
+    assert stats.pairwise_mann_whitney(same, "g", "v").first()["p_value"] == 1.0
 
 
 def test_calibration_groups_are_equal_sized_and_ordered(spark):

@@ -1,11 +1,10 @@
-import math
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.functions import completed_days, parse_invoice_ts, poisson_one, read_number, round_half_even, uniform_hash
-from basketlens.functions.special import erfc, erfc_python
+from basketlens.functions import completed_days, parse_invoice_ts, poisson_draws, read_number, round_half_even, uniform_hash
 
 
 def test_read_number_accepts_numerals_only(spark):
@@ -49,15 +48,6 @@ def test_round_half_even_follows_the_binary_value(spark):
     assert ones[2] == 2.0 and ones[3] == 0.0
 
 
-def test_erfc_matches_math(spark):
-    xs = [-3.0, -1.0, -0.2, 0.0, 0.3, 1.0, 1.6606, 2.5, 5.0]
-    df = spark.createDataFrame([(x,) for x in xs], "x double")
-    got = [r[0] for r in df.select(erfc(F.col("x"))).collect()]
-    for x, g in zip(xs, got):
-        assert abs(g - math.erfc(x)) <= 1.3e-7 * max(1.0, math.erfc(x))
-        assert abs(erfc_python(x) - g) < 1e-15
-
-
 def test_completed_days_counts_whole_days(spark):
     rows = [
         (datetime(2010, 1, 31, 23, 0), datetime(2010, 2, 1, 1, 0), 0),
@@ -78,11 +68,14 @@ def test_parse_invoice_ts_keeps_nulls_and_fails_on_bad_text(spark):
         bad.select(parse_invoice_ts(F.col("t"))).collect()
 
 
-def test_poisson_weights_have_mean_and_variance_one(spark):
-    df = spark.range(200_000).select(poisson_one(uniform_hash(7, F.col("id"))).alias("w"))
-    r = df.agg(F.avg("w").alias("m"), F.var_pop("w").alias("v")).first()
-    assert abs(r["m"] - 1.0) < 0.01
-    assert abs(r["v"] - 1.0) < 0.02
+def test_poisson_draws_have_the_mean_and_variance_of_their_counts():
+    keys = np.arange(3000, dtype=np.int64) * -7919
+    for times in (0, 1, 40):
+        drawn = poisson_draws(keys, np.full(3000, times), 101)
+        assert drawn.shape == (3000, 101)
+        assert drawn.mean() == pytest.approx(times, rel=0.01)
+        assert drawn.var() == pytest.approx(times, rel=0.02)
+    assert (poisson_draws(keys[5:7], np.array([1, 40]), 101)[1] == drawn[6]).all()
 
 
 def test_uniform_hash_is_independent_of_partitioning(spark):
