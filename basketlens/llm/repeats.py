@@ -163,9 +163,14 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _spread(passages: DataFrame, length: int, crowd: int) -> DataFrame:
-    """``passages`` with those of anchors that have more than ``crowd`` cut into single windows, each its own anchor."""
+    """``passages`` with those of anchors that have more than ``crowd`` different ones cut into single windows, each its own anchor."""
+    busy = written(
+        passages.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor"), "busy_anchors"
+    )
+    # Copies of one surrounding meet as a single row, so only different ones make a crowd.
+    different = passages.join(busy, "anchor", "left_semi").select("anchor", _code().alias("code")).distinct()
     crowded = written(
-        passages.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor", F.lit(True).alias("crowded")),
+        different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor", F.lit(True).alias("crowded")),
         "crowded_anchors",
     )
     windows = F.sequence(F.lit(0), F.octet_length("context") - length)
