@@ -46,3 +46,27 @@ def test_one_split_separates_two_values_and_counts_equal_rows(spark):
     assert tree.threshold.tolist() == [[1.5]]
     assert tree.value.tolist() == [[10.0, 50.0]]
     assert tree.gain.tolist() == [[pytest.approx(3 * 10**2 + 2 * 50**2 - 130**2 / 5)]]
+
+
+def _jobs_and_trees(spark, rows, columns, classes, params, name):
+    spark.sparkContext.setJobGroup(name, "boosting")
+    try:
+        trees = fit_trees(rows, columns, "y", classes, params)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)), trees
+
+
+@pytest.mark.parametrize("classes", [True, False])
+def test_many_rows_take_few_jobs_and_give_the_trees_of_all_rows(spark, classes, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.random((30_000, 2))
+    y = (x[:, 0] > 0.4).astype(float) if classes else 10 * x[:, 0] + rng.random(30_000)
+    rows = spark.createDataFrame(np.column_stack([x, y]), ["a", "b", "y"]).persist()
+    params = TreeParams(trees=12, depth=3, learning_rate=0.2, max_bins=32)
+    jobs, merged = _jobs_and_trees(spark, rows, ["a", "b"], classes, params, f"merged-{classes}")
+    monkeypatch.setattr(boosting, "MERGED_FROM", 100_000)
+    _, each = _jobs_and_trees(spark, rows, ["a", "b"], classes, params, f"each-{classes}")
+    assert jobs < 20
+    np.testing.assert_array_equal(merged.threshold, each.threshold)
+    np.testing.assert_allclose(merged.value, each.value, rtol=1e-9, atol=1e-12)
