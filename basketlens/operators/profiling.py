@@ -42,11 +42,15 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def duplicate_count(raw: DataFrame) -> DataFrame:
     """Rows, distinct rows and rows repeating an earlier one (NULL equals NULL).
 
-    Grouping on all columns shuffles each distinct row once; a row repeated
-    a million times is combined map-side before the shuffle.
+    A row repeated a million times is combined map-side before the shuffle.
+    The texts of a row are grouped by their SHA-256, so that memory and shuffle
+    hold 32 bytes for them, however long they are.
     """
-    cols = [F.col(f"`{c}`") for c in raw.columns]
-    per_row = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    texts = [F.col(f"`{c}`") for c, kind in raw.dtypes if kind == "string"]
+    others = [F.col(f"`{c}`") for c, kind in raw.dtypes if kind != "string"]
+    # Lengths keep "ab", "c" and "a", "bc" apart.
+    told = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in texts]
+    per_row = raw.groupBy(F.unhex(F.sha2(F.concat(F.lit(""), *told), 256)).alias("_texts"), *others).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.sum("_n").cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -147,3 +147,11 @@ def test_retention_by_group(spark, clean):
     got = {(r["segment"], r["cohort_age"]): r["retention_pct"] for r in cohorts.retention_by_group(assignments, groups).collect()}
     assert got[("g1", 0)] == 100.0 and got[("g1", 1)] == 50.0 and got[("g1", 6)] == 50.0
     assert got[("g2", 0)] == 100.0 and ("g2", 1) not in got
+
+
+def test_duplicates_are_told_apart_without_keeping_their_texts(spark):
+    rows = [("a", "bc", 1), ("ab", "c", 1), ("ab", "c", 1), ("ab", "c", 2), (None, "-", 1), ("-", None, 1), (None, "", None), (None, "", None)]
+    found = profiling.duplicate_count(spark.createDataFrame(rows, "x string, y string, n int"))
+    assert tuple(found.first()) == (8, 6, 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [x#" not in plan
