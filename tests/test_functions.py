@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.functions import completed_days, parse_invoice_ts, poisson_draws, read_number, round_half_even, uniform_hash
+from basketlens.functions import completed_days, parse_invoice_ts, poisson_draws, read_number, round_half_even, truncate_to_long, uniform_hash
 
 
 def test_read_number_accepts_numerals_only(spark):
@@ -34,6 +34,10 @@ def test_read_number_accepts_numerals_only(spark):
     assert got == cases
 
 
+def test_a_number_is_parsed_once(spark):
+    assert str(truncate_to_long(read_number(F.col("v")))).lower().count("rlike") == 1
+
+
 def test_read_number_turns_nan_doubles_to_null(spark):
     df = spark.createDataFrame([(float("nan"),), (3.0,), (None,)], "v double")
     got = [r[0] for r in df.select(read_number(F.col("v"))).collect()]
