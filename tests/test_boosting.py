@@ -70,3 +70,12 @@ def test_many_rows_take_few_jobs_and_give_the_trees_of_all_rows(spark, classes,
     assert jobs < 20
     np.testing.assert_array_equal(merged.threshold, each.threshold)
     np.testing.assert_allclose(merged.value, each.value, rtol=1e-9, atol=1e-12)
+
+
+def test_a_level_starts_from_the_nodes_of_the_level_above():
+    grown = boosting._Grown(1, 2)
+    share = boosting._Share(np.array([[0, 1, 2, 3]], np.int16), np.zeros(4), np.ones(4), np.arange(4, dtype=np.uint64), np.zeros(4))
+    grown.cut[0] = [1, 0, 2]
+    assert share.node(grown, 0, 1).tolist() == [0, 0, 1, 1]
+    grown.cut[0, 0] = 9  # seen only by who walks down from the root again
+    assert share.node(grown, 0, 2).tolist() == [0, 1, 2, 3]
