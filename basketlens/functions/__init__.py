@@ -6,6 +6,7 @@ whole-stage code generation.
 """
 
 from basketlens.functions.numbers import (
+    is_numeral,
     money_mean,
     money_sum,
     nan_to_null,
@@ -24,6 +25,7 @@ from basketlens.functions.random import poisson_draws, uniform_hash
 __all__ = [
     "calendar_month_diff",
     "completed_days",
+    "is_numeral",
     "money_mean",
     "money_sum",
     "month_start",

@@ -3,6 +3,7 @@
 from basketlens.sources.readers import (
     MissingColumnsError,
     normalize_headers,
+    numeric_lines,
     read_table,
     read_transactions,
     require_columns,
@@ -23,6 +24,7 @@ __all__ = [
     "ensure_checkpoint_dir",
     "new_output_dir",
     "normalize_headers",
+    "numeric_lines",
     "read_csv_export",
     "read_table",
     "read_transactions",
